@@ -73,12 +73,23 @@ def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Co
         return df.withColumns({name: agg.over(w) for name, agg in aggs.items()})
     stats = df.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()],
                                   F.count(F.lit(1)).alias("__n"))
-    hot_stats = stats.filter(F.col("__n") > hot_threshold).drop("__n")
-    cold_stats = stats.filter(F.col("__n") <= hot_threshold).drop("__n")
+    return join_group_table(df, stats, keys, "__n", hot_threshold).drop("__n")
+
+
+def join_group_table(df: DataFrame, stats: DataFrame, keys: Sequence[str], size_col: str,
+                     hot_threshold: int = DEFAULT_HOT_THRESHOLD, how: str = "inner") -> DataFrame:
+    """Join rows to a one-row-per-group table whose ``size_col`` counts the group's rows.
+
+    Groups above ``hot_threshold`` rows are joined through a broadcast of their
+    stat rows (at most rows / threshold of them); the others through an
+    ordinary shuffle join that no hot group can skew.
+    """
+    hot_stats = stats.filter(F.col(size_col) > hot_threshold)
+    cold_stats = stats.filter(~(F.col(size_col) > hot_threshold) | F.col(size_col).isNull())
     hot_rows = join_on_keys(df, F.broadcast(hot_stats), keys, "inner")
     cold_rows = join_on_keys(
         join_on_keys(df, F.broadcast(hot_stats.select(*keys)), keys, "left_anti"),
-        cold_stats, keys, "inner")
+        cold_stats, keys, how)
     return hot_rows.unionByName(cold_rows)
 
 
