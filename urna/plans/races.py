@@ -19,26 +19,26 @@ SOURCE_ORDER = ["src_file", "src_row"]
 def _candidate_votes(votes: DataFrame) -> DataFrame:
     """Votes per candidate and race round over the first row per vote key; nulls skipped."""
     return first_votes_per_key(votes).groupBy(*RACE, "ballot_num").agg(
-        F.coalesce(F.sum("votes_won_z"), F.lit(0)).alias("__votes"),
-        F.sum("votes_won_z").alias("__votes_raw"))
+        F.sum("votes_won_z").alias("__votes"))
 
 
 def race_results_from(votes: DataFrame, totals: DataFrame) -> DataFrame:
     cand = _candidate_votes(votes)
-    # Rank by votes (most first), ties to the smaller ballot text; a candidate
-    # whose counts are all null ranks as zero votes but reports null.
-    ranked = cand.withColumn("__key", F.struct(F.col("__votes"), F.col("ballot_num")))
-    races = ranked.groupBy(*RACE).agg(
+    # Rank by votes (most first, unknown last), ties to the smaller ballot text.
+    # A race holds one row per candidate here, so its ranking list is bounded
+    # by the number of ballot numbers.
+    races = cand.groupBy(*RACE).agg(
         F.count(F.lit(1)).alias("n_candidates"),
         F.sort_array(F.collect_list(F.struct(
-            (-F.col("__votes")).alias("neg"), F.col("ballot_num").alias("ballot"),
-            F.col("__votes_raw").alias("votes"))), asc=True).alias("__ranking"))
+            F.col("__votes").isNull().alias("unknown"), (-F.col("__votes")).alias("neg"),
+            F.col("ballot_num").alias("ballot"), F.col("__votes").alias("votes"))),
+            asc=True).alias("__ranking"))
     top = races.select(
         *RACE, "n_candidates",
-        F.col("__ranking")[0]["ballot"].alias("winner_ballot"),
-        F.col("__ranking")[0]["votes"].alias("winner_votes"),
-        F.col("__ranking")[1]["ballot"].alias("runner_up_ballot"),
-        F.col("__ranking")[1]["votes"].alias("runner_up_votes"))
+        F.get("__ranking", 0)["ballot"].alias("winner_ballot"),
+        F.get("__ranking", 0)["votes"].alias("winner_votes"),
+        F.get("__ranking", 1)["ballot"].alias("runner_up_ballot"),
+        F.get("__ranking", 1)["votes"].alias("runner_up_votes"))
     out = top.join(totals.select(*RACE, "valid_votes_m"), RACE, "left")
     margin = F.when(F.col("runner_up_ballot").isNotNull(),
                     ratio(F.col("winner_votes") - F.col("runner_up_votes"), "valid_votes_m"))

@@ -31,12 +31,12 @@ RACE_KEY = ["ANO_ELEICAO", "NR_TURNO", "CD_ELEICAO", "SG_UE"]
 def race_standings(current: DataFrame) -> DataFrame:
     """Leader, leader votes, total votes and zones reported per mayoral race."""
     mayors = current.filter(F.col("CD_CARGO") == MAYOR_OFFICE_CODE)
-    per_cand = mayors.groupBy(*RACE_KEY, "NR_CANDIDATO").agg(
-        F.coalesce(F.sum("votes"), F.lit(0)).alias("__v"))
-    # Most votes first, ties to the smaller ballot text: the minimum of (-votes, ballot).
+    per_cand = mayors.groupBy(*RACE_KEY, "NR_CANDIDATO").agg(F.sum("votes").alias("__v"))
+    # Most votes first (unknown last), ties to the smaller ballot text: the
+    # minimum of (votes unknown, -votes, ballot).
     leader = per_cand.groupBy(*RACE_KEY).agg(
-        F.min(F.struct((-F.col("__v")).alias("neg"), F.col("NR_CANDIDATO").alias("ballot")))
-        .alias("__top"),
+        F.min(F.struct(F.col("__v").isNull().alias("unknown"), (-F.col("__v")).alias("neg"),
+                       F.col("NR_CANDIDATO").alias("ballot"))).alias("__top"),
         F.sum("__v").alias("total_votes"))
     zones = mayors.groupBy(*RACE_KEY).agg(F.count_distinct("NR_ZONA").alias("zones_reported"))
     out = leader.join(zones, RACE_KEY)
