@@ -1,0 +1,35 @@
+"""Every query that has a plain-SQL statement returns the same rows as DuckDB running it."""
+
+import pytest
+
+from compare import diff, duckdb_result
+from urna.plans import audit, current, geo, ingest, models, panel, quality, races
+from urna.plans.reference_sql import SQL_BY_QUERY
+
+MODULES = (ingest, audit, panel, geo, models, races, quality, current)
+# The stream queries are checked in test_streaming with landing files of their own.
+STREAM_QUERIES = {"votes_stream_ingest", "live_race_leaders"}
+
+
+def library_function(name):
+    for module in MODULES:
+        fn = getattr(module, name, None)
+        if callable(fn):
+            return fn
+    raise LookupError(name)
+
+
+NAMES = sorted(n for n in SQL_BY_QUERY if n not in STREAM_QUERIES)
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_sql_on_odd_rows(spark, odd, name):
+    result = library_function(name)(spark, odd)
+    assert diff(result, duckdb_result(odd, SQL_BY_QUERY[name])) is None
+
+
+@pytest.mark.parametrize("name", ["load_votes", "join_audit", "row_lag", "model_frame",
+                                  "race_results", "votes_upsert_latest"])
+def test_matches_sql_on_smallest_scale(spark, sf001, name):
+    result = library_function(name)(spark, sf001)
+    assert diff(result, duckdb_result(sf001, SQL_BY_QUERY[name])) is None

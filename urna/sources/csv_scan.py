@@ -25,8 +25,9 @@ from pyspark.sql import functions as F
 
 from urna.sources.files import FAMILY_PATTERNS
 
-# Text that never occurs in the files, so empty fields stay empty text instead
-# of becoming null, as the published files mean them.
+# Text that never occurs in the files, so no published value is turned into
+# null by the reader. An unquoted empty field still reads as null (the CSV
+# reader always does that); a quoted empty field stays empty text.
 _NO_NULL_TEXT = "\u0000\u0000"
 YEAR_IN_NAME = re.compile(r"_(\d{4})(?:_|\.)")
 
