@@ -2,17 +2,20 @@
 
 Any key may be hot: one locality, one candidate key or one group of exact
 copies can hold a large share of all rows. A window partitioned by such a key
-sends the whole group to one task, so every operator here splits keys into
-
-* cold keys, whose groups are at most ``hot_threshold`` rows and go through a
-  plain window or shuffle join, and
-* hot keys, which are found with a partially aggregated count. There are at
-  most ``total_rows / hot_threshold`` of them, so their small side tables are
-  broadcast with a proven bound, and their rows are range-partitioned so one
-  group spreads over many tasks.
-
-Aggregations that collapse groups (``first_per_key``) use partial aggregation
-instead and need no split.
+sends the whole group to one task, so the operators here never do that for a
+key whose groups are not known to be small:
+
+* Whole-group aggregates are computed with a partially aggregated
+  ``groupBy`` and joined back on (key, salt); a hot group (more than
+  ``hot_threshold`` rows) is spread over several salts.
+* Numbering and lagging in order range-partition the rows, so one group
+  spans many tasks, and fix up chunk boundaries from a small table.
+* Keeping one row per key uses a min/max aggregate, which combines on the map
+  side.
+
+Hot groups are found with a partially aggregated count. There are at most
+``total_rows / hot_threshold`` of them, so the tables describing them are
+broadcast with a proven size bound.
 """
 
 from __future__ import annotations
@@ -23,6 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urna.operators.keys import join_on_keys
+from urna.session import checkpointed
 
 # Rows one task may hold for a single group before the group counts as hot.
 DEFAULT_HOT_THRESHOLD = 2_000_000
@@ -80,17 +84,32 @@ def join_group_table(df: DataFrame, stats: DataFrame, keys: Sequence[str], size_
                      hot_threshold: int = DEFAULT_HOT_THRESHOLD, how: str = "inner") -> DataFrame:
     """Join rows to a one-row-per-group table whose ``size_col`` counts the group's rows.
 
-    Groups above ``hot_threshold`` rows are joined through a broadcast of their
-    stat rows (at most rows / threshold of them); the others through an
-    ordinary shuffle join that no hot group can skew.
+    The group table is written once to the checkpoint directory, and its hot
+    groups (more than ``hot_threshold`` rows; at most rows / threshold of them)
+    are listed. Without hot groups this is one shuffle join. Otherwise it joins
+    on (keys, salt): rows of a hot group are spread over ceil(size / threshold)
+    salts and only that group's stat row is repeated once per salt, so no task
+    receives more than about ``hot_threshold`` rows of one group.
     """
-    hot_stats = stats.filter(F.col(size_col) > hot_threshold)
-    cold_stats = stats.filter(~(F.col(size_col) > hot_threshold) | F.col(size_col).isNull())
-    hot_rows = join_on_keys(df, F.broadcast(hot_stats), keys, "inner")
-    cold_rows = join_on_keys(
-        join_on_keys(df, F.broadcast(hot_stats.select(*keys)), keys, "left_anti"),
-        cold_stats, keys, how)
-    return hot_rows.unionByName(cold_rows)
+    stats = checkpointed(stats)
+    slices = F.ceil(F.col(size_col) / F.lit(hot_threshold)).cast("int").alias("__slices")
+    hot_list = stats.filter(F.col(size_col) > hot_threshold).select(*keys, slices).collect()
+    if not hot_list:
+        return join_on_keys(df, stats, keys, how)
+    spark = df.sparkSession
+    hot_schema = stats.select(*keys, slices).schema
+    hot = F.broadcast(spark.createDataFrame(hot_list, hot_schema))
+    tagged = join_on_keys(df, hot, keys, "left")
+    # Deterministic per input split, so a retried task salts its rows the same way.
+    spread = F.pmod(F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()),
+                    F.col("__slices"))
+    salted_rows = tagged.withColumn(
+        "__salt", F.when(F.col("__slices").isNull(), F.lit(0)).otherwise(spread).cast("int")) \
+        .drop("__slices")
+    salted_stats = join_on_keys(stats, hot, keys, "left").withColumn(
+        "__salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("__slices"), F.lit(1)) - 1))) \
+        .drop("__slices")
+    return join_on_keys(salted_rows, salted_stats, list(keys) + ["__salt"], how).drop("__salt")
 
 
 def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],

@@ -1,4 +1,4 @@
-"""Null-safe key joins and size-checked broadcasts."""
+"""Null-safe key joins."""
 
 from __future__ import annotations
 
@@ -7,10 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest side we broadcast after counting it. Dimension tables of this project
-# (municipality codes, boundaries, election calendar) stay far below it.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
                  how: str = "inner") -> DataFrame:
@@ -26,13 +22,3 @@ def join_on_keys(left: DataFrame, right: DataFrame, keys: Sequence[str],
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return joined
     return joined.drop(*renamed.values())
-
-
-def is_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (stops counting just past the limit)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking its row count; otherwise shuffle-join it."""
-    return F.broadcast(df) if is_small(df, max_rows) else df

@@ -1,8 +1,10 @@
 """Geography: census codes, regions and municipal boundaries for the electoral codes.
 
-The crosswalk and the boundary table hold one row per municipality, so they are
-joined by broadcast after a row-count check; beyond the limit the joins fall
-back to shuffles. Boundaries are attached last because polygons are wide.
+The crosswalk and the boundary table hold one row per municipality. No join
+here forces a broadcast: Spark broadcasts a side only when its size, from the
+file statistics at planning or from the shuffled bytes at run time (adaptive
+execution), is under ``spark.sql.autoBroadcastJoinThreshold``, and uses a
+shuffle join beyond it. Boundaries are attached last because polygons are wide.
 """
 
 from __future__ import annotations
@@ -12,7 +14,6 @@ from pyspark.sql import functions as F
 
 from urna.functions.text import first_char, numeric_code
 from urna.functions.wkb import wkb_shape_facts
-from urna.operators.keys import broadcast_if_small
 from urna.plans.ingest import load_votes
 from urna.plans.panel import panel_literal
 from urna.sources.lake import MUNI_CODES, MUNI_SHAPES, read_table
@@ -27,7 +28,7 @@ def crosswalk(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def locality_regions_from(votes: DataFrame, xwalk: DataFrame) -> DataFrame:
     codes = votes.select(numeric_code("id_tse_muni").alias("codigo_tse")).distinct()
-    return codes.join(broadcast_if_small(xwalk), "codigo_tse", "left") \
+    return codes.join(xwalk, "codigo_tse", "left") \
         .select("codigo_tse", "codigo_ibge", "region")
 
 
@@ -59,7 +60,7 @@ def boundary_attach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boundary geometry for every municipality code of the mayor vote rows."""
     regions = locality_regions(spark, base_dir)
     bounds = boundary_ingest(spark, base_dir).select("codigo_ibge", "geom_type", "geometry", "crs")
-    return regions.join(broadcast_if_small(bounds), "codigo_ibge", "left") \
+    return regions.join(bounds, "codigo_ibge", "left") \
         .select("codigo_tse", "codigo_ibge", "region", "geom_type", "geometry", "crs")
 
 
@@ -70,7 +71,7 @@ def crosswalk_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
         .select(numeric_code("CD_MUN").alias("codigo_ibge")) \
         .filter(F.col("codigo_ibge").isNotNull()).distinct() \
         .withColumn("__has_shape", F.lit(True))
-    joined = regions.join(broadcast_if_small(shapes), "codigo_ibge", "left")
+    joined = regions.join(shapes, "codigo_ibge", "left")
     out = joined.select(
         "codigo_tse",
         F.col("codigo_ibge").isNotNull().alias("has_crosswalk"),
@@ -81,10 +82,10 @@ def crosswalk_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 def attach_geography(panel: DataFrame, xwalk: DataFrame, bounds: DataFrame | None = None) -> DataFrame:
     """Add census code and region (by municipality code), then optionally boundaries."""
     keyed = panel.withColumn("codigo_tse", numeric_code("id_tse_muni"))
-    out = keyed.join(broadcast_if_small(xwalk), "codigo_tse", "left")
+    out = keyed.join(xwalk, "codigo_tse", "left")
     if bounds is not None:
-        out = out.join(broadcast_if_small(bounds.drop("geom_type", "n_polygons", "n_rings",
-                                                      "n_points")),
+        out = out.join(bounds.drop("geom_type", "n_polygons", "n_rings",
+                                                      "n_points"),
                        "codigo_ibge", "left")
     return out
 

@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 
 from urna.functions.indicators import female_known
 from urna.functions.text import numeric_code
-from urna.operators.keys import broadcast_if_small
 from urna.operators.regression import (COEFFICIENT_SCHEMA, FIT_STAT_SCHEMA, INTERCEPT,
                                        FitResult, ModelSpec, coefficient_rows, fit,
                                        fit_stat_row)
 from urna.plans.geo import locality_regions
 from urna.plans.ingest import load_registry
 from urna.plans.panel import mixed_gender_races, period_lag_from, registry_one_per_key
+from urna.session import checkpointed
 
 LAG = "lag_elected_female"
 MIXED_ONLY = "mixed_gender = 1"
@@ -70,7 +70,7 @@ def model_frame_from(registry: DataFrame, races: DataFrame, lags: DataFrame,
     reg = regions.filter(F.col("codigo_tse").isNotNull()) \
         .select(F.col("codigo_tse").alias("__code"), "region")
     frame = frame.withColumn("__code", numeric_code("id_tse_loca")) \
-        .join(broadcast_if_small(reg), "__code", "left").drop("__code")
+        .join(reg, "__code", "left").drop("__code")
     return frame.select("year", "id_tse_loca", "ballot_num", F.col("female").cast("int"),
                         F.col("mixed_gender").cast("int"), F.col(LAG).cast("int"), "region")
 
@@ -84,7 +84,7 @@ def model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def persisted_model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """The model frame written once to the checkpoint directory and reread by every fit."""
-    return model_frame(spark, base_dir).checkpoint(eager=True)
+    return checkpointed(model_frame(spark, base_dir))
 
 
 def fit_named(frame: DataFrame, name: str) -> FitResult:

@@ -22,6 +22,7 @@ from urna.functions.text import REGISTRY_NULL_TOKENS, null_if_token
 from urna.operators.grouping import (DEFAULT_HOT_THRESHOLD, first_per_key,
                                      join_group_table, ordered_lag, strict_sum)
 from urna.plans.audit import votes_with_registry
+from urna.session import checkpointed
 from urna.plans.ingest import (REGISTRY_MAYOR, load_registry, load_turnout, load_votes,
                                registry_mayor_rows, with_last_round_flag)
 from urna.sources.lake import REGISTRY, read_table
@@ -246,6 +247,7 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
         .withColumn("female", female_or_zero("gender")) \
         .withColumn("reelection", reelection("reelect")) \
         .withColumn("last_run", F.when(F.col("registry_src_row").isNotNull(), F.lit(1)))
+    facts = checkpointed(facts)
 
     # Three grouped totals, computed once as small tables and joined back together,
     # so the wide zone facts are shuffled once for all of them.
@@ -297,6 +299,7 @@ def panel_corrected_from(votes: DataFrame, registry_rows: DataFrame, turnout: Da
     facts = votes1.join(reg, "id_cand", "left").join(zones, "id_area", "left") \
         .withColumn("female", female_known("gender")) \
         .withColumn("reelection", reelection("reelect"))
+    facts = checkpointed(facts)
 
     cand = facts.groupBy(*CANDIDATE_ROUND).agg(
         strict_sum("votes_won_z").alias("votes_won_m"), F.count(F.lit(1)).alias("__n"))

@@ -59,3 +59,18 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
         return f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
     os.makedirs(base, exist_ok=True)
     return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+
+
+def checkpointed(df):
+    """Write ``df`` once as a Parquet table under the checkpoint directory and read it back.
+
+    Used for intermediates that several branches of a job read: the upstream
+    joins run once, the lineage is cut (a lost executor costs a reread, not a
+    recomputation), and the reread table carries real size statistics for the
+    optimizer. One job writes it, where ``Dataset.checkpoint`` would compute
+    the plan twice.
+    """
+    spark = df.sparkSession
+    path = scratch_dir(spark, "stage")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.operators.grouping import first_per_key
-from urna.operators.keys import broadcast_if_small
 from urna.plans.current import (VOTE_COLUMNS, latest_votes, merge_votes, read_current,
                                 read_log, vote_versions)
 
@@ -61,7 +60,7 @@ def process_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     log = read_log(spark, table_dir)
     # The race columns are part of the vote key, so restricting the log to the
     # touched races before taking the latest version per key is exact.
-    current = latest_votes(log.join(broadcast_if_small(touched), RACE_KEY, "left_semi"))
+    current = latest_votes(log.join(touched, RACE_KEY, "left_semi"))
     race_standings(current).write.mode("overwrite") \
         .parquet(f"{_standings_path(table_dir)}/batch={batch_id}")
 
