@@ -26,14 +26,13 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urna.operators.keys import join_on_keys
-from urna.session import checkpointed
 
 # Rows one task may hold for a single group before the group counts as hot.
 DEFAULT_HOT_THRESHOLD = 2_000_000
 
 
 def strict_sum(c: str | Column) -> Column:
-    """Sum that is null as soon as one summed value is null (the reference's arithmetic)."""
+    """Sum that is null as soon as one summed value is null, as the panel's totals are defined."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(F.count(c) == F.count(F.lit(1)), F.sum(c))
 
@@ -84,21 +83,16 @@ def join_group_table(df: DataFrame, stats: DataFrame, keys: Sequence[str], size_
                      hot_threshold: int = DEFAULT_HOT_THRESHOLD, how: str = "inner") -> DataFrame:
     """Join rows to a one-row-per-group table whose ``size_col`` counts the group's rows.
 
-    The group table is written once to the checkpoint directory, and its hot
-    groups (more than ``hot_threshold`` rows; at most rows / threshold of them)
-    are listed. Without hot groups this is one shuffle join. Otherwise it joins
-    on (keys, salt): rows of a hot group are spread over ceil(size / threshold)
-    salts and only that group's stat row is repeated once per salt, so no task
-    receives more than about ``hot_threshold`` rows of one group.
+    One shuffle join on (keys, salt). Rows of an ordinary group all get salt 0.
+    A group above ``hot_threshold`` rows is spread over ceil(size / threshold)
+    salts and only its stat row is repeated once per salt, so no task receives
+    more than about ``hot_threshold`` rows of one group. The hot groups (at
+    most rows / threshold of them) come from ``stats`` and are broadcast; the
+    aggregation behind ``stats`` is planned once and its exchange reused.
     """
-    stats = checkpointed(stats)
-    slices = F.ceil(F.col(size_col) / F.lit(hot_threshold)).cast("int").alias("__slices")
-    hot_list = stats.filter(F.col(size_col) > hot_threshold).select(*keys, slices).collect()
-    if not hot_list:
-        return join_on_keys(df, stats, keys, how)
-    spark = df.sparkSession
-    hot_schema = stats.select(*keys, slices).schema
-    hot = F.broadcast(spark.createDataFrame(hot_list, hot_schema))
+    slices = F.ceil(F.col(size_col) / F.lit(hot_threshold)).cast("int")
+    hot = F.broadcast(stats.filter(F.col(size_col) > hot_threshold)
+                      .select(*keys, slices.alias("__slices")))
     tagged = join_on_keys(df, hot, keys, "left")
     # Deterministic per input split, so a retried task salts its rows the same way.
     spread = F.pmod(F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()),
@@ -150,8 +144,8 @@ def ordered_lag(df: DataFrame, partition_keys: Sequence[str], order: Sequence[st
                 value: str, name: str, partitions: int | None = None) -> DataFrame:
     """``lag(value, 1)`` within ``partition_keys`` in ``order``, without one task per key.
 
-    The reference lags within a year, which would leave a handful of busy
-    tasks at any scale. Rows are range-partitioned on (keys, order), lagged
+    A window partitioned by year alone would leave a handful of busy tasks at
+    any scale. Rows are range-partitioned on (keys, order), lagged
     inside each (key, range) chunk, and each chunk's first row takes the last
     value of the key's previous non-empty chunk from a small broadcast table
     (at most partitions + distinct keys rows).

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from urna.operators.grouping import attach_group_stats, occurrence_number
 from urna.plans.ingest import load_registry, load_turnout, load_votes
+from urna.session import checkpointed
 
 SOURCE_ORDER = ("src_file", "src_row")
 
@@ -82,8 +83,8 @@ def status_mismatch(spark: SparkSession, base_dir: str) -> DataFrame:
     """Joined vote/registry rows whose candidacy statuses are both known and differ."""
     votes = load_votes(spark, base_dir)
     joined = votes_with_registry(votes, load_registry(spark, base_dir))
-    # The turnout join multiplies rows when a zone repeats; the reference's check
-    # runs after it, so it is kept here.
+    # The check is defined on the rows after both joins, so a repeated turnout
+    # row for the zone repeats the mismatch too.
     turnout = load_turnout(spark, base_dir).select("id_area")
     joined = joined.join(turnout, "id_area", "left")
     return joined.filter(F.col("cand_status1") != F.col("cand_status2")).select(
@@ -146,7 +147,8 @@ def join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven data-quality counts on keys and joins between votes, turnout and registry."""
     votes = load_votes(spark, base_dir)
     turnout = load_turnout(spark, base_dir)
-    registry = load_registry(spark, base_dir)
+    # The registry feeds four checks: derive it once.
+    registry = checkpointed(load_registry(spark, base_dir))
     # Surplus keys = rows - distinct keys; counting both is two partial
     # aggregations, far cheaper than numbering every occurrence.
     def surplus(df: DataFrame, key: str, check: str) -> DataFrame:

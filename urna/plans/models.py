@@ -77,7 +77,7 @@ def model_frame_from(registry: DataFrame, races: DataFrame, lags: DataFrame,
 
 def model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per mayoral candidate and year: female, mixed race, lagged woman win, region."""
-    registry = load_registry(spark, base_dir)
+    registry = checkpointed(load_registry(spark, base_dir))
     return model_frame_from(registry, mixed_gender_races(spark, base_dir),
                             period_lag_from(registry), locality_regions(spark, base_dir))
 
