@@ -2,7 +2,7 @@
 
 Two readings of the analysis are available:
 
-* ``literal``   - what the original analysis computes: zone totals summed once
+* ``literal``   - the panel exactly as first specified: zone totals summed once
   per joined candidate row, rounds pooled under one election code, the
   registry restricted to each candidate's last round, the lag taken from the
   previous joined row of the same year, and the first row kept per candidate.
@@ -274,7 +274,7 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
 
 
 def panel_literal(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The candidate panel exactly as the original analysis computes it."""
+    """The candidate panel exactly as first specified (inflated totals, row-order lag)."""
     return panel_literal_from(load_votes(spark, base_dir), load_registry(spark, base_dir),
                               load_turnout(spark, base_dir))
 
