@@ -6,7 +6,9 @@ import numpy as np
 import pytest
 
 from urna.operators.distributions import normal_two_sided_p, t_two_sided_p
-from urna.operators.regression import ModelSpec, fit
+from pyspark.sql import functions as F
+
+from urna.operators.regression import ModelSpec, fit, fit_many
 
 
 def _frame(spark, n=400, seed=7):
@@ -100,3 +102,25 @@ def test_simple_ols_fit_statistics(spark):
     assert res.stats["residual_se"] == pytest.approx(math.sqrt(float(rss[0]) / 48), rel=1e-9)
     f = (tss - float(rss[0])) / (float(rss[0]) / 48)
     assert res.stats["f_statistic"] == pytest.approx(f, rel=1e-9)
+
+
+def test_fit_many_equals_separate_fits(spark):
+    df, _ = _frame(spark)
+    df = df.withColumn("half", (F.col("lag") + F.length("year")) % 2)
+    specs = [ModelSpec("a", "gaussian", "y", ["lag"], ["year"], {"half": 1}),
+             ModelSpec("b", "binomial", "y", ["lag"], ["region"]),
+             ModelSpec("c", "gaussian", "y", [], ["region", "year"])]
+    together = fit_many(df, specs)
+    for spec, res in zip(specs, together):
+        alone = _fit_rows(df, spec)
+        assert res.terms == alone.terms and res.n == alone.n
+        nan = float("nan")
+        for got, want in ((res.estimate, alone.estimate), (res.std_error, alone.std_error)):
+            np.testing.assert_allclose([nan if v is None else v for v in got],
+                                       [nan if v is None else v for v in want], rtol=1e-9)
+
+
+def _fit_rows(df, spec):
+    # Patterns aggregated by Spark for this spec alone.
+    from urna.operators.regression import _solve, covariate_patterns, model_sample
+    return _solve(covariate_patterns(model_sample(df, spec), spec).toPandas(), spec)

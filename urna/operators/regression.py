@@ -43,7 +43,7 @@ class ModelSpec:
     outcome: str
     numeric: list[str] = field(default_factory=list)
     factors: list[str] = field(default_factory=list)
-    subset: str | None = None  # SQL predicate on the frame, e.g. "mixed_gender = 1"
+    subset: dict | None = None  # equality filters on the frame, e.g. {"mixed_gender": 1}
 
     @property
     def columns(self) -> list[str]:
@@ -67,7 +67,9 @@ class FitResult:
 
 def model_sample(frame: DataFrame, spec: ModelSpec) -> DataFrame:
     """The spec's sample: subset filter, then listwise deletion on the model's own columns."""
-    rows = frame.filter(spec.subset) if spec.subset else frame
+    rows = frame
+    for column, value in (spec.subset or {}).items():
+        rows = rows.filter(F.col(column) == value)
     return rows.select(*spec.columns).dropna(subset=spec.columns)
 
 
@@ -95,7 +97,7 @@ def _design(patterns: pd.DataFrame, spec: ModelSpec) -> tuple[np.ndarray, list[s
 
 
 def aliased_columns(X: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Columns linearly dependent on earlier ones, swept in term order as R's QR does.
+    """Columns linearly dependent on earlier ones, swept in term order with a rank tolerance.
 
     Works on the weighted pattern matrix sqrt(w) X with twice-repeated
     Gram-Schmidt, so an exactly collinear column leaves a residual at rounding
@@ -229,24 +231,61 @@ def fit_logit(patterns: pd.DataFrame, spec: ModelSpec, max_iter: int = 100,
     return _result(spec, names, *_expand(keep, beta, se, z, pval), n, p, stats)
 
 
-def fit(frame: DataFrame, spec: ModelSpec,
-        max_patterns: int = DEFAULT_MAX_PATTERNS) -> FitResult:
-    """Fit ``spec`` on ``frame``: Spark aggregates the patterns, NumPy solves the small system."""
-    patterns = covariate_patterns(model_sample(frame, spec), spec)
-    collected = patterns.limit(max_patterns + 1).toPandas()
-    if len(collected) > max_patterns:
-        raise ValueError(
-            f"{spec.name}: more than {max_patterns} covariate patterns; "
-            "use distributed normal equations for continuous regressors")
-    if len(collected) == 0:
+def _solve(patterns: pd.DataFrame, spec: ModelSpec) -> FitResult:
+    if len(patterns) == 0:
         raise ValueError(f"{spec.name}: empty model sample")
     if spec.family == "gaussian":
-        return fit_ols(collected, spec)
+        return fit_ols(patterns, spec)
     if spec.family == "binomial":
-        return fit_logit(collected, spec)
+        return fit_logit(patterns, spec)
     raise ValueError(f"unknown family {spec.family!r}")
 
 
+def _spec_patterns(cells: pd.DataFrame, spec: ModelSpec) -> pd.DataFrame:
+    """A spec's covariate patterns, summed from cells over a superset of its columns."""
+    sub = cells
+    for column, value in (spec.subset or {}).items():
+        sub = sub[sub[column] == value]
+    sub = sub.dropna(subset=spec.columns)
+    y = sub[spec.outcome].astype(float)
+    w = sub["__w"].astype(float)
+    sub = sub.assign(__sy=y * w, __syy=y * y * w, __w=w)
+    regressors = [*spec.numeric, *spec.factors]
+    if not regressors:
+        return pd.DataFrame({"__w": [sub["__w"].sum()], "__sy": [sub["__sy"].sum()],
+                             "__syy": [sub["__syy"].sum()]})
+    return sub.groupby(regressors, sort=True)[["__w", "__sy", "__syy"]].sum().reset_index()
+
+
+def fit_many(frame: DataFrame, specs: list[ModelSpec],
+             max_cells: int = DEFAULT_MAX_PATTERNS) -> list[FitResult]:
+    """Fit several specs from one Spark aggregation of ``frame``.
+
+    The frame is grouped once by the union of all model and subset columns;
+    each spec's sample (subset, then listwise deletion on its own columns) and
+    patterns are then exact sums over those cells. The number of cells is
+    bounded by the product of the level counts, and a frame with more than
+    ``max_cells`` cells is refused rather than collected.
+    """
+    columns: list[str] = []
+    for spec in specs:
+        for c in [*spec.columns, *(spec.subset or {})]:
+            if c not in columns:
+                columns.append(c)
+    cells = frame.groupBy(*columns).agg(F.count(F.lit(1)).alias("__w"))
+    collected = cells.limit(max_cells + 1).toPandas()
+    if len(collected) > max_cells:
+        raise ValueError(f"more than {max_cells} covariate cells; "
+                         "these models expect categorical or 0/1 regressors")
+    return [_solve(_spec_patterns(collected, spec), spec) for spec in specs]
+
+
+def fit(frame: DataFrame, spec: ModelSpec,
+        max_patterns: int = DEFAULT_MAX_PATTERNS) -> FitResult:
+    """Fit ``spec`` on ``frame``: Spark aggregates the patterns, NumPy solves the small system."""
+    return fit_many(frame, [spec], max_patterns)[0]
+
+
 COEFFICIENT_SCHEMA = ("term string, estimate double, std_error double, stat double, "
                       "p_value double, n bigint")
 FIT_STAT_SCHEMA = ("model string, n bigint, p int, r_squared double, adj_r_squared double, "

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from urna.plans.geo import attach_geography, crosswalk
-from urna.plans.models import model_suite_from, persisted_model_frame
+from urna.plans.models import model_frame, model_suite_from
 from urna.plans.panel import panel
 from urna.session import scratch_dir
 
@@ -27,7 +27,7 @@ def export_panel(spark: SparkSession, base_dir: str, out_dir: str,
     # sending each year to a single writer.
     enriched.sortWithinPartitions("year").write.mode("overwrite").partitionBy("year") \
         .parquet(paths["panel"])
-    table = model_suite_from(spark, persisted_model_frame(spark, base_dir))
+    table = model_suite_from(spark, model_frame(spark, base_dir))
     table.write.mode("overwrite").parquet(paths["model_comparison"])
     # The comparison table has a few dozen rows, so one CSV file is fine.
     table.coalesce(1).write.mode("overwrite").option("header", True) \

@@ -15,14 +15,14 @@ from urna.functions.indicators import female_known
 from urna.functions.text import numeric_code
 from urna.operators.regression import (COEFFICIENT_SCHEMA, FIT_STAT_SCHEMA, INTERCEPT,
                                        FitResult, ModelSpec, coefficient_rows, fit,
-                                       fit_stat_row)
+                                       fit_many, fit_stat_row)
 from urna.plans.geo import locality_regions
 from urna.plans.ingest import load_registry
 from urna.plans.panel import mixed_gender_races, period_lag_from, registry_one_per_key
 from urna.session import checkpointed
 
 LAG = "lag_elected_female"
-MIXED_ONLY = "mixed_gender = 1"
+MIXED_ONLY = {"mixed_gender": 1}
 
 # The nine specifications, named by what they estimate.
 SPECS = {
@@ -83,7 +83,7 @@ def model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def persisted_model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The model frame written once to the checkpoint directory and reread by every fit."""
+    """The model frame written once to the checkpoint directory, for repeated use."""
     return checkpointed(model_frame(spark, base_dir))
 
 
@@ -115,13 +115,14 @@ ols_mixed_full_effects = _model_query("ols_mixed_full_effects")
 
 
 def fit_all(frame: DataFrame, names=None) -> dict[str, FitResult]:
-    return {name: fit(frame, SPECS[name]) for name in (names or SPECS)}
+    """Fit the named specifications from one pass over the frame (its covariate cells)."""
+    names = list(names or SPECS)
+    return dict(zip(names, fit_many(frame, [SPECS[n] for n in names])))
 
 
 def model_fit_statistics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Fit statistics of all nine specifications, each on its own sample."""
-    frame = persisted_model_frame(spark, base_dir)
-    results = fit_all(frame)
+    results = fit_all(model_frame(spark, base_dir))
     return spark.createDataFrame([fit_stat_row(r) for r in results.values()], FIT_STAT_SCHEMA)
 
 
@@ -169,7 +170,7 @@ def comparison_rows(results: list[FitResult]) -> list[tuple]:
 
 
 def model_suite_from(spark: SparkSession, frame: DataFrame) -> DataFrame:
-    results = [fit(frame, SPECS[name]) for name in REPORTED]
+    results = list(fit_all(frame, REPORTED).values())
     long = spark.createDataFrame(comparison_rows(results),
                                  "position int, row string, model string, value string")
     wide = long.groupBy("position", "row").pivot("model", REPORTED).agg(F.first("value"))
@@ -179,7 +180,7 @@ def model_suite_from(spark: SparkSession, frame: DataFrame) -> DataFrame:
 
 def model_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four reported models side by side: lag coefficient, effect rows, stars and fit."""
-    return model_suite_from(spark, persisted_model_frame(spark, base_dir))
+    return model_suite_from(spark, model_frame(spark, base_dir))
 
 
 def factor_levels(spark: SparkSession, base_dir: str) -> DataFrame:
