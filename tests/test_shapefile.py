@@ -1,0 +1,61 @@
+"""A hand-written polygon shapefile reads back as WKB with the expected shape facts."""
+
+import struct
+
+from urna.functions.wkb import shape_facts
+from urna.sources.shapefile import boundary_table, read_shapefiles
+
+
+def _polygon_record(rings):
+    points = [p for r in rings for p in r]
+    parts, start = [], 0
+    for r in rings:
+        parts.append(start)
+        start += len(r)
+    xs, ys = [p[0] for p in points], [p[1] for p in points]
+    body = struct.pack("<i4d", 5, min(xs), min(ys), max(xs), max(ys))
+    body += struct.pack("<ii", len(rings), len(points)) + struct.pack(f"<{len(parts)}i", *parts)
+    body += b"".join(struct.pack("<dd", x, y) for x, y in points)
+    return body
+
+
+def _write_shp(path, bodies):
+    records = b"".join(struct.pack(">ii", i + 1, len(b) // 2) + b for i, b in enumerate(bodies))
+    header = struct.pack(">i5ii", 9994, 0, 0, 0, 0, 0, (100 + len(records)) // 2)
+    header += struct.pack("<ii4d4d", 1000, 5, 0, 0, 1, 1, 0, 0, 0, 0)
+    path.write_bytes(header + records)
+
+
+def _write_dbf(path, fields, rows):
+    header_len = 32 + 32 * len(fields) + 1
+    record_len = 1 + sum(n for _, _, n in fields)
+    out = struct.pack("<BBBBIHH20x", 3, 124, 1, 1, len(rows), header_len, record_len)
+    for name, kind, n in fields:
+        out += name.encode().ljust(11, b"\x00") + kind.encode() + b"\x00" * 4 + bytes([n, 0]) + b"\x00" * 14
+    out += b"\x0d"
+    for row in rows:
+        out += b" " + b"".join(v.encode("latin-1").ljust(n) for v, (_, _, n) in zip(row, fields))
+    path.write_bytes(out + b"\x1a")
+
+
+def test_layer_round_trip(spark, tmp_path):
+    # Made-up boundaries: a square, a square with a hole, two squares, and a null shape.
+    square = [(0, 0), (0, 1), (1, 1), (1, 0), (0, 0)]            # clockwise: outer ring
+    hole = [(0.2, 0.2), (0.4, 0.2), (0.4, 0.4), (0.2, 0.4), (0.2, 0.2)]  # counter-clockwise
+    far = [(5, 5), (5, 6), (6, 6), (6, 5), (5, 5)]
+    bodies = [_polygon_record([square]), _polygon_record([square, hole]),
+              _polygon_record([square, far]), struct.pack("<i", 0)]
+    _write_shp(tmp_path / "munis.shp", bodies)
+    _write_dbf(tmp_path / "munis.dbf", [("CD_MUN", "C", 7), ("NM_MUN", "C", 20), ("SG_UF", "C", 2),
+                                        ("AREA_KM2", "N", 10)],
+               [("1100015", "São Tomé", "RO", "12.5"), ("1100023", "Ariquemes", "RO", "4"),
+                ("1100031", "Cabixi", "RO", "3.25"), ("9999999", "Sem Forma", "XX", "")])
+    (tmp_path / "munis.prj").write_text('GEOGCS["SIRGAS 2000"]')
+    table = boundary_table(read_shapefiles(spark, str(tmp_path)))
+    rows = {r.CD_MUN: r for r in table.collect()}
+    assert rows["1100015"].NM_MUN == "São Tomé" and rows["1100015"].AREA_KM2 == 12.5
+    assert shape_facts(rows["1100015"].geometry) == ("Polygon", 1, 1, 5)
+    assert shape_facts(rows["1100023"].geometry) == ("Polygon", 1, 2, 10)
+    assert shape_facts(rows["1100031"].geometry) == ("MultiPolygon", 2, 2, 10)
+    assert rows["9999999"].geometry is None and rows["9999999"].AREA_KM2 is None
+    assert rows["1100015"].crs == 'GEOGCS["SIRGAS 2000"]'

@@ -171,11 +171,15 @@ def comparison_rows(results: list[FitResult]) -> list[tuple]:
 
 def model_suite_from(spark: SparkSession, frame: DataFrame) -> DataFrame:
     results = list(fit_all(frame, REPORTED).values())
-    long = spark.createDataFrame(comparison_rows(results),
-                                 "position int, row string, model string, value string")
-    wide = long.groupBy("position", "row").pivot("model", REPORTED).agg(F.first("value"))
-    return wide.orderBy("position").select(
-        "row", *[F.col(name).alias(f"({i + 1}) {name}") for i, name in enumerate(REPORTED)])
+    # The table has a few dozen cells: lay it out directly, one row per label.
+    labels: dict[tuple[int, str], dict[str, str | None]] = {}
+    for position, label, model, value in comparison_rows(results):
+        labels.setdefault((position, label), {})[model] = value
+    rows = [(label, *[cells.get(name) for name in REPORTED])
+            for (position, label), cells in sorted(labels.items())]
+    schema = "row string, " + ", ".join(f"`({i + 1}) {name}` string"
+                                        for i, name in enumerate(REPORTED))
+    return spark.createDataFrame(rows, schema)
 
 
 def model_suite(spark: SparkSession, base_dir: str) -> DataFrame:

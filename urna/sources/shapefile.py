@@ -1,0 +1,153 @@
+"""Reading polygon shapefiles into a boundary table with WKB geometry.
+
+A layer is a ``.shp`` file (geometry records), a ``.dbf`` file (attribute
+records, one per shape, same order) and optionally a ``.prj`` file (the
+coordinate reference system as WKT). The files are read with the binary-file
+source, paired by name stem, and each layer is decoded by one Arrow-batched
+pandas task into rows of attributes plus a WKB polygon or multipolygon.
+
+Limits: polygon shapes (type 5) and null shapes only; the rings of a shape
+are grouped into polygons by orientation (clockwise outer rings, each followed
+by its counter-clockwise holes, as shapefile writers emit them). A layer is
+decoded by one task, which suits boundary layers of a few thousand shapes.
+"""
+
+from __future__ import annotations
+
+import struct
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+SHP_NULL = 0
+SHP_POLYGON = 5
+WKB_POLYGON = 3
+WKB_MULTIPOLYGON = 6
+
+
+def _rings(content: bytes) -> list[list[tuple[float, float]]]:
+    """The rings of one polygon record body (after the shape type)."""
+    n_parts, n_points = struct.unpack_from("<ii", content, 36)
+    starts = list(struct.unpack_from(f"<{n_parts}i", content, 44))
+    base = 44 + 4 * n_parts
+    coords = struct.unpack_from(f"<{2 * n_points}d", content, base)
+    points = list(zip(coords[0::2], coords[1::2]))
+    bounds = starts + [n_points]
+    return [points[bounds[i]:bounds[i + 1]] for i in range(n_parts)]
+
+
+def _signed_area(ring) -> float:
+    return sum(x0 * y1 - x1 * y0 for (x0, y0), (x1, y1) in zip(ring, ring[1:])) / 2.0
+
+
+def rings_to_wkb(rings) -> bytes:
+    """Little-endian WKB for rings: outer rings (clockwise) each start a polygon."""
+    polygons: list[list] = []
+    for ring in rings:
+        if _signed_area(ring) <= 0 or not polygons:
+            polygons.append([ring])
+        else:
+            polygons[-1].append(ring)
+
+    def polygon_body(poly) -> bytes:
+        out = struct.pack("<I", len(poly))
+        for ring in poly:
+            out += struct.pack("<I", len(ring)) + b"".join(struct.pack("<dd", x, y) for x, y in ring)
+        return out
+
+    if len(polygons) == 1:
+        return b"\x01" + struct.pack("<I", WKB_POLYGON) + polygon_body(polygons[0])
+    parts = b"".join(b"\x01" + struct.pack("<I", WKB_POLYGON) + polygon_body(p) for p in polygons)
+    return b"\x01" + struct.pack("<II", WKB_MULTIPOLYGON, len(polygons)) + parts
+
+
+def shp_geometries(shp: bytes) -> list[bytes | None]:
+    """WKB (or None for a null shape) for every record of a polygon .shp file."""
+    out = []
+    pos, end = 100, len(shp)
+    while pos + 8 <= end:
+        _, length_words = struct.unpack_from(">ii", shp, pos)
+        content = shp[pos + 8: pos + 8 + 2 * length_words]
+        pos += 8 + 2 * length_words
+        (shape_type,) = struct.unpack_from("<i", content, 0)
+        if shape_type == SHP_NULL:
+            out.append(None)
+        elif shape_type == SHP_POLYGON:
+            out.append(rings_to_wkb(_rings(content)))
+        else:
+            raise ValueError(f"unsupported shape type {shape_type}")
+    return out
+
+
+def dbf_records(dbf: bytes, encoding: str = "latin-1") -> tuple[list[str], list[list]]:
+    """Field names and records of a dBASE table, every value as trimmed text (empty is None)."""
+    n_records, header_len, record_len = struct.unpack_from("<IHH", dbf, 4)
+    fields = []
+    pos = 32
+    while dbf[pos] != 0x0D:
+        name = dbf[pos:pos + 11].split(b"\x00")[0].decode("ascii")
+        kind = chr(dbf[pos + 11])
+        fields.append((name, kind, dbf[pos + 16]))
+        pos += 32
+    rows = []
+    for i in range(n_records):
+        rec = dbf[header_len + i * record_len: header_len + (i + 1) * record_len]
+        offset, values = 1, []
+        for _, _, length in fields:
+            raw = rec[offset:offset + length].decode(encoding).strip()
+            offset += length
+            values.append(raw or None)
+        rows.append(values)
+    return [f[0] for f in fields], rows
+
+
+def _decode_layers(batches):
+    for pdf in batches:
+        for rec in pdf.itertuples(index=False):
+            names, rows = dbf_records(bytes(rec.dbf))
+            geoms = shp_geometries(bytes(rec.shp))
+            if len(geoms) != len(rows):
+                raise ValueError(f"{rec.stem}: {len(geoms)} shapes but {len(rows)} records")
+            crs = bytes(rec.prj).decode("latin-1").strip() if rec.prj is not None else None
+            yield pd.DataFrame({
+                "layer": rec.stem,
+                "attributes": [dict(zip(names, r)) for r in rows],
+                "geometry": geoms,
+                "crs": crs,
+            })
+
+
+LAYER_SCHEMA = T.StructType([
+    T.StructField("layer", T.StringType()),
+    T.StructField("attributes", T.MapType(T.StringType(), T.StringType())),
+    T.StructField("geometry", T.BinaryType()),
+    T.StructField("crs", T.StringType()),
+])
+
+
+def read_shapefiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every polygon layer in ``folder``: layer name, attributes (as text), WKB geometry, CRS.
+
+    Attributes come as a map so layers with different columns can be read
+    together; select the fields you need, e.g. ``F.col("attributes")["CD_MUN"]``.
+    """
+    files = spark.read.format("binaryFile").load(folder).select(
+        F.regexp_extract("path", r"([^/]+)\.[^./]+$", 1).alias("stem"),
+        F.lower(F.regexp_extract("path", r"\.([^./]+)$", 1)).alias("ext"),
+        "content")
+    layers = files.groupBy("stem").agg(
+        F.max(F.when(F.col("ext") == "shp", F.col("content"))).alias("shp"),
+        F.max(F.when(F.col("ext") == "dbf", F.col("content"))).alias("dbf"),
+        F.max(F.when(F.col("ext") == "prj", F.col("content"))).alias("prj"))
+    layers = layers.filter(F.col("shp").isNotNull() & F.col("dbf").isNotNull())
+    return layers.mapInPandas(_decode_layers, LAYER_SCHEMA)
+
+
+def boundary_table(layers: DataFrame) -> DataFrame:
+    """Municipal boundary layers in the landed-table shape (code, name, state, area, WKB, CRS)."""
+    a = F.col("attributes")
+    return layers.select(a["CD_MUN"].alias("CD_MUN"), a["NM_MUN"].alias("NM_MUN"),
+                         a["SG_UF"].alias("SG_UF"), a["AREA_KM2"].cast("double").alias("AREA_KM2"),
+                         "geometry", "crs")
