@@ -57,6 +57,16 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         .select(*df.columns)
 
 
+def _tiebreak():
+    """A per-row tiebreaker for range partitioning.
+
+    Rows with equal order keys are copies of each other; ranking them by this
+    value lets the range partitioner split a pile of copies over many tasks
+    without changing any result.
+    """
+    return F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
+
+
 def _hot_keys(df: DataFrame, keys: Sequence[str], hot_threshold: int) -> DataFrame:
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     return counts.filter(F.col("__n") > hot_threshold).select(*keys)
@@ -125,9 +135,11 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     cold_rows = join_on_keys(df, hot, keys, "left_anti").withColumn(name, F.row_number().over(w))
     hot_rows = join_on_keys(df, hot, keys, "left_semi")
     parts = hot_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = hot_rows.repartitionByRange(parts, *[F.col(k) for k in keys], *order_cols) \
+    ranked = [*order_cols, F.col("__tie")]
+    ranged = hot_rows.withColumn("__tie", _tiebreak()) \
+        .repartitionByRange(parts, *[F.col(k) for k in keys], *ranked) \
         .withColumn("__pid", F.spark_partition_id())
-    chunk_w = Window.partitionBy(*keys, "__pid").orderBy(*order_cols)
+    chunk_w = Window.partitionBy(*keys, "__pid").orderBy(*ranked)
     local = ranged.withColumn("__local", F.row_number().over(chunk_w))
     chunks = ranged.groupBy(*keys, "__pid").agg(F.count(F.lit(1)).alias("__c"))
     before = Window.partitionBy(*keys).orderBy("__pid") \
@@ -136,7 +148,7 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         .drop("__c")
     numbered = join_on_keys(local, F.broadcast(offsets), list(keys) + ["__pid"], "inner") \
         .withColumn(name, (F.col("__off") + F.col("__local")).cast("int")) \
-        .drop("__pid", "__local", "__off")
+        .drop("__pid", "__local", "__off", "__tie")
     return cold_rows.withColumn(name, F.col(name).cast("int")).unionByName(numbered)
 
 
@@ -150,9 +162,10 @@ def ordered_lag(df: DataFrame, partition_keys: Sequence[str], order: Sequence[st
     value of the key's previous non-empty chunk from a small broadcast table
     (at most partitions + distinct keys rows).
     """
-    order_cols = _as_cols(order)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *[F.col(k) for k in partition_keys], *order_cols) \
+    order_cols = [*_as_cols(order), F.col("__tie")]
+    ranged = df.withColumn("__tie", _tiebreak()) \
+        .repartitionByRange(parts, *[F.col(k) for k in partition_keys], *order_cols) \
         .withColumn("__pid", F.spark_partition_id())
     chunk_w = Window.partitionBy(*partition_keys, "__pid").orderBy(*order_cols)
     local = ranged.withColumn(name, F.lag(value, 1).over(chunk_w)) \
@@ -164,4 +177,4 @@ def ordered_lag(df: DataFrame, partition_keys: Sequence[str], order: Sequence[st
     ).drop("__last")
     joined = join_on_keys(local, F.broadcast(prev), list(partition_keys) + ["__pid"], "left")
     return joined.withColumn(name, F.when(F.col("__first"), F.col("__prev")).otherwise(F.col(name))) \
-        .drop("__pid", "__first", "__prev")
+        .drop("__pid", "__first", "__prev", "__tie")

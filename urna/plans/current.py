@@ -92,10 +92,16 @@ def merge_batch(versions: DataFrame, table_dir: str, batch_id: int | str, latest
         .write.mode("overwrite").parquet(_batch_path(table_dir, "manifest", batch_id))
 
 
-def read_log(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Every batch slice of the table's log, with the helper partition columns removed."""
+def read_log(spark: SparkSession, table_dir: str, parts: list[str] | None = None) -> DataFrame:
+    """Every batch slice of the table's log, with the helper partition columns removed.
+
+    ``parts`` restricts the read to those partition values (e.g. years), which
+    prunes whole folders before any file is opened.
+    """
     log = spark.read.option("basePath", f"{table_dir.rstrip('/')}/log") \
         .parquet(f"{table_dir.rstrip('/')}/log/batch=*")
+    if parts is not None:
+        log = log.filter(F.col("part").cast("string").isin(parts))
     return log.drop("batch", "part")
 
 

@@ -57,7 +57,9 @@ def process_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     versions = vote_versions(batch)
     merge_votes(versions, table_dir, batch_id)
     touched = batch.filter(F.col("CD_CARGO") == MAYOR_OFFICE_CODE).select(*RACE_KEY).distinct()
-    log = read_log(spark, table_dir)
+    # Only the touched years' folders of the log are read (a handful of values).
+    years = [r[0] for r in touched.select("ANO_ELEICAO").distinct().collect()]
+    log = read_log(spark, table_dir, years)
     # The race columns are part of the vote key, so restricting the log to the
     # touched races before taking the latest version per key is exact.
     current = latest_votes(log.join(touched, RACE_KEY, "left_semi"))
