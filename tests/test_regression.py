@@ -124,3 +124,48 @@ def _fit_rows(df, spec):
     # Patterns aggregated by Spark for this spec alone.
     from urna.operators.regression import _solve, covariate_patterns, model_sample
     return _solve(covariate_patterns(model_sample(df, spec), spec).toPandas(), spec)
+
+
+def _same_fit(got, want, rtol):
+    nan = float("nan")
+    assert got.terms == want.terms and got.n == want.n and got.p == want.p
+    assert got.separated == want.separated
+    for a, b in ((got.estimate, want.estimate), (got.std_error, want.std_error),
+                 (got.p_value, want.p_value)):
+        np.testing.assert_allclose([nan if v is None else v for v in a],
+                                   [nan if v is None else v for v in b], rtol=rtol, atol=1e-12)
+    for key, value in want.stats.items():
+        if value is None:
+            assert got.stats[key] is None, key
+        else:
+            assert got.stats[key] == pytest.approx(value, rel=rtol), key
+
+
+def test_spark_normal_equations_equal_collected_patterns(spark):
+    # Above the cell limit the specs are solved from sums aggregated on Spark.
+    df, _ = _frame(spark)
+    df = df.withColumn("half", (F.col("lag") + F.length("year")) % 2) \
+        .withColumn("score", (F.length("region") + F.col("lag") * 0.5).cast("double"))
+    specs = [ModelSpec("a", "gaussian", "y", ["lag"], ["year", "region"]),
+             ModelSpec("b", "gaussian", "y", ["lag"], ["year"], {"half": 1}),
+             ModelSpec("c", "binomial", "y", ["lag"], ["year", "region"]),
+             ModelSpec("d", "gaussian", "y", [], ["region"]),
+             ModelSpec("e", "gaussian", "y", ["lag", "score"], ["year"])]
+    local = fit_many(df, specs)
+    on_spark = fit_many(df, specs, max_cells=0)
+    for got, want in zip(on_spark, local):
+        _same_fit(got, want, 1e-8)
+
+
+def test_spark_path_collinear_and_separated(spark):
+    rows = [(i % 2, "2004" if i % 2 else "2008", float(i % 3 == 0)) for i in range(60)]
+    df = spark.createDataFrame(rows, "lag int, year string, y double")
+    spec = ModelSpec("m", "gaussian", "y", ["lag"], ["year"])
+    _same_fit(fit(df, spec, max_patterns=0), fit(df, spec), 1e-8)
+    assert fit(df, spec, max_patterns=0).estimate[-1] is None
+
+    # Every row with lag = 1 has outcome 1: no finite maximum either way.
+    rows = [(1, 1)] * 20 + [(0, 0)] * 15 + [(0, 1)] * 10
+    df = spark.createDataFrame(rows, "lag int, y int")
+    res = fit(df, ModelSpec("m", "binomial", "y", ["lag"]), max_patterns=0)
+    assert res.separated and all(v is None for v in res.estimate) and res.n == 45

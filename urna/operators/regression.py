@@ -12,9 +12,10 @@ sufficient statistics for both models:
   per pattern, so Newton-Raphson (IRLS) on the patterns gives the exact MLE.
 
 The p x p solves are done with NumPy on the driver, as MLlib's normal-equation
-solver does. Only the pattern table (bounded by the level counts) and the
-coefficients reach the driver; a design with more than ``max_patterns``
-patterns (say, a continuous regressor) is refused rather than collected.
+solver does. Up to ``max_patterns`` patterns are collected and solved there; a
+larger pattern table (say, with a continuous regressor) stays on Spark, which
+aggregates X'WX and X'Wy from each row's few non-zero design entries (and, for
+the logit, once per Newton step), so only p x p matrices reach the driver.
 """
 
 from __future__ import annotations
@@ -28,6 +29,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urna.operators.distributions import normal_two_sided_p, t_two_sided_p
+from urna.operators.gram import (aliased_from_gram, cross_products, design_entries,
+                                 factor_levels, linear_predictor)
+from urna.session import checkpointed
 
 INTERCEPT = "(Intercept)"
 # Column-norm tolerance below which a term counts as collinear with earlier terms.
@@ -143,15 +147,21 @@ def fit_ols(patterns: pd.DataFrame, spec: ModelSpec) -> FitResult:
     beta = np.linalg.solve(gram[np.ix_(keep, keep)], Xk.T @ sy)
     fitted = Xk @ beta
     rss = float(np.sum(syy - 2.0 * fitted * sy + w * fitted * fitted))
+    tss = float(np.sum(syy) - np.sum(sy) ** 2 / n)
+    return _ols_result(spec, names, keep, beta, gram[np.ix_(keep, keep)], rss, tss, n)
+
+
+def _ols_result(spec: ModelSpec, names: list[str], keep: np.ndarray, beta: np.ndarray,
+                gram_kept: np.ndarray, rss: float, tss: float, n: float) -> FitResult:
+    """Inference and fit statistics of an OLS solution on the kept (non-aliased) terms."""
     rss = max(rss, 0.0)
     p = int(keep.sum())
     df_resid = n - p
     sigma2 = rss / df_resid if df_resid > 0 else float("nan")
-    cov = sigma2 * np.linalg.inv(gram[np.ix_(keep, keep)])
+    cov = sigma2 * np.linalg.inv(gram_kept)
     se = np.sqrt(np.diag(cov))
     tval = beta / se
     pval = np.array([t_two_sided_p(t, df_resid) for t in tval])
-    tss = float(np.sum(syy) - np.sum(sy) ** 2 / n)
     r2 = 1.0 - rss / tss if tss > 0 else float("nan")
     loglik = -0.5 * n * (math.log(2 * math.pi) + math.log(rss / n) + 1.0) if rss > 0 else float("nan")
     stats = {
@@ -201,7 +211,7 @@ def fit_logit(patterns: pd.DataFrame, spec: ModelSpec, max_iter: int = 100,
     converged = False
     for _ in range(max_iter):
         eta = Xk @ beta
-        mu = 1.0 / (1.0 + np.exp(-eta))
+        mu = _expit(eta)
         info = Xk.T @ (Xk * (w * mu * (1.0 - mu))[:, None])
         score = Xk.T @ (sy - w * mu)
         try:
@@ -213,24 +223,37 @@ def fit_logit(patterns: pd.DataFrame, spec: ModelSpec, max_iter: int = 100,
             converged = True
             break
     eta = Xk @ beta
-    mu = 1.0 / (1.0 + np.exp(-eta))
+    mu = _expit(eta)
+    info = Xk.T @ (Xk * (w * mu * (1.0 - mu))[:, None])
+    return _logit_result(spec, names, keep, beta, info, converged, float(np.max(np.abs(eta))),
+                         _binomial_loglik(mu, w, sy), n)
+
+
+def _logit_result(spec: ModelSpec, names: list[str], keep: np.ndarray, beta: np.ndarray,
+                  info: np.ndarray, converged: bool, max_abs_eta: float, loglik: float,
+                  n: float) -> FitResult:
+    """Inference of a logit solution, or all nulls when the likelihood has no finite maximum."""
+    p = int(keep.sum())
     # A finite optimum keeps fitted probabilities away from 0 and 1.
-    separated = (not converged) or bool(np.max(np.abs(eta)) > 30)
+    separated = (not converged) or max_abs_eta > 30
     nulls = {k: None for k in ("r_squared", "adj_r_squared", "residual_se", "f_statistic",
                                "log_likelihood", "aic", "deviance")}
     if separated:
         empty = np.full(len(names), np.nan)
         return _result(spec, names, empty, empty, empty, empty, n, p, nulls, separated=True)
-    info = Xk.T @ (Xk * (w * mu * (1.0 - mu))[:, None])
     cov = np.linalg.inv(info)
     se = np.sqrt(np.diag(cov))
     z = beta / se
     pval = np.array([normal_two_sided_p(v) for v in z])
-    loglik = _binomial_loglik(mu, w, sy)
     stats = dict(nulls, log_likelihood=loglik, aic=-2.0 * loglik + 2.0 * p, deviance=-2.0 * loglik)
     return _result(spec, names, *_expand(keep, beta, se, z, pval), n, p, stats)
 
 
+def _expit(eta: np.ndarray) -> np.ndarray:
+    """1 / (1 + exp(-eta)) without overflow for large |eta|."""
+    return np.exp(-np.logaddexp(0.0, -eta))
+
+
 def _solve(patterns: pd.DataFrame, spec: ModelSpec) -> FitResult:
     if len(patterns) == 0:
         raise ValueError(f"{spec.name}: empty model sample")
@@ -257,15 +280,96 @@ def _spec_patterns(cells: pd.DataFrame, spec: ModelSpec) -> pd.DataFrame:
     return sub.groupby(regressors, sort=True)[["__w", "__sy", "__syy"]].sum().reset_index()
 
 
+def _cells_sample(cells: DataFrame, spec: ModelSpec) -> DataFrame:
+    rows = cells
+    for column, value in (spec.subset or {}).items():
+        rows = rows.filter(F.col(column) == value)
+    return rows.dropna(subset=spec.columns)
+
+
+def _spark_design(sample: DataFrame, spec: ModelSpec):
+    levels = factor_levels(sample, spec.factors)
+    return design_entries(INTERCEPT, spec.numeric, spec.factors, levels)
+
+
+def fit_ols_on_spark(cells: DataFrame, spec: ModelSpec) -> FitResult:
+    """OLS from normal-equation sums aggregated on Spark over weighted cells (``__w``)."""
+    sample = _cells_sample(cells, spec)
+    entries, names = _spark_design(sample, spec)
+    y = F.col(spec.outcome).cast("double")
+    w = F.col("__w").cast("double")
+    totals = sample.agg(F.sum(w).alias("n"), F.sum(y * w).alias("sy"),
+                        F.sum(y * y * w).alias("syy")).first()
+    if not totals.n:
+        raise ValueError(f"{spec.name}: empty model sample")
+    gram, xty = cross_products(sample, entries, w, y * w, len(names))
+    keep = ~aliased_from_gram(gram)
+    gram_kept = gram[np.ix_(keep, keep)]
+    beta = np.linalg.solve(gram_kept, xty[keep])
+    rss = float(totals.syy - 2.0 * beta @ xty[keep] + beta @ gram_kept @ beta)
+    tss = float(totals.syy - totals.sy ** 2 / totals.n)
+    return _ols_result(spec, names, keep, beta, gram_kept, rss, tss, float(totals.n))
+
+
+def fit_logit_on_spark(cells: DataFrame, spec: ModelSpec, max_iter: int = 100,
+                       tol: float = 1e-10) -> FitResult:
+    """Logit MLE by Newton-Raphson, each step one Spark aggregation over weighted cells."""
+    sample = _cells_sample(cells, spec)
+    entries, names = _spark_design(sample, spec)
+    w = F.col("__w").cast("double")
+    sy = F.col(spec.outcome).cast("double") * w
+    p = len(names)
+    base, _ = cross_products(sample, entries, w, F.lit(0.0), p)
+    if base[0, 0] <= 0:
+        raise ValueError(f"{spec.name}: empty model sample")
+    keep = ~aliased_from_gram(base)
+    beta = np.zeros(p)
+
+    def fitted(b):
+        eta = linear_predictor(entries, b)
+        return eta, F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+
+    converged = False
+    for _ in range(max_iter):
+        _, mu = fitted(beta)
+        info, score = cross_products(sample, entries, w * mu * (F.lit(1.0) - mu),
+                                     sy - w * mu, p)
+        try:
+            step = np.linalg.solve(info[np.ix_(keep, keep)], score[keep])
+        except np.linalg.LinAlgError:
+            break
+        beta[keep] += step
+        if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta[keep]))):
+            converged = True
+            break
+    eta, mu = fitted(beta)
+    info, _ = cross_products(sample, entries, w * mu * (F.lit(1.0) - mu), F.lit(0.0), p)
+    ll = (F.when(sy > 0, sy * F.log(mu)).otherwise(F.lit(0.0))
+          + F.when(w - sy > 0, (w - sy) * F.log1p(-mu)).otherwise(F.lit(0.0)))
+    summary = sample.agg(F.sum(w).alias("n"), F.sum(ll).alias("ll"),
+                         F.max(F.abs(eta)).alias("max_eta")).first()
+    return _logit_result(spec, names, keep, beta[keep], info[np.ix_(keep, keep)], converged,
+                         float(summary.max_eta), float(summary.ll), float(summary.n))
+
+
+def _solve_on_spark(cells: DataFrame, spec: ModelSpec) -> FitResult:
+    if spec.family == "gaussian":
+        return fit_ols_on_spark(cells, spec)
+    if spec.family == "binomial":
+        return fit_logit_on_spark(cells, spec)
+    raise ValueError(f"unknown family {spec.family!r}")
+
+
 def fit_many(frame: DataFrame, specs: list[ModelSpec],
              max_cells: int = DEFAULT_MAX_PATTERNS) -> list[FitResult]:
     """Fit several specs from one Spark aggregation of ``frame``.
 
     The frame is grouped once by the union of all model and subset columns;
     each spec's sample (subset, then listwise deletion on its own columns) and
-    patterns are then exact sums over those cells. The number of cells is
-    bounded by the product of the level counts, and a frame with more than
-    ``max_cells`` cells is refused rather than collected.
+    patterns are then exact sums over those cells. Up to ``max_cells`` cells
+    are solved in NumPy on the driver; a larger cell table is written once to
+    the checkpoint directory and each spec is solved from normal-equation sums
+    aggregated on Spark, so only p x p matrices reach the driver.
     """
     columns: list[str] = []
     for spec in specs:
@@ -275,8 +379,8 @@ def fit_many(frame: DataFrame, specs: list[ModelSpec],
     cells = frame.groupBy(*columns).agg(F.count(F.lit(1)).alias("__w"))
     collected = cells.limit(max_cells + 1).toPandas()
     if len(collected) > max_cells:
-        raise ValueError(f"more than {max_cells} covariate cells; "
-                         "these models expect categorical or 0/1 regressors")
+        stored = checkpointed(cells)
+        return [_solve_on_spark(stored, spec) for spec in specs]
     return [_solve(_spec_patterns(collected, spec), spec) for spec in specs]
 
 
