@@ -53,3 +53,26 @@ def test_ordered_lag_matches_plain_window(spark):
     got = ordered_lag(df, ["year"], ["src_file", "src_row"], "v", "lag_v", partitions=7)
     key = ["year", "src_file", "src_row", "v", "lag_v"]
     assert sorted(expected.select(key).collect(), key=str) == sorted(got.select(key).collect(), key=str)
+
+
+def _scans_checkpoint(df, spark):
+    ckpt = spark.conf.get("spark.checkpoint.dir").rstrip("/").split("/")[-1]
+    return any(ckpt in f for f in df.inputFiles())
+
+
+def test_shuffled_input_is_read_back_before_salting(spark):
+    # Rows that went through a shuffle are written to the checkpoint directory
+    # first, so salts and tiebreakers come from reproducible row positions.
+    shuffled = _rows(spark).repartition(3, "v")
+    order = ["src_file", "src_row"]
+    unstable = occurrence_number(shuffled, ["k"], order, hot_threshold=3, hot_partitions=5)
+    stable = occurrence_number(shuffled, ["k"], order, hot_threshold=3, hot_partitions=5,
+                               stable_input=True)
+    assert _scans_checkpoint(unstable, spark) and not _scans_checkpoint(stable, spark)
+    cols = ["k", "src_file", "src_row", "occurrence"]
+    assert sorted(unstable.select(cols).collect(), key=str) == \
+        sorted(stable.select(cols).collect(), key=str)
+    lagged = ordered_lag(shuffled, ["k"], order, "v", "lag_v", partitions=4)
+    assert _scans_checkpoint(lagged, spark)
+    grouped = attach_group_stats(shuffled, ["k"], {"n": F.count(F.lit(1))}, hot_threshold=3)
+    assert _scans_checkpoint(grouped, spark) and grouped.count() == shuffled.count()

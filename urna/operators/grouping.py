@@ -16,6 +16,15 @@ key whose groups are not known to be small:
 Hot groups are found with a partially aggregated count. There are at most
 ``total_rows / hot_threshold`` of them, so the tables describing them are
 broadcast with a proven size bound.
+
+Salts and tiebreakers come from each row's position in its input split
+(partition id and row number), which only a scan reproduces: after a shuffle a
+re-run task may see its rows in another order, and a lost executor would then
+send a copy to a different partition than the first attempt did, duplicating
+or losing it. The operators therefore write their input under the checkpoint
+directory first, unless the caller passes ``stable_input=True`` for rows read
+straight from files (scans, narrow projections, unions and broadcast joins
+keep positions).
 """
 
 from __future__ import annotations
@@ -26,6 +35,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from urna.operators.keys import join_on_keys
+from urna.session import checkpointed
 
 # Rows one task may hold for a single group before the group counts as hot.
 DEFAULT_HOT_THRESHOLD = 2_000_000
@@ -62,18 +72,23 @@ def _tiebreak():
 
     Rows with equal order keys are copies of each other; ranking them by this
     value lets the range partitioner split a pile of copies over many tasks
-    without changing any result.
+    without changing any result. It is reproducible only on a stable input.
     """
     return F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id())
 
 
+def _stable(df: DataFrame, stable_input: bool) -> DataFrame:
+    return df if stable_input else checkpointed(df)
+
+
 def _hot_keys(df: DataFrame, keys: Sequence[str], hot_threshold: int) -> DataFrame:
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     return counts.filter(F.col("__n") > hot_threshold).select(*keys)
 
 
 def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Column],
-                       hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+                       hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                       stable_input: bool = False) -> DataFrame:
     """Add whole-group aggregates to every row, like an unordered window.
 
     With ``hot_threshold=None`` this is a plain window (for keys known to be
@@ -84,13 +99,16 @@ def attach_group_stats(df: DataFrame, keys: Sequence[str], aggs: Mapping[str, Co
     if hot_threshold is None:
         w = Window.partitionBy(*keys)
         return df.withColumns({name: agg.over(w) for name, agg in aggs.items()})
+    df = _stable(df, stable_input)
     stats = df.groupBy(*keys).agg(*[agg.alias(name) for name, agg in aggs.items()],
                                   F.count(F.lit(1)).alias("__n"))
-    return join_group_table(df, stats, keys, "__n", hot_threshold).drop("__n")
+    return join_group_table(df, stats, keys, "__n", hot_threshold,
+                            stable_input=True).drop("__n")
 
 
 def join_group_table(df: DataFrame, stats: DataFrame, keys: Sequence[str], size_col: str,
-                     hot_threshold: int = DEFAULT_HOT_THRESHOLD, how: str = "inner") -> DataFrame:
+                     hot_threshold: int = DEFAULT_HOT_THRESHOLD, how: str = "inner",
+                     stable_input: bool = False) -> DataFrame:
     """Join rows to a one-row-per-group table whose ``size_col`` counts the group's rows.
 
     One shuffle join on (keys, salt). Rows of an ordinary group all get salt 0.
@@ -100,11 +118,12 @@ def join_group_table(df: DataFrame, stats: DataFrame, keys: Sequence[str], size_
     most rows / threshold of them) come from ``stats`` and are broadcast; the
     aggregation behind ``stats`` is planned once and its exchange reused.
     """
+    df = _stable(df, stable_input)
     slices = F.ceil(F.col(size_col) / F.lit(hot_threshold)).cast("int")
     hot = F.broadcast(stats.filter(F.col(size_col) > hot_threshold)
                       .select(*keys, slices.alias("__slices")))
     tagged = join_on_keys(df, hot, keys, "left")
-    # Deterministic per input split, so a retried task salts its rows the same way.
+    # Deterministic per input split of a stable input, so a retried task salts its rows the same way.
     spread = F.pmod(F.xxhash64(F.spark_partition_id(), F.monotonically_increasing_id()),
                     F.col("__slices"))
     salted_rows = tagged.withColumn(
@@ -119,7 +138,8 @@ def join_group_table(df: DataFrame, stats: DataFrame, keys: Sequence[str], size_
 def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                       name: str = "occurrence",
                       hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                      hot_partitions: int | None = None) -> DataFrame:
+                      hot_partitions: int | None = None,
+                      stable_input: bool = False) -> DataFrame:
     """Number every row 1, 2, ... within its key, in ``order``.
 
     Cold keys use ``row_number`` over a key window. Hot keys are range
@@ -131,6 +151,7 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     w = Window.partitionBy(*keys).orderBy(*order_cols)
     if hot_threshold is None:
         return df.withColumn(name, F.row_number().over(w))
+    df = _stable(df, stable_input)
     hot = F.broadcast(_hot_keys(df, keys, hot_threshold))
     cold_rows = join_on_keys(df, hot, keys, "left_anti").withColumn(name, F.row_number().over(w))
     hot_rows = join_on_keys(df, hot, keys, "left_semi")
@@ -153,7 +174,8 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
 
 
 def ordered_lag(df: DataFrame, partition_keys: Sequence[str], order: Sequence[str],
-                value: str, name: str, partitions: int | None = None) -> DataFrame:
+                value: str, name: str, partitions: int | None = None,
+                stable_input: bool = False) -> DataFrame:
     """``lag(value, 1)`` within ``partition_keys`` in ``order``, without one task per key.
 
     A window partitioned by year alone would leave a handful of busy tasks at
@@ -162,6 +184,7 @@ def ordered_lag(df: DataFrame, partition_keys: Sequence[str], order: Sequence[st
     value of the key's previous non-empty chunk from a small broadcast table
     (at most partitions + distinct keys rows).
     """
+    df = _stable(df, stable_input)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [*_as_cols(order), F.col("__tie")]
     ranged = df.withColumn("__tie", _tiebreak()) \

@@ -16,20 +16,21 @@ from urna.session import checkpointed
 SOURCE_ORDER = ("src_file", "src_row")
 
 
-def surplus_duplicates(df: DataFrame, key: str) -> DataFrame:
+def surplus_duplicates(df: DataFrame, key: str, stable_input: bool = False) -> DataFrame:
     """Rows whose ``key`` already occurred earlier in source order, with the occurrence number."""
-    numbered = occurrence_number(df.select(key, *SOURCE_ORDER), [key], list(SOURCE_ORDER))
+    numbered = occurrence_number(df.select(key, *SOURCE_ORDER), [key], list(SOURCE_ORDER),
+                                 stable_input=stable_input)
     return numbered.filter(F.col("occurrence") > 1).select(key, *SOURCE_ORDER, "occurrence")
 
 
 def surplus_duplicates_votes(spark: SparkSession, base_dir: str) -> DataFrame:
     """Vote rows repeating an earlier (year, round, election, locality, zone, ballot) key."""
-    return surplus_duplicates(load_votes(spark, base_dir), "id_total")
+    return surplus_duplicates(load_votes(spark, base_dir), "id_total", stable_input=True)
 
 
 def surplus_duplicates_turnout(spark: SparkSession, base_dir: str) -> DataFrame:
     """Turnout rows repeating an earlier zone key."""
-    return surplus_duplicates(load_turnout(spark, base_dir), "id_area")
+    return surplus_duplicates(load_turnout(spark, base_dir), "id_area", stable_input=True)
 
 
 def surplus_duplicates_registry(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -185,24 +185,31 @@ def registry_mayor_rows(raw: DataFrame) -> DataFrame:
 
 
 def with_last_round_flag(rows: DataFrame,
-                         hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
+                         hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                         stable_input: bool = False) -> DataFrame:
     """``last_run``: 1 when the row's round is the candidate's highest round that year.
 
     Rounds compare as text, the election code is ignored, ties all get 1, and a
-    group with any null round gets null on every row.
+    group with any null round gets null on every row. ``stable_input`` says the
+    rows come straight from a file scan (see ``urna.operators.grouping``).
     """
     keyed = attach_group_stats(rows, ["year", "id_tse_loca", "ballot_num"], {
         "__max_round": F.max("round"),
         "__null_rounds": F.count(F.lit(1)) - F.count("round"),
-    }, hot_threshold)
+    }, hot_threshold, stable_input)
     flag = F.when(F.col("__null_rounds") == 0,
                   (F.col("round") == F.col("__max_round")).cast("int"))
     return keyed.withColumn("last_run", flag).drop("__max_round", "__null_rounds")
 
 
-def registry_from(raw: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHOLD) -> DataFrame:
-    """Each mayor candidate's last round with a known outcome."""
-    flagged = with_last_round_flag(registry_mayor_rows(raw), hot_threshold)
+def registry_from(raw: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
+                  stable_input: bool = True) -> DataFrame:
+    """Each mayor candidate's last round with a known outcome.
+
+    ``raw`` is a scanned registry table (landed Parquet or published files);
+    pass ``stable_input=False`` for rows that went through a shuffle.
+    """
+    flagged = with_last_round_flag(registry_mayor_rows(raw), hot_threshold, stable_input)
     kept = flagged.filter((F.col("last_run") == 1) & F.col("cand_status4").isNotNull())
     return kept.select("id_cand", "year", "round", "id_tse_elet", "id_tse_loca", "ballot_num",
                        *REGISTRY_ATTRIBUTES.keys(), "src_file", "src_row")
@@ -216,7 +223,7 @@ def load_registry(spark: SparkSession, base_dir: str) -> DataFrame:
 def last_round_flag(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every mayor registry row with its last-round flag (1, 0 or null)."""
     rows = registry_mayor_rows(read_table(spark, base_dir, REGISTRY))
-    return with_last_round_flag(rows).select("src_file", "src_row", "id_cand", "last_run")
+    return with_last_round_flag(rows, stable_input=True).select("src_file", "src_row", "id_cand", "last_run")
 
 
 # ---------------------------------------------------------------- writers

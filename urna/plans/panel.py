@@ -235,8 +235,10 @@ def indicator_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- panels
 
-def _attach(df: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    return join_group_table(df, stats, keys, "__n", DEFAULT_HOT_THRESHOLD, "inner").drop("__n")
+def _attach(facts: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
+    """Group totals onto facts read back from the checkpoint directory (a stable input)."""
+    return join_group_table(facts, stats, keys, "__n", DEFAULT_HOT_THRESHOLD, "inner",
+                            stable_input=True).drop("__n")
 
 
 def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame) -> DataFrame:
@@ -248,6 +250,12 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
         .withColumn("reelection", reelection("reelect")) \
         .withColumn("last_run", F.when(F.col("registry_src_row").isNotNull(), F.lit(1)))
     facts = checkpointed(facts)
+    # The row-order lag runs on the facts as read back, whose row positions a
+    # re-run task reproduces.
+    facts = facts.withColumn("elected_female", elected_female("gender", "cand_status4"))
+    facts = ordered_lag(facts, ["year"], JOINED_ORDER, "elected_female", "lag_elected_female",
+                        stable_input=True)
+    facts = checkpointed(facts)
 
     # Three grouped totals, computed once as small tables and joined back together,
     # so the wide zone facts are shuffled once for all of them.
@@ -265,9 +273,7 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
         .withColumn("p_turnoff_m", ratio("t_turnoff_m", "t_electorate_m")) \
         .withColumn("p_nomi_votes_m", ratio("t_nomi_votes_m", "t_turnoff_m")) \
         .withColumn("p_cand_votes_m", ratio("votes_won_m", "valid_votes_m")) \
-        .withColumn("test1", majority_flag("p_cand_votes_m")) \
-        .withColumn("elected_female", elected_female("gender", "cand_status4"))
-    facts = ordered_lag(facts, ["year"], JOINED_ORDER, "elected_female", "lag_elected_female")
+        .withColumn("test1", majority_flag("p_cand_votes_m"))
     kept = facts.filter(F.col("last_run") == 1)
     first = first_per_key(kept, ["year", "ballot_num", "id_tse_loca"], JOINED_ORDER)
     return first.select(*PANEL_COLUMNS).orderBy("year", "id_tse_loca", "ballot_num")
@@ -288,7 +294,7 @@ def registry_one_per_key(rows: DataFrame) -> DataFrame:
 
 def panel_corrected_from(votes: DataFrame, registry_rows: DataFrame, turnout: DataFrame,
                          step: int = 4) -> DataFrame:
-    registry = registry_one_per_key(with_last_round_flag(registry_rows))
+    registry = registry_one_per_key(with_last_round_flag(registry_rows, stable_input=True))
     reg = registry.select(
         "id_cand", "cand_status2", "gender", "cand_educ", "cand_mari", "cand_prof",
         "cand_status4", "reelect", "last_run",
