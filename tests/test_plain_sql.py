@@ -3,12 +3,14 @@
 import pytest
 
 from compare import diff, duckdb_result
-from urna.plans import audit, current, geo, ingest, models, panel, quality, races
-from urna.plans.reference_sql import SQL_BY_QUERY
+from urna.plans import audit, current, geo, ingest, models, panel, plain_sql, quality, races
 
 MODULES = (ingest, audit, panel, geo, models, races, quality, current)
-# The stream queries are checked in test_streaming with landing files of their own.
-STREAM_QUERIES = {"votes_stream_ingest", "live_race_leaders"}
+# Each job with a statement: LOAD_VOTES_SQL states load_votes, and so on.
+SQL = {name[:-len("_SQL")].lower(): getattr(plain_sql, name)
+       for name in dir(plain_sql) if name.endswith("_SQL") and not name.startswith("_")}
+# Checked in test_streaming, with landing files of its own.
+SQL.pop("race_standings")
 
 
 def library_function(name):
@@ -19,17 +21,17 @@ def library_function(name):
     raise LookupError(name)
 
 
-NAMES = sorted(n for n in SQL_BY_QUERY if n not in STREAM_QUERIES)
+NAMES = sorted(SQL)
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_matches_sql_on_odd_rows(spark, odd, name):
     result = library_function(name)(spark, odd)
-    assert diff(result, duckdb_result(odd, SQL_BY_QUERY[name])) is None
+    assert diff(result, duckdb_result(odd, SQL[name])) is None
 
 
 @pytest.mark.parametrize("name", ["load_votes", "join_audit", "row_lag", "model_frame",
                                   "race_results", "votes_upsert_latest"])
 def test_matches_sql_on_smallest_scale(spark, sf001, name):
     result = library_function(name)(spark, sf001)
-    assert diff(result, duckdb_result(sf001, SQL_BY_QUERY[name])) is None
+    assert diff(result, duckdb_result(sf001, SQL[name])) is None

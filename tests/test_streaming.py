@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from compare import diff, duckdb_result
 from urna.plans.current import votes_upsert_latest
-from urna.plans.reference_sql import LIVE_RACE_LEADERS_SQL
+from urna.plans.plain_sql import RACE_STANDINGS_SQL
 from urna.sources.lake import VOTES, read_table
 from urna.streaming.votes import current_votes, live_standings, stream_current_votes
 
@@ -29,7 +29,7 @@ def test_stream_equals_batch_merge_in_reverse_arrival(spark, sf001, tmp_path):
     expected = votes_upsert_latest(spark, sf001)
     assert diff(current_votes(spark, table), expected.toPandas()) is None
     leaders = live_standings(spark, table)
-    assert diff(leaders, duckdb_result(sf001, LIVE_RACE_LEADERS_SQL)) is None
+    assert diff(leaders, duckdb_result(sf001, RACE_STANDINGS_SQL)) is None
 
     # A restart with the same progress finds nothing new and changes nothing.
     stream_current_votes(spark, f"{landing}/arrival=*", table, ckpt, 1, votes.schema)

@@ -1,6 +1,7 @@
 """Plain-SQL statements of what the jobs compute, for checking them with another engine.
 
-Each constant states one query's result in standard SQL over the landed tables
+Each ``<QUERY>_SQL`` constant states the result of the job of that name in
+standard SQL over the landed tables
 (registered as views named like the tables). They are written independently
 of the DataFrame code, straight from the definitions, and the test suite runs
 them in DuckDB and compares the rows with the Spark results.
@@ -568,9 +569,9 @@ WHERE rn = 1
 """
 
 VOTES_UPSERT_LATEST_SQL = _LATEST_VOTES
-VOTES_STREAM_INGEST_SQL = _LATEST_VOTES
 
-LIVE_RACE_LEADERS_SQL = f"""
+# Standings of every mayoral race over the current vote table (the stream's end state).
+RACE_STANDINGS_SQL = f"""
 WITH cur AS ({_LATEST_VOTES}),
 cand AS (SELECT ANO_ELEICAO, NR_TURNO, CD_ELEICAO, SG_UE, NR_CANDIDATO, sum(votes) AS v
          FROM cur WHERE CD_CARGO = '11' GROUP BY ALL),
@@ -595,58 +596,3 @@ SELECT SQ_CANDIDATO, NR_TURNO, ANO_ELEICAO, SG_UE, DS_CARGO, NR_CANDIDATO, DS_GE
                                ORDER BY ingested_at DESC, src_file DESC, src_row DESC) AS rn
   FROM candidacies) WHERE rn = 1
 """
-
-# Query name -> its SQL statement.
-SQL_BY_QUERY = {
-    "load_votes": LOAD_VOTES_SQL,
-    "load_turnout": LOAD_TURNOUT_SQL,
-    "load_registry": LOAD_REGISTRY_SQL,
-    "last_round_flag": LAST_ROUND_FLAG_SQL,
-    "surplus_duplicates_votes": SURPLUS_DUPLICATES_VOTES_SQL,
-    "surplus_duplicates_turnout": SURPLUS_DUPLICATES_TURNOUT_SQL,
-    "surplus_duplicates_registry": SURPLUS_DUPLICATES_REGISTRY_SQL,
-    "duplicate_groups_registry": DUPLICATE_GROUPS_REGISTRY_SQL,
-    "orphan_votes_registry": ORPHAN_VOTES_REGISTRY_SQL,
-    "orphan_votes_turnout": ORPHAN_VOTES_TURNOUT_SQL,
-    "status_mismatch": STATUS_MISMATCH_SQL,
-    "outcome_mismatch": OUTCOME_MISMATCH_SQL,
-    "matched_facts": MATCHED_FACTS_SQL,
-    "turnout_consistency": TURNOUT_CONSISTENCY_SQL,
-    "join_audit": JOIN_AUDIT_SQL,
-    "candidate_totals": CANDIDATE_TOTALS_SQL,
-    "municipality_totals_literal": MUNICIPALITY_TOTALS_LITERAL_SQL,
-    "municipality_totals": MUNICIPALITY_TOTALS_SQL,
-    "vote_shares": VOTE_SHARES_SQL,
-    "majority_check": MAJORITY_CHECK_SQL,
-    "majority_counts": MAJORITY_COUNTS_SQL,
-    "first_round_winners_below_half": FIRST_ROUND_WINNERS_BELOW_HALF_SQL,
-    "mixed_gender_races": MIXED_GENDER_RACES_SQL,
-    "row_lag": ROW_LAG_SQL,
-    "period_lag": PERIOD_LAG_SQL,
-    "candidate_recodes": CANDIDATE_RECODES_SQL,
-    "indicator_summary": INDICATOR_SUMMARY_SQL,
-    "mixed_races_by_year": MIXED_RACES_BY_YEAR_SQL,
-    "locality_regions": LOCALITY_REGIONS_SQL,
-    "crosswalk_coverage": CROSSWALK_COVERAGE_SQL,
-    "model_frame": MODEL_FRAME_SQL,
-    "factor_levels": FACTOR_LEVELS_SQL,
-    "lag_mixed_crosstab": LAG_MIXED_CROSSTAB_SQL,
-    "women_candidacy_share": WOMEN_CANDIDACY_SHARE_SQL,
-    "race_results": RACE_RESULTS_SQL,
-    "runoff_races": RUNOFF_RACES_SQL,
-    "turnout_by_state_year": TURNOUT_BY_STATE_YEAR_SQL,
-    "vote_turnout_reconciliation": VOTE_TURNOUT_RECONCILIATION_SQL,
-    "party_mayors_by_year": PARTY_MAYORS_BY_YEAR_SQL,
-    "reelection_outcomes": REELECTION_OUTCOMES_SQL,
-    "candidate_profile_summary": CANDIDATE_PROFILE_SUMMARY_SQL,
-    "female_win_transitions": FEMALE_WIN_TRANSITIONS_SQL,
-    "file_selection": FILE_SELECTION_SQL,
-    "null_tokens": NULL_TOKENS_SQL,
-    "count_parse_failures": COUNT_PARSE_FAILURES_SQL,
-    "valid_candidacies": VALID_CANDIDACIES_SQL,
-    "short_ballots": SHORT_BALLOTS_SQL,
-    "votes_upsert_latest": VOTES_UPSERT_LATEST_SQL,
-    "votes_stream_ingest": VOTES_STREAM_INGEST_SQL,
-    "live_race_leaders": LIVE_RACE_LEADERS_SQL,
-    "registry_current": REGISTRY_CURRENT_SQL,
-}
