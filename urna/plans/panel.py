@@ -92,16 +92,30 @@ def municipality_totals_literal(spark: SparkSession, base_dir: str) -> DataFrame
     return totals.withColumn("valid_votes_m", valid_votes())
 
 
-def first_turnout_per_zone(turnout: DataFrame) -> DataFrame:
-    return first_per_key(turnout, ["id_area"], SOURCE_ORDER)
+def _carrying(df: DataFrame, keys: list[str], columns) -> DataFrame:
+    """Only the key, source position and ``columns``, so the scan reads no more.
 
+    Rows that tie on source position are copies, so dropping other columns
+    before picking one row per key changes no picked value.
+    """
+    if columns is None:
+        return df
+    extra = [c for c in columns if c not in keys and c not in SOURCE_ORDER]
+    return df.select(*keys, *SOURCE_ORDER, *extra)
 
-def first_votes_per_key(votes: DataFrame) -> DataFrame:
-    return first_per_key(votes, ["id_total"], SOURCE_ORDER)
+
+def first_turnout_per_zone(turnout: DataFrame, columns=None) -> DataFrame:
+    """The first turnout row per zone key in source order (optionally only ``columns``)."""
+    return first_per_key(_carrying(turnout, ["id_area"], columns), ["id_area"], SOURCE_ORDER)
+
+
+def first_votes_per_key(votes: DataFrame, columns=None) -> DataFrame:
+    """The first vote row per vote key in source order (optionally only ``columns``)."""
+    return first_per_key(_carrying(votes, ["id_total"], columns), ["id_total"], SOURCE_ORDER)
 
 
 def municipality_totals_from(turnout: DataFrame) -> DataFrame:
-    zones = first_turnout_per_zone(turnout)
+    zones = first_turnout_per_zone(turnout, RACE + ZONE_COUNTS)
     totals = zones.groupBy(*RACE).agg(
         *[strict_sum(z).alias(m) for z, m in zip(ZONE_COUNTS, MUNI_COUNTS)],
         F.count(F.lit(1)).alias("n_zones"))
@@ -114,7 +128,8 @@ def municipality_totals(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def vote_shares_from(votes: DataFrame, totals: DataFrame) -> DataFrame:
-    cand = first_votes_per_key(votes).groupBy(*CANDIDATE_ROUND).agg(
+    cand = first_votes_per_key(votes, CANDIDATE_ROUND + ["votes_won_z"]) \
+        .groupBy(*CANDIDATE_ROUND).agg(
         strict_sum("votes_won_z").alias("votes_won_m"))
     joined = cand.join(totals, RACE, "left")
     return joined.select(
@@ -300,7 +315,7 @@ def panel_corrected_from(votes: DataFrame, registry_rows: DataFrame, turnout: Da
         "cand_status4", "reelect", "last_run",
         F.col("src_file").alias("registry_src_file"), F.col("src_row").alias("registry_src_row"))
     votes1 = first_votes_per_key(votes)
-    zones = first_turnout_per_zone(turnout).select("id_area", *ZONE_COUNTS)
+    zones = first_turnout_per_zone(turnout, ZONE_COUNTS).select("id_area", *ZONE_COUNTS)
     totals = municipality_totals_from(turnout).drop("n_zones")
     facts = votes1.join(reg, "id_cand", "left").join(zones, "id_area", "left") \
         .withColumn("female", female_known("gender")) \

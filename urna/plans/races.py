@@ -18,7 +18,8 @@ SOURCE_ORDER = ["src_file", "src_row"]
 
 def _candidate_votes(votes: DataFrame) -> DataFrame:
     """Votes per candidate and race round over the first row per vote key; nulls skipped."""
-    return first_votes_per_key(votes).groupBy(*RACE, "ballot_num").agg(
+    return first_votes_per_key(votes, RACE + ["ballot_num", "votes_won_z"]) \
+        .groupBy(*RACE, "ballot_num").agg(
         F.sum("votes_won_z").alias("__votes"))
 
 
@@ -114,9 +115,9 @@ def turnout_by_state_year(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def vote_turnout_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Zones where candidates' votes do not add up to the zone's nominal-vote total."""
-    votes = first_votes_per_key(load_votes(spark, base_dir)) \
+    votes = first_votes_per_key(load_votes(spark, base_dir), ["id_area", "votes_won_z"]) \
         .groupBy("id_area").agg(F.sum("votes_won_z").alias("cand_votes"))
-    zones = first_turnout_per_zone(load_turnout(spark, base_dir)) \
+    zones = first_turnout_per_zone(load_turnout(spark, base_dir), ["t_nomi_votes_z"]) \
         .select("id_area", F.col("t_nomi_votes_z").alias("nominal"))
     joined = votes.join(zones, "id_area", "full")
     diff = F.col("cand_votes") - F.col("nominal")
