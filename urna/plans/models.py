@@ -52,6 +52,9 @@ EFFECT_ROWS = {
     "Party FE": ["No", "No", "Yes", "Yes"],
 }
 HIDDEN_FACTORS = ("year", "region", "ballot_num")
+# Registry columns the model frame uses.
+MODEL_REGISTRY_COLUMNS = ["id_cand", "year", "round", "id_tse_loca", "ballot_num", "cand_status2",
+                          "gender", "cand_status4", "src_file", "src_row"]
 
 
 def model_frame_from(registry: DataFrame, races: DataFrame, lags: DataFrame,
@@ -77,7 +80,8 @@ def model_frame_from(registry: DataFrame, races: DataFrame, lags: DataFrame,
 
 def model_frame(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per mayoral candidate and year: female, mixed race, lagged woman win, region."""
-    registry = checkpointed(load_registry(spark, base_dir))
+    # Only the columns the frame and the lag read are written.
+    registry = checkpointed(load_registry(spark, base_dir).select(*MODEL_REGISTRY_COLUMNS))
     return model_frame_from(registry, mixed_gender_races(spark, base_dir),
                             period_lag_from(registry), locality_regions(spark, base_dir))
 
