@@ -16,6 +16,7 @@ from urna.functions.text import first_char, numeric_code
 from urna.functions.wkb import wkb_shape_facts
 from urna.plans.ingest import load_votes
 from urna.plans.panel import panel_literal
+from urna.session import scratch_dir
 from urna.sources.lake import MUNI_CODES, MUNI_SHAPES, read_table
 
 
@@ -46,7 +47,7 @@ def boundaries_from(shapes: DataFrame) -> DataFrame:
              "__facts.n_points", "geometry", "crs")
 
 
-def boundary_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
+def boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
     """Municipal boundaries keyed by census code, with polygon, ring and point counts."""
     return boundaries_from(read_table(spark, base_dir, MUNI_SHAPES))
 
@@ -56,10 +57,20 @@ def write_boundaries(df: DataFrame, path: str) -> None:
     df.write.mode("overwrite").parquet(path)
 
 
+def boundary_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Decode the boundaries, write them as a table and return the table as written.
+
+    ``out_dir`` defaults to a fresh folder under the session's checkpoint directory.
+    """
+    path = out_dir or scratch_dir(spark, "boundaries")
+    write_boundaries(boundaries(spark, base_dir), path)
+    return spark.read.parquet(path)
+
+
 def boundary_attach(spark: SparkSession, base_dir: str) -> DataFrame:
     """Boundary geometry for every municipality code of the mayor vote rows."""
     regions = locality_regions(spark, base_dir)
-    bounds = boundary_ingest(spark, base_dir).select("codigo_ibge", "geom_type", "geometry", "crs")
+    bounds = boundaries(spark, base_dir).select("codigo_ibge", "geom_type", "geometry", "crs")
     return regions.join(bounds, "codigo_ibge", "left") \
         .select("codigo_tse", "codigo_ibge", "region", "geom_type", "geometry", "crs")
 
@@ -93,4 +104,4 @@ def attach_geography(panel: DataFrame, xwalk: DataFrame, bounds: DataFrame | Non
 def panel_with_boundaries(spark: SparkSession, base_dir: str) -> DataFrame:
     """The literal panel with census code, region and municipal boundary geometry."""
     return attach_geography(panel_literal(spark, base_dir), crosswalk(spark, base_dir),
-                            boundary_ingest(spark, base_dir))
+                            boundaries(spark, base_dir))
