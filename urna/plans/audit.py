@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from urna.operators.grouping import attach_group_stats, occurrence_number
 from urna.plans.ingest import load_registry, load_turnout, load_votes
-from urna.session import checkpointed
+from urna.session import checkpointed, scratch_dir
 
 SOURCE_ORDER = ("src_file", "src_row")
 
@@ -130,21 +130,39 @@ def turnout_problems(turnout: DataFrame) -> DataFrame:
         .filter(F.col("problem") != "")
 
 
-def turnout_consistency(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Mayor turnout rows whose counts are missing or do not add up."""
-    return turnout_problems(load_turnout(spark, base_dir))
-
-
 def write_quarantine(df: DataFrame, path: str) -> None:
     """Write flagged rows to a quarantine table partitioned by problem."""
     df.write.mode("overwrite").partitionBy("problem").parquet(path)
 
 
+def turnout_consistency(spark: SparkSession, base_dir: str,
+                        quarantine_dir: str | None = None) -> DataFrame:
+    """Quarantine mayor turnout rows whose counts are missing or do not add up.
+
+    The flagged rows are written to ``quarantine_dir`` (by default a fresh
+    folder under the checkpoint directory) and returned as written.
+    """
+    flagged = turnout_problems(load_turnout(spark, base_dir))
+    path = quarantine_dir or scratch_dir(spark, "quarantine")
+    write_quarantine(flagged, path)
+    return spark.read.schema(flagged.schema).parquet(path).select(*flagged.columns)
+
+
 def _count(df: DataFrame, check: str) -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias("n_rows")).select(F.lit(check).alias("check"), "n_rows")
 
 
-def join_audit(spark: SparkSession, base_dir: str) -> DataFrame:
+def join_audit(spark: SparkSession, base_dir: str, record_dir: str | None = None) -> DataFrame:
+    """The seven data-quality counts, also appended to an audit record with the run's date.
+
+    ``record_dir`` defaults to a fresh folder under the checkpoint directory.
+    """
+    counts = checkpointed(join_audit_counts(spark, base_dir))
+    write_audit_record(counts, record_dir or scratch_dir(spark, "audit"))
+    return counts
+
+
+def join_audit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """The seven data-quality counts on keys and joins between votes, turnout and registry."""
     votes = load_votes(spark, base_dir)
     turnout = load_turnout(spark, base_dir)

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from urna.functions.text import VOTES_NULL_TOKENS, null_if_token, published_timestamp, whole_number
 from urna.operators.grouping import first_per_key
 from urna.plans.ingest import by_year, DEFAULT_VOTE_LAYOUT, VOTE_LAYOUTS
+from urna.session import scratch_dir
 from urna.sources.lake import REGISTRY, VOTES, read_table, require_columns
 
 VOTE_KEY = ["ANO_ELEICAO", "NR_TURNO", "CD_ELEICAO", "SG_UE", "NR_ZONA", "CD_CARGO",
@@ -48,9 +49,17 @@ def latest_votes(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, VOTE_KEY, VOTE_VERSION, latest=True)
 
 
-def votes_upsert_latest(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current vote table: each key's latest published version, every office."""
-    return latest_votes(vote_versions(read_table(spark, base_dir, VOTES))).select(*VOTE_COLUMNS)
+def votes_upsert_latest(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                        batch_id: str = "landed") -> DataFrame:
+    """Merge the landed vote rows into the current-votes table and return the table.
+
+    Each key keeps its latest published version; the merged files are recorded
+    in the table's manifest. ``table_dir`` defaults to a fresh folder under the
+    checkpoint directory; merging the same batch again changes nothing.
+    """
+    table = table_dir or scratch_dir(spark, "current-votes")
+    merge_votes(vote_versions(read_table(spark, base_dir, VOTES)), table, batch_id)
+    return read_current_votes(spark, table).select(*VOTE_COLUMNS)
 
 
 def registry_versions(raw: DataFrame) -> DataFrame:
@@ -63,10 +72,16 @@ def latest_registry(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, REGISTRY_KEY, REGISTRY_VERSION, latest=True)
 
 
-def registry_current(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The current registry: one row per candidacy and round, the latest landed version."""
-    return latest_registry(registry_versions(read_table(spark, base_dir, REGISTRY))) \
-        .select(*REGISTRY_COLUMNS)
+def registry_current(spark: SparkSession, base_dir: str, table_dir: str | None = None,
+                     batch_id: str = "landed") -> DataFrame:
+    """Merge the landed candidacy rows into the current registry and return it.
+
+    One row per candidacy and round, the latest landed version. Merging the same
+    batch again rewrites its slice, so a rerun changes nothing.
+    """
+    table = table_dir or scratch_dir(spark, "current-registry")
+    merge_registry(registry_versions(read_table(spark, base_dir, REGISTRY)), table, batch_id)
+    return read_current_registry(spark, table).select(*REGISTRY_COLUMNS)
 
 
 # ---------------------------------------------------------------- persistent tables

@@ -23,6 +23,7 @@ from urna.functions.text import (REGISTRY_NULL_TOKENS, TURNOUT_NULL_TOKENS,
                                  VOTES_NULL_TOKENS, composite_key, null_if_token,
                                  whole_number)
 from urna.operators.grouping import DEFAULT_HOT_THRESHOLD, attach_group_stats
+from urna.session import scratch_dir
 from urna.sources.lake import REGISTRY, TURNOUT, VOTES, read_table, require_columns
 
 # Office text per family: vote and turnout files write mayors as 'Prefeito',
@@ -240,6 +241,34 @@ def write_by_year(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.sortWithinPartitions("year").write.mode(mode).partitionBy("year").parquet(path)
 
 
+def _written_by_year(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+    """Write ``df`` partitioned by year and return the table as written, columns in order."""
+    spark = df.sparkSession
+    path = out_dir or scratch_dir(spark, name)
+    write_by_year(df, path)
+    # The schema keeps the year as text rather than letting partition discovery retype it.
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def ingest_votes(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Harmonise every year's mayor vote rows and write them partitioned by year.
+
+    ``out_dir`` defaults to a fresh folder under the checkpoint directory; the
+    table is returned as written.
+    """
+    return _written_by_year(load_votes(spark, base_dir), out_dir, "votes")
+
+
+def ingest_turnout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Harmonise every year's mayor turnout rows and write them partitioned by year."""
+    return _written_by_year(load_turnout(spark, base_dir), out_dir, "turnout")
+
+
+def ingest_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Derive the last-round mayor registry and write it partitioned by year."""
+    return _written_by_year(load_registry(spark, base_dir), out_dir, "registry")
+
+
 def ingest_all(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Load the three families and write each, partitioned by year, under ``out_dir``."""
     outputs = {
