@@ -55,9 +55,15 @@ def test_ordered_lag_matches_plain_window(spark):
     assert sorted(expected.select(key).collect(), key=str) == sorted(got.select(key).collect(), key=str)
 
 
-def _scans_checkpoint(df, spark):
+def _checkpoint_tables(df, spark):
+    """How many tables under the checkpoint directory ``df`` reads."""
     ckpt = spark.conf.get("spark.checkpoint.dir").rstrip("/").split("/")[-1]
-    return any(ckpt in f for f in df.inputFiles())
+    return len({f.split(ckpt, 1)[1].lstrip("/").split("/")[0]
+                for f in df.inputFiles() if ckpt in f})
+
+
+def _scans_checkpoint(df, spark):
+    return _checkpoint_tables(df, spark) > 0
 
 
 def test_shuffled_input_is_read_back_before_salting(spark):
@@ -68,7 +74,8 @@ def test_shuffled_input_is_read_back_before_salting(spark):
     unstable = occurrence_number(shuffled, ["k"], order, hot_threshold=3, hot_partitions=5)
     stable = occurrence_number(shuffled, ["k"], order, hot_threshold=3, hot_partitions=5,
                                stable_input=True)
-    assert _scans_checkpoint(unstable, spark) and not _scans_checkpoint(stable, spark)
+    # The shuffled input and the range chunks, against the range chunks alone.
+    assert _checkpoint_tables(unstable, spark) == 2 and _checkpoint_tables(stable, spark) == 1
     cols = ["k", "src_file", "src_row", "occurrence"]
     assert sorted(unstable.select(cols).collect(), key=str) == \
         sorted(stable.select(cols).collect(), key=str)
@@ -76,3 +83,25 @@ def test_shuffled_input_is_read_back_before_salting(spark):
     assert _scans_checkpoint(lagged, spark)
     grouped = attach_group_stats(shuffled, ["k"], {"n": F.count(F.lit(1))}, hot_threshold=3)
     assert _scans_checkpoint(grouped, spark) and grouped.count() == shuffled.count()
+
+
+def test_chunk_boundaries_agree_when_bounds_are_sampled(spark, tmp_path):
+    # Partitions far larger than the range partitioner's sample, so its bounds
+    # come from a sample; numbering and lag must still equal the plain windows
+    # on every run, whatever the sampler's seed.
+    spark.range(0, 30000, numPartitions=1).select(
+        F.lit("2000").alias("year"), F.lit("f").alias("src_file"),
+        ((F.col("id") * 7919) % 30000).alias("src_row"),
+        (F.col("id") % 3 == 0).cast("int").alias("v")).write.parquet(str(tmp_path / "rows"))
+    df = spark.read.parquet(str(tmp_path / "rows"))
+    w = Window.partitionBy("year").orderBy("src_file", "src_row")
+    expected = df.withColumns({"lag_v": F.lag("v").over(w), "occurrence": F.row_number().over(w)})
+    for _ in range(4):
+        lagged = ordered_lag(df, ["year"], ["src_file", "src_row"], "v", "lag_v", partitions=7,
+                             stable_input=True)
+        key = ["src_row", "v", "lag_v"]
+        assert lagged.select(key).exceptAll(expected.select(key)).count() == 0
+        numbered = occurrence_number(df, ["year"], ["src_file", "src_row"], hot_threshold=100,
+                                     hot_partitions=7, stable_input=True)
+        key = ["src_row", "occurrence"]
+        assert numbered.select(key).exceptAll(expected.select(key)).count() == 0

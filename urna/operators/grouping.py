@@ -81,6 +81,20 @@ def _stable(df: DataFrame, stable_input: bool) -> DataFrame:
     return df if stable_input else checkpointed(df)
 
 
+def _range_chunks(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
+                  parts: int) -> DataFrame:
+    """Range-partition on (keys, order) and write each row with its chunk id ``__pid``.
+
+    The numbering or lag inside chunks and the per-chunk summary must see the
+    same chunk boundaries. Two reads of an unwritten range exchange each sample
+    their own bounds (the sampler is seeded per RDD), so the chunks are fixed
+    by writing them once.
+    """
+    ranged = df.repartitionByRange(parts, *[F.col(k) for k in keys], *order) \
+        .withColumn("__pid", F.spark_partition_id())
+    return checkpointed(ranged)
+
+
 def _hot_keys(df: DataFrame, keys: Sequence[str], hot_threshold: int) -> DataFrame:
     counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__n"))
     return counts.filter(F.col("__n") > hot_threshold).select(*keys)
@@ -157,9 +171,7 @@ def occurrence_number(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     hot_rows = join_on_keys(df, hot, keys, "left_semi")
     parts = hot_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranked = [*order_cols, F.col("__tie")]
-    ranged = hot_rows.withColumn("__tie", _tiebreak()) \
-        .repartitionByRange(parts, *[F.col(k) for k in keys], *ranked) \
-        .withColumn("__pid", F.spark_partition_id())
+    ranged = _range_chunks(hot_rows.withColumn("__tie", _tiebreak()), keys, ranked, parts)
     chunk_w = Window.partitionBy(*keys, "__pid").orderBy(*ranked)
     local = ranged.withColumn("__local", F.row_number().over(chunk_w))
     chunks = ranged.groupBy(*keys, "__pid").agg(F.count(F.lit(1)).alias("__c"))
@@ -187,9 +199,7 @@ def ordered_lag(df: DataFrame, partition_keys: Sequence[str], order: Sequence[st
     df = _stable(df, stable_input)
     parts = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [*_as_cols(order), F.col("__tie")]
-    ranged = df.withColumn("__tie", _tiebreak()) \
-        .repartitionByRange(parts, *[F.col(k) for k in partition_keys], *order_cols) \
-        .withColumn("__pid", F.spark_partition_id())
+    ranged = _range_chunks(df.withColumn("__tie", _tiebreak()), partition_keys, order_cols, parts)
     chunk_w = Window.partitionBy(*partition_keys, "__pid").orderBy(*order_cols)
     local = ranged.withColumn(name, F.lag(value, 1).over(chunk_w)) \
         .withColumn("__first", F.row_number().over(chunk_w) == 1)
