@@ -163,40 +163,65 @@ def join_audit(spark: SparkSession, base_dir: str, record_dir: str | None = None
 
 
 def join_audit_counts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The seven data-quality counts on keys and joins between votes, turnout and registry."""
-    votes = load_votes(spark, base_dir)
-    turnout = load_turnout(spark, base_dir)
-    # The registry feeds four checks: derive it once.
-    registry = checkpointed(load_registry(spark, base_dir))
-    # Surplus keys = rows - distinct keys; counting both is two partial
-    # aggregations, far cheaper than numbering every occurrence.
-    def surplus(df: DataFrame, key: str, check: str) -> DataFrame:
-        return df.agg((F.count(F.lit(1)) - F.count_distinct(key)).alias("n_rows")) \
-            .select(F.lit(check).alias("check"), "n_rows")
-
-    reg_sizes = registry.groupBy("id_cand").agg(F.count(F.lit(1)).alias("n"))
-    in_dup_groups = reg_sizes.filter(F.col("n") > 1).agg(
-        F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("n_rows")) \
-        .select(F.lit("rows_in_duplicate_registry_groups").alias("check"), "n_rows")
-    mismatch = votes.select("id_cand", "id_area", "cand_status1") \
-        .join(registry.select("id_cand", "cand_status2"), "id_cand", "left") \
-        .join(turnout.select("id_area"), "id_area", "left") \
-        .filter(F.col("cand_status1") != F.col("cand_status2"))
-    parts = [
-        surplus(votes, "id_total", "surplus_vote_keys"),
-        surplus(turnout, "id_area", "surplus_turnout_keys"),
-        surplus(registry, "id_cand", "surplus_registry_keys"),
-        _count(votes.join(registry.select("id_cand"), "id_cand", "left_anti"),
-               "votes_without_registry"),
-        _count(votes.join(turnout.select("id_area"), "id_area", "left_anti"),
-               "votes_without_turnout"),
-        in_dup_groups,
-        _count(mismatch, "status_mismatch"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select("check", F.col("n_rows").cast("bigint").alias("n_rows"))
+    """The seven data-quality counts on keys and joins between votes, turnout and registry.
+
+    One scan of the vote rows serves all four vote-side checks. Registry and
+    turnout are first reduced to one row per key (row count, and for the
+    registry the row count per status), so the vote rows join many-to-one:
+
+    The registry's key table, read by two checks, is written once.
+
+    * surplus keys = rows - distinct keys;
+    * a vote row without registry or turnout rows finds no key row;
+    * the status mismatches of the joined rows are, per vote row, the registry
+      rows with a known, different status times the zone's turnout rows (at
+      least one, as in a left join).
+    """
+    votes = load_votes(spark, base_dir).select("id_total", "id_cand", "id_area", "cand_status1")
+    turnout = load_turnout(spark, base_dir).select("id_area")
+    registry = load_registry(spark, base_dir).select("id_cand", "cand_status2")
+
+    status = F.col("cand_status2")
+    by_status = registry.groupBy("id_cand", "cand_status2").agg(F.count(F.lit(1)).alias("n"))
+    reg_keys = checkpointed(by_status.groupBy("id_cand").agg(
+        F.sum("n").alias("reg_rows"),
+        F.sum(F.when(status.isNotNull(), F.col("n"))).alias("reg_known"),
+        # One entry per distinct status of the key: a handful at most.
+        F.map_from_entries(F.collect_list(F.when(status.isNotNull(), F.struct(status, "n"))))
+        .alias("reg_by_status")))
+    turn_keys = turnout.groupBy("id_area").agg(F.count(F.lit(1)).alias("turn_rows"))
+
+    joined = votes.join(reg_keys, "id_cand", "left").join(turn_keys, "id_area", "left")
+    same = F.coalesce(F.try_element_at("reg_by_status", F.col("cand_status1")), F.lit(0))
+    differing = F.when(F.col("cand_status1").isNotNull() & F.col("reg_known").isNotNull(),
+                       (F.col("reg_known") - same) * F.coalesce(F.col("turn_rows"), F.lit(1)))
+    vote_side = joined.agg(
+        (F.count(F.lit(1)) - F.count_distinct("id_total")).alias("surplus_vote_keys"),
+        F.count(F.when(F.col("reg_rows").isNull(), 1)).alias("votes_without_registry"),
+        F.count(F.when(F.col("turn_rows").isNull(), 1)).alias("votes_without_turnout"),
+        F.coalesce(F.sum(differing), F.lit(0)).alias("status_mismatch"))
+    registry_side = reg_keys.agg(
+        (F.coalesce(F.sum("reg_rows"), F.lit(0)) - F.count(F.lit(1)))
+        .alias("surplus_registry_keys"),
+        F.coalesce(F.sum(F.when(F.col("reg_rows") > 1, F.col("reg_rows"))), F.lit(0))
+        .alias("rows_in_duplicate_registry_groups"))
+    turnout_side = turn_keys.agg(
+        (F.coalesce(F.sum("turn_rows"), F.lit(0)) - F.count(F.lit(1)))
+        .alias("surplus_turnout_keys"))
+
+    def rows(one_row: DataFrame, position: dict[str, int]) -> DataFrame:
+        names = list(position)
+        stacked = one_row.select(*[F.col(c).cast("bigint") for c in names]) \
+            .unpivot([], names, "check", "n_rows")
+        order = F.create_map(*[x for c in names for x in (F.lit(c), F.lit(position[c]))])
+        return stacked.withColumn("__pos", order[F.col("check")])
+
+    out = rows(vote_side, {"surplus_vote_keys": 0, "votes_without_registry": 3,
+                           "votes_without_turnout": 4, "status_mismatch": 6}) \
+        .unionByName(rows(turnout_side, {"surplus_turnout_keys": 1})) \
+        .unionByName(rows(registry_side, {"surplus_registry_keys": 2,
+                                          "rows_in_duplicate_registry_groups": 5}))
+    return out.orderBy("__pos").select("check", F.col("n_rows").cast("bigint").alias("n_rows"))
 
 
 def write_audit_record(audit: DataFrame, path: str) -> None:
