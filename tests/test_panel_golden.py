@@ -133,3 +133,16 @@ def test_corrected_panel(spark):
     panel = panel_corrected_from(harmonise_votes(vdf), registry_mayor_rows(rdf),
                                  harmonise_turnout(tdf))
     _check(panel, CORRECTED)
+
+
+def test_missing_locality_keeps_its_totals(spark, monkeypatch):
+    # Made-up rows: one more race whose locality each family publishes as its
+    # null token; its totals and flags must survive the grouped joins.
+    module = __import__(__name__)
+    monkeypatch.setattr(module, "VOTES", VOTES + "\n17;2012;1;112;#NULO;1;60;80")
+    monkeypatch.setattr(module, "TURNOUT", TURNOUT + "\n2012;1;112;NA;1;100;90;10;80;5;5")
+    monkeypatch.setattr(module, "REGISTRY",
+                        REGISTRY + "\n15;2012;1;112;#NE;60;DEFERIDO;FEMININO;ELEITO;N")
+    vdf, tdf, rdf = _tables(spark)
+    panel = panel_literal_from(harmonise_votes(vdf), registry_from(rdf), harmonise_turnout(tdf))
+    _check(panel, {**LITERAL, ("2012", None, "60"): (1, 0, 1, None, 80, 80)})

@@ -21,6 +21,7 @@ from urna.functions.indicators import (ELECTED, elected_female, female_known,
 from urna.functions.text import REGISTRY_NULL_TOKENS, null_if_token
 from urna.operators.grouping import (DEFAULT_HOT_THRESHOLD, first_per_key,
                                      join_group_table, ordered_lag, strict_sum)
+from urna.operators.keys import join_on_keys
 from urna.plans.audit import votes_with_registry
 from urna.session import checkpointed
 from urna.plans.ingest import (REGISTRY_MAYOR, load_registry, load_turnout, load_votes,
@@ -280,8 +281,9 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
         *[strict_sum(z).alias(m) for z, m in zip(ZONE_COUNTS, MUNI_COUNTS)])
     race = facts.groupBy("year", "id_tse_loca").agg(
         (F.min("female") != F.max("female")).cast("int").alias("mixed_gender"))
-    stats = cand.join(muni, ["year", "id_tse_loca", "id_tse_elet"]) \
-        .join(race, ["year", "id_tse_loca"])
+    # Null-safe, so a group with a missing key part keeps its totals.
+    stats = join_on_keys(join_on_keys(cand, muni, ["year", "id_tse_loca", "id_tse_elet"]),
+                         race, ["year", "id_tse_loca"])
     facts = _attach(facts, stats, ["year", "id_tse_loca", "ballot_num", "id_tse_elet"])
 
     facts = facts.withColumn("valid_votes_m", valid_votes()) \
@@ -330,8 +332,8 @@ def panel_corrected_from(votes: DataFrame, registry_rows: DataFrame, turnout: Da
         F.max(elected_female("gender", "cand_status4")).alias("__won"))
     prev = race.select((F.col("year").try_cast("int") + step).cast("string").alias("year"),
                        "id_tse_loca", F.col("__won").alias("lag_elected_female"))
-    stats = cand.join(totals, RACE, "left").join(race.drop("__won"), ["year", "id_tse_loca"]) \
-        .join(prev, ["year", "id_tse_loca"], "left")
+    stats = join_on_keys(join_on_keys(cand, totals, RACE, "left"), race.drop("__won"),
+                         ["year", "id_tse_loca"]).join(prev, ["year", "id_tse_loca"], "left")
     facts = _attach(facts, stats, CANDIDATE_ROUND)
     facts = facts.withColumn("p_turnoff_m", ratio("t_turnoff_m", "t_electorate_m")) \
         .withColumn("p_nomi_votes_m", ratio("t_nomi_votes_m", "t_turnoff_m")) \
