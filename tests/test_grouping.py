@@ -87,21 +87,23 @@ def test_shuffled_input_is_read_back_before_salting(spark):
 
 def test_chunk_boundaries_agree_when_bounds_are_sampled(spark, tmp_path):
     # Partitions far larger than the range partitioner's sample, so its bounds
-    # come from a sample; numbering and lag must still equal the plain windows
-    # on every run, whatever the sampler's seed.
-    spark.range(0, 30000, numPartitions=1).select(
-        F.lit("2000").alias("year"), F.lit("f").alias("src_file"),
-        ((F.col("id") * 7919) % 30000).alias("src_row"),
-        (F.col("id") % 3 == 0).cast("int").alias("v")).write.parquet(str(tmp_path / "rows"))
+    # come from a sample. The payload column is read only by the in-chunk step,
+    # so the chunk summary plans its own exchange; numbering and lag must still
+    # equal the plain windows on every run, whatever the sampler's seed.
+    spark.range(0, 18000, numPartitions=1).select(
+        (F.lit(2000) + (F.col("id") % 6) * 4).cast("string").alias("year"),
+        F.concat(F.lit("f"), (F.col("id") % 5).cast("string")).alias("src_file"),
+        ((F.col("id") * 7919) % 18000).alias("src_row"),
+        (F.col("id") % 3 == 0).cast("int").alias("v"),
+        F.sha1(F.col("id").cast("string")).alias("payload")).write.parquet(str(tmp_path / "rows"))
     df = spark.read.parquet(str(tmp_path / "rows"))
-    w = Window.partitionBy("year").orderBy("src_file", "src_row")
+    order = ["src_file", "src_row"]
+    w = Window.partitionBy("year").orderBy(*order)
     expected = df.withColumns({"lag_v": F.lag("v").over(w), "occurrence": F.row_number().over(w)})
-    for _ in range(4):
-        lagged = ordered_lag(df, ["year"], ["src_file", "src_row"], "v", "lag_v", partitions=7,
-                             stable_input=True)
-        key = ["src_row", "v", "lag_v"]
+    for _ in range(6):
+        lagged = ordered_lag(df, ["year"], order, "v", "lag_v", stable_input=True)
+        key = ["year", *order, "v", "payload", "lag_v"]
         assert lagged.select(key).exceptAll(expected.select(key)).count() == 0
-        numbered = occurrence_number(df, ["year"], ["src_file", "src_row"], hot_threshold=100,
-                                     hot_partitions=7, stable_input=True)
-        key = ["src_row", "occurrence"]
+        numbered = occurrence_number(df, ["year"], order, hot_threshold=100, stable_input=True)
+        key = ["year", *order, "payload", "occurrence"]
         assert numbered.select(key).exceptAll(expected.select(key)).count() == 0
