@@ -62,3 +62,15 @@ def test_merges_are_idempotent_and_record_their_files(spark, odd, tmp_path):
     registry_dir = str(tmp_path / "registry")
     reg = current.registry_current(spark, odd, registry_dir).toPandas()
     assert diff(current.registry_current(spark, odd, registry_dir), reg) is None
+
+
+def test_reloading_a_year_keeps_the_others(spark, tmp_path):
+    path = str(tmp_path / "by_year")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    ingest.write_by_year(spark.createDataFrame([("2000", 1), ("2004", 2)], "year string, v int"),
+                         path)
+    ingest.write_by_year(spark.createDataFrame([("2004", 3)], "year string, v int"), path)
+    rows = sorted((r.year, r.v) for r in spark.read.schema("v int, year string").parquet(path)
+                  .collect())
+    assert rows == [("2000", 1), ("2004", 3)]
+    assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == before

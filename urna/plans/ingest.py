@@ -235,10 +235,11 @@ def write_by_year(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     Dynamic partition overwrite replaces only the years present in ``df``,
     so reloading one year leaves the others in place.
     """
-    df.sparkSession.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     # No repartition by year: that would give six writer tasks at any scale.
-    # Sorting within each task keeps one open file per task and year.
-    df.sortWithinPartitions("year").write.mode(mode).partitionBy("year").parquet(path)
+    # Sorting within each task keeps one open file per task and year. The
+    # overwrite mode is an option of this write only, not of the session.
+    df.sortWithinPartitions("year").write.mode(mode) \
+        .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
 
 
 def _written_by_year(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
