@@ -146,3 +146,20 @@ def test_missing_locality_keeps_its_totals(spark, monkeypatch):
     vdf, tdf, rdf = _tables(spark)
     panel = panel_literal_from(harmonise_votes(vdf), registry_from(rdf), harmonise_turnout(tdf))
     _check(panel, {**LITERAL, ("2012", None, "60"): (1, 0, 1, None, 80, 80)})
+
+
+def test_first_copy_keeps_the_lag_of_the_row_before(spark, monkeypatch):
+    # Made-up rows: vote line 18 landed twice right after a woman's win. In row
+    # order the first copy lags the win (1) and the second copy lags the first
+    # (0); the panel keeps the first copy. Both copies inflate the totals.
+    module = __import__(__name__)
+    monkeypatch.setattr(module, "VOTES", VOTES + "\n17;2012;1;112;00606;1;70;50"
+                        "\n18;2012;1;112;00606;1;71;40\n18;2012;1;112;00606;1;71;40")
+    monkeypatch.setattr(module, "TURNOUT", TURNOUT + "\n2012;1;112;00606;1;100;90;10;80;5;5")
+    monkeypatch.setattr(module, "REGISTRY", REGISTRY
+                        + "\n16;2012;1;112;00606;70;DEFERIDO;FEMININO;ELEITO;N"
+                        + "\n17;2012;1;112;00606;71;DEFERIDO;MASCULINO;NÃO ELEITO;N")
+    vdf, tdf, rdf = _tables(spark)
+    panel = panel_literal_from(harmonise_votes(vdf), registry_from(rdf), harmonise_turnout(tdf))
+    _check(panel, {**LITERAL, ("2012", "00606", "70"): (1, 1, 1, None, 50, 240),
+                   ("2012", "00606", "71"): (0, 1, 0, 1, 80, 240)})

@@ -30,6 +30,8 @@ from urna.sources.lake import REGISTRY, read_table
 
 SOURCE_ORDER = ["src_file", "src_row"]
 JOINED_ORDER = ["src_file", "src_row", "registry_src_file", "registry_src_row"]
+# Row order after both left joins: vote row, then its registry match, then its turnout match.
+LITERAL_ORDER = JOINED_ORDER + ["turnout_src_file", "turnout_src_row"]
 RACE = ["year", "round", "id_tse_elet", "id_tse_loca"]
 CANDIDATE_ROUND = RACE + ["ballot_num"]
 ZONE_COUNTS = ["t_electorate_z", "t_turnoff_z", "t_abstention_z", "t_nomi_votes_z",
@@ -261,7 +263,9 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
     joined = votes_with_registry(votes, registry)
     # Every registry row is a last-round row, so last_run is 1 on matched rows
     # and unknown on unmatched ones, which the final filter drops.
-    facts = joined.join(turnout.select("id_area", *ZONE_COUNTS), "id_area", "left") \
+    zones = turnout.select("id_area", *ZONE_COUNTS, F.col("src_file").alias("turnout_src_file"),
+                           F.col("src_row").alias("turnout_src_row"))
+    facts = joined.join(zones, "id_area", "left") \
         .withColumn("female", female_or_zero("gender")) \
         .withColumn("reelection", reelection("reelect")) \
         .withColumn("last_run", F.when(F.col("registry_src_row").isNotNull(), F.lit(1)))
@@ -269,7 +273,7 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
     # The row-order lag runs on the facts as read back, whose row positions a
     # re-run task reproduces.
     facts = facts.withColumn("elected_female", elected_female("gender", "cand_status4"))
-    facts = ordered_lag(facts, ["year"], JOINED_ORDER, "elected_female", "lag_elected_female",
+    facts = ordered_lag(facts, ["year"], LITERAL_ORDER, "elected_female", "lag_elected_female",
                         stable_input=True)
     facts = checkpointed(facts)
 
@@ -292,7 +296,12 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
         .withColumn("p_cand_votes_m", ratio("votes_won_m", "valid_votes_m")) \
         .withColumn("test1", majority_flag("p_cand_votes_m"))
     kept = facts.filter(F.col("last_run") == 1)
-    first = first_per_key(kept, ["year", "ballot_num", "id_tse_loca"], JOINED_ORDER)
+    # Exact copies tie on every position. Only the first copy's lag comes from
+    # the row before the pile; the others repeat the copies' own value. So a
+    # tied row whose lag differs from its own value is the first copy.
+    own_lag = F.col("lag_elected_female").eqNullSafe(F.col("elected_female")).cast("int")
+    first = first_per_key(kept.withColumn("__own_lag", own_lag),
+                          ["year", "ballot_num", "id_tse_loca"], LITERAL_ORDER + ["__own_lag"])
     return first.select(*PANEL_COLUMNS).orderBy("year", "id_tse_loca", "ballot_num")
 
 
