@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import os
 import tempfile
 
@@ -24,9 +25,8 @@ def build_session(master: str | None = None, app_name: str = "urna",
                   conf: dict[str, str] | None = None) -> SparkSession:
     """Create (or reuse) a session with the defaults above.
 
-    On a cluster ``master`` stays ``None`` so spark-submit decides. A checkpoint
-    directory is only invented when the cluster did not name one, which is the
-    case for local runs.
+    On a cluster ``master`` stays ``None`` so spark-submit decides, and the
+    cluster names ``spark.checkpoint.dir``; a local session may leave it unset.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -34,34 +34,62 @@ def build_session(master: str | None = None, app_name: str = "urna",
     for key, value in {**DEFAULT_CONF, **(conf or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
-    ensure_checkpoint_dir(spark)
+    if spark.sparkContext.master.startswith("local"):
+        checkpoint_dir(spark)
     return spark
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Return the session's checkpoint directory, creating a local one only if unset."""
-    current = spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        spark.sparkContext.setCheckpointDir(current)
-        return current
-    local = tempfile.mkdtemp(prefix="urna-ckpt-")
-    spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
-    return local
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The folder for intermediate tables: the session's ``spark.checkpoint.dir``.
+
+    Where the setting is unset, a local master gets a temporary folder. Any
+    other master fails: its executors would each write to their own disk.
+    """
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="urna-ckpt-"))
+    return spark.sparkContext.getCheckpointDir().rstrip("/")
+
+
+# Intermediate tables written by this process, with the file-system classes and settings to remove them.
+_scratch: dict[str, tuple] = {}
 
 
 def scratch_dir(spark: SparkSession, name: str) -> str:
-    """A fresh folder under the checkpoint directory for intermediate tables."""
-    base = ensure_checkpoint_dir(spark)
-    if base.startswith("file:"):
-        base = base[len("file:"):]
-    if "://" in base:
-        return f"{base.rstrip('/')}/{name}-{os.urandom(6).hex()}"
-    os.makedirs(base, exist_ok=True)
-    return tempfile.mkdtemp(prefix=f"{name}-", dir=base)
+    """A fresh path under the checkpoint directory for an intermediate table.
+
+    The path keeps the directory's scheme. What is written there goes with
+    ``drop_scratch`` or, at the latest, when the process ends.
+    """
+    path = f"{checkpoint_dir(spark)}/{name}-{os.urandom(6).hex()}"
+    _scratch[path] = (spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration())
+    return path
+
+
+def drop_scratch(*paths: str) -> None:
+    """Delete intermediate tables that this process made; other paths are refused."""
+    for path in paths:
+        jvm, settings = _scratch.pop(path)
+        target = jvm.org.apache.hadoop.fs.Path(path)
+        target.getFileSystem(settings).delete(target, True)
+
+
+def _drop_all_scratch() -> None:
+    for path in list(_scratch):
+        try:
+            drop_scratch(path)
+        except Exception as error:  # the JVM may be gone; the folder then stays for the cluster's own cleanup
+            print(f"left {path}: {type(error).__name__}")
+            return
+
+
+atexit.register(_drop_all_scratch)
 
 
-def checkpointed(df):
+def checkpointed(df, name: str = "stage"):
     """Write ``df`` once as a Parquet table under the checkpoint directory and read it back.
 
     Used for intermediates that several branches of a job read: the upstream
@@ -71,6 +99,6 @@ def checkpointed(df):
     the plan twice.
     """
     spark = df.sparkSession
-    path = scratch_dir(spark, "stage")
-    df.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    path = scratch_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
