@@ -86,7 +86,7 @@ def test_separated_logit_has_no_estimates(spark):
     res = fit(df, ModelSpec("m", "binomial", "y", ["lag"]))
     assert res.separated
     assert all(v is None for v in res.estimate)
-    assert res.n == 45 and res.stats["aic"] is None
+    assert res.n == 45 and res.p is None and res.stats["aic"] is None
 
 
 def test_simple_ols_fit_statistics(spark):
@@ -112,7 +112,7 @@ def test_fit_many_equals_separate_fits(spark):
              ModelSpec("c", "gaussian", "y", [], ["region", "year"])]
     together = fit_many(df, specs)
     for spec, res in zip(specs, together):
-        alone = _fit_rows(df, spec)
+        alone = fit(df, spec)
         assert res.terms == alone.terms and res.n == alone.n
         nan = float("nan")
         for got, want in ((res.estimate, alone.estimate), (res.std_error, alone.std_error)):
@@ -120,52 +120,37 @@ def test_fit_many_equals_separate_fits(spark):
                                        [nan if v is None else v for v in want], rtol=1e-9)
 
 
-def _fit_rows(df, spec):
-    # Patterns aggregated by Spark for this spec alone.
-    from urna.operators.regression import _solve, covariate_patterns, model_sample
-    return _solve(covariate_patterns(model_sample(df, spec), spec).toPandas(), spec)
-
-
-def _same_fit(got, want, rtol):
-    nan = float("nan")
-    assert got.terms == want.terms and got.n == want.n and got.p == want.p
-    assert got.separated == want.separated
-    for a, b in ((got.estimate, want.estimate), (got.std_error, want.std_error),
-                 (got.p_value, want.p_value)):
-        np.testing.assert_allclose([nan if v is None else v for v in a],
-                                   [nan if v is None else v for v in b], rtol=rtol, atol=1e-12)
-    for key, value in want.stats.items():
-        if value is None:
-            assert got.stats[key] is None, key
-        else:
-            assert got.stats[key] == pytest.approx(value, rel=rtol), key
-
-
-def test_spark_normal_equations_equal_collected_patterns(spark):
-    # Above the cell limit the specs are solved from sums aggregated on Spark.
-    df, _ = _frame(spark)
-    df = df.withColumn("half", (F.col("lag") + F.length("year")) % 2) \
-        .withColumn("score", (F.length("region") + F.col("lag") * 0.5).cast("double"))
-    specs = [ModelSpec("a", "gaussian", "y", ["lag"], ["year", "region"]),
-             ModelSpec("b", "gaussian", "y", ["lag"], ["year"], {"half": 1}),
-             ModelSpec("c", "binomial", "y", ["lag"], ["year", "region"]),
-             ModelSpec("d", "gaussian", "y", [], ["region"]),
-             ModelSpec("e", "gaussian", "y", ["lag", "score"], ["year"])]
-    local = fit_many(df, specs)
-    on_spark = fit_many(df, specs, max_cells=0)
-    for got, want in zip(on_spark, local):
-        _same_fit(got, want, 1e-8)
-
-
-def test_spark_path_collinear_and_separated(spark):
-    rows = [(i % 2, "2004" if i % 2 else "2008", float(i % 3 == 0)) for i in range(60)]
-    df = spark.createDataFrame(rows, "lag int, year string, y double")
-    spec = ModelSpec("m", "gaussian", "y", ["lag"], ["year"])
-    _same_fit(fit(df, spec, max_patterns=0), fit(df, spec), 1e-8)
-    assert fit(df, spec, max_patterns=0).estimate[-1] is None
-
-    # Every row with lag = 1 has outcome 1: no finite maximum either way.
-    rows = [(1, 1)] * 20 + [(0, 0)] * 15 + [(0, 1)] * 10
-    df = spark.createDataFrame(rows, "lag int, y int")
-    res = fit(df, ModelSpec("m", "binomial", "y", ["lag"]), max_patterns=0)
-    assert res.separated and all(v is None for v in res.estimate) and res.n == 45
+def test_numeric_regressor_and_subset_match_least_squares(spark):
+    df, rows = _frame(spark)
+    df = df.withColumn("score", (F.length("year") + F.col("lag") * 0.5 + F.col("region").cast("int") ** 2).cast("double"))
+    res = fit(df, ModelSpec("m", "gaussian", "y", ["lag", "score"], ["year"], {"lag": 1}))
+    kept = [r for r in rows if r[0] == 1]
+    X = np.array([[1.0, 4.5 + int(r[2]) ** 2, r[1] == "2008", r[1] == "2012"] for r in kept], float)
+    beta, *_ = np.linalg.lstsq(X, np.array([r[3] for r in kept], float), rcond=None)
+    # Within the subset the lag is constant, so it says nothing beyond the intercept.
+    assert res.terms[1] == "lag" and res.estimate[1] is None and res.n == len(kept)
+    np.testing.assert_allclose([res.estimate[i] for i in (0, 2, 3, 4)], beta, rtol=1e-7, atol=1e-10)
+
+
+def test_combined_levels_separate_a_logit(spark):
+    # No single level decides the outcome, but a weighted sum of both regressors does.
+    rows = [(0, 0, 0), (0, 1, 0), (1, 0, 0), (1, 1, 1), (0, 0, 0), (1, 1, 1)] * 5
+    df = spark.createDataFrame(rows, "a int, b int, y int").filter("a + b > 0")
+    res = fit(df, ModelSpec("m", "binomial", "y", ["a", "b"]))
+    assert res.separated and all(v is None for v in res.estimate) and res.p is None and res.n == 20
+
+
+def test_factor_with_very_many_levels(spark):
+    df = spark.range(9000).selectExpr("cast(id % 300 as string) g", "cast(id % 7 as double) y")
+    res = fit(df, ModelSpec("m", "gaussian", "y", [], ["g"]))
+    means = {r.g: r.m for r in df.groupBy("g").agg(F.avg("y").alias("m")).collect()}
+    base = res.estimate[0]
+    assert base == pytest.approx(means["0"]) and len(res.terms) == 300
+    assert all(base + e == pytest.approx(means[t[2:]]) for t, e in zip(res.terms[1:], res.estimate[1:]))
+
+
+def test_t_distribution(spark):
+    # Closed forms: one degree of freedom is the Cauchy law, two have an algebraic one.
+    for t in (0.0, 0.5, -2.0, 30.0):
+        assert t_two_sided_p(t, 1) == pytest.approx(1 - 2 * math.atan(abs(t)) / math.pi, rel=1e-9)
+        assert t_two_sided_p(t, 2) == pytest.approx(1 - abs(t) / math.sqrt(2 + t * t), rel=1e-9)

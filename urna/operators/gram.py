@@ -1,61 +1,64 @@
-"""Normal-equation sums of a treatment-coded design, aggregated on Spark.
+"""Normal-equation sums of treatment-coded designs, aggregated on Spark.
 
 Every regressor here is an intercept, a numeric column or a 0/1 dummy of one
 factor level, so a row has at most (1 + numeric + factors) non-zero design
 entries. Each row emits the products of its own entries, which a partially
-aggregated ``groupBy(i, j)`` sums into X'WX and X'Wr. The shuffle carries at
-most p^2 + p rows per task and the driver receives p x p numbers, however many
-rows or covariate cells there are.
+aggregated ``groupBy(model, i, j)`` sums into X'WX and X'Wr. The shuffle carries
+at most p^2 + p rows per task and model, and the driver receives p x p numbers,
+however many rows there are.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import reduce
 from itertools import chain
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of coefficients fitted this way: the driver holds p x p doubles.
-MAX_PARAMETERS = 2048
 
-
-def factor_levels(sample: DataFrame, factors: list[str]) -> dict[str, list[str]]:
-    """Sorted text levels of each factor in the sample; the first is the baseline."""
-    levels = {}
-    for f in factors:
-        rows = sample.select(F.col(f).cast("string").alias("v")).distinct() \
-            .limit(MAX_PARAMETERS + 1).collect()
-        if len(rows) > MAX_PARAMETERS:
-            raise ValueError(f"factor {f} has more than {MAX_PARAMETERS} levels")
-        levels[f] = sorted(r.v for r in rows)
-    return levels
-
-
-def design_entries(intercept: str, numeric: list[str], factors: list[str],
-                   levels: dict[str, list[str]]) -> tuple[Column, list[str]]:
-    """A row's non-zero design entries as array<struct<i int, v double>>, and the term names.
-
-    Terms are ordered as intercept, numeric columns, then each factor's
-    non-baseline levels in sorted order.
-    """
-    entries = [F.struct(F.lit(0).alias("i"), F.lit(1.0).alias("v"))]
-    names = [intercept]
-    for c in numeric:
-        entries.append(F.struct(F.lit(len(names)).alias("i"), F.col(c).cast("double").alias("v")))
-        names.append(c)
-    for f in factors:
-        rest = levels[f][1:]
-        if rest:
-            index = F.create_map(*chain.from_iterable(
-                (F.lit(level), F.lit(len(names) + k)) for k, level in enumerate(rest)))
-            entries.append(F.struct(index[F.col(f).cast("string")].alias("i"),
-                                    F.lit(1.0).alias("v")))
-        names.extend(f"{f}={level}" for level in rest)
-    if len(names) > MAX_PARAMETERS:
-        raise ValueError(f"more than {MAX_PARAMETERS} coefficients")
-    active = F.filter(F.array(*entries), lambda e: e["i"].isNotNull() & (e["v"] != 0))
-    return active, names
+@dataclass
+class Design:
+    """A model's terms: intercept, numeric columns, then each factor's levels but the first, sorted."""
+    names: list[str]
+    entries: Column  # a row's non-zero design entries, array<struct<i int, v double>>
+    indicators: list[int]  # terms that are numeric columns holding only 0 and 1
+    levels: dict[str, list[int]]  # per factor, the terms of its levels
+
+
+def designs(samples: Sequence[DataFrame], intercept: str,
+            regressors: Sequence[tuple[list[str], list[str]]]) -> list[Design]:
+    """The design of each sample for its (numeric, factor) columns; levels are those the sample holds."""
+    seen = [rows.select(
+        F.lit(k).alias("model"),
+        F.array(*[F.when(~F.col(c).cast("double").isin(0.0, 1.0), F.lit(c)) for c in numeric]).cast("array<string>").alias("other"),
+        F.array(*[F.concat(F.lit(f"{i}="), F.col(f).cast("string")) for i, f in enumerate(factors)]).cast("array<string>").alias("level"))
+        for k, (rows, (numeric, factors)) in enumerate(zip(samples, regressors))]
+    found = reduce(DataFrame.unionByName, seen) \
+        .select("model", F.explode(F.concat(F.transform("level", lambda v: F.concat(F.lit("level "), v)),
+                                            F.transform("other", lambda v: F.concat(F.lit("other "), v)))).alias("v")) \
+        .filter(F.col("v").isNotNull()).distinct().collect()
+    values = {(r.model, r.v) for r in found}
+    out = []
+    for k, (numeric, factors) in enumerate(regressors):
+        names = [intercept, *numeric]
+        entries = [F.struct(F.lit(0).alias("i"), F.lit(1.0).alias("v"))]
+        entries += [F.struct(F.lit(j).alias("i"), F.col(c).cast("double").alias("v")) for j, c in enumerate(numeric, 1)]
+        terms = {}
+        for i, f in enumerate(factors):
+            mark = f"level {i}="
+            rest = sorted(v.removeprefix(mark) for m, v in values if m == k and v.startswith(mark))[1:]
+            terms[f] = list(range(len(names), len(names) + len(rest)))
+            if rest:
+                index = F.create_map(*chain.from_iterable((F.lit(v), F.lit(j)) for v, j in zip(rest, terms[f])))
+                entries.append(F.struct(index[F.col(f).cast("string")].alias("i"), F.lit(1.0).alias("v")))
+            names += [f"{f}={v}" for v in rest]
+        active = F.filter(F.array(*entries), lambda e: e["i"].isNotNull() & (e["v"] != 0))
+        out.append(Design(names, active, [j for j, c in enumerate(numeric, 1) if (k, f"other {c}") not in values], terms))
+    return out
 
 
 def linear_predictor(entries: Column, beta: np.ndarray) -> Column:
@@ -65,25 +68,42 @@ def linear_predictor(entries: Column, beta: np.ndarray) -> Column:
                        lambda acc, e: acc + F.element_at(coef, e["i"] + 1) * e["v"])
 
 
-def cross_products(rows: DataFrame, entries: Column, weight: Column, response: Column,
-                   p: int) -> tuple[np.ndarray, np.ndarray]:
-    """(X'diag(weight)X, X'response) over ``rows``, summed on Spark."""
-    pairs = F.flatten(F.transform(entries, lambda a: F.transform(
-        entries, lambda b: F.struct(a["i"].alias("i"), b["i"].alias("j"),
-                                    (a["v"] * b["v"] * weight).alias("x")))))
-    singles = F.transform(entries, lambda a: F.struct(
-        a["i"].alias("i"), F.lit(-1).alias("j"), (a["v"] * response).alias("x")))
-    sums = rows.select(F.explode(F.concat(pairs, singles)).alias("e")) \
-        .groupBy(F.col("e.i").alias("i"), F.col("e.j").alias("j")) \
-        .agg(F.sum("e.x").alias("x")).collect()
-    gram = np.zeros((p, p))
-    vec = np.zeros(p)
-    for r in sums:
-        if r.j < 0:
-            vec[r.i] = r.x
+Part = tuple[DataFrame, Design, Column, Column, Mapping[str, Column], Mapping[str, Column]]
+
+
+def cross_products(parts: Sequence[Part]) -> list[tuple[np.ndarray, np.ndarray, dict[str, float]]]:
+    """``X'diag(weight)X``, ``X'response`` and further sums and maxima of several models, in one Spark job.
+
+    A part is ``(rows, design, weight, response, sums, maxima)``.
+    """
+    emitted = []
+    for k, (rows, design, weight, response, sums, maxima) in enumerate(parts):
+        def entry(i: Column, j: Column, x: Column) -> Column:
+            return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), x.cast("double").alias("x"))
+
+        bound = rows.select(design.entries.alias("e"), weight.alias("w"), response.alias("r"),
+                            *[c.alias(n) for n, c in [*sums.items(), *maxima.items()]])
+        pairs = F.flatten(F.transform("e", lambda a: F.transform(
+            "e", lambda b: entry(a["i"], b["i"], a["v"] * b["v"] * F.col("w")))))
+        singles = F.transform("e", lambda a: entry(a["i"], F.lit(-1), a["v"] * F.col("r")))
+        further = F.array(*[entry(F.lit(-1), F.lit(j), F.col(n)) for j, n in enumerate([*sums, *maxima])])
+        emitted.append(bound.select(F.lit(k).alias("model"), F.explode(F.concat(pairs, singles, further)).alias("s")))
+    total = reduce(DataFrame.unionByName, emitted).select("model", "s.*").groupBy("model", "i", "j") \
+        .agg(F.sum("x").alias("x"), F.max("x").alias("most")).collect()
+    out = []
+    for _, design, _, _, sums, maxima in parts:
+        p = len(design.names)
+        out.append((np.zeros((p, p)), np.zeros(p), dict.fromkeys([*sums, *maxima], 0.0)))
+    for r in total:
+        gram, vector, extra = out[r.model]
+        if r.i < 0:
+            name = list(extra)[r.j]
+            extra[name] = r.most if name in parts[r.model][5] else r.x
+        elif r.j < 0:
+            vector[r.i] = r.x
         else:
             gram[r.i, r.j] = r.x
-    return gram, vec
+    return out
 
 
 def aliased_from_gram(gram: np.ndarray, tolerance: float = 1e-9) -> np.ndarray:

@@ -1,42 +1,29 @@
 """Linear and logistic regression with treatment-coded factors, fitted on Spark aggregates.
 
-The data never leaves the executors row by row. Spark groups the model rows by
-their covariate pattern (every combination of regressor values) and returns,
-per pattern, the row count, the outcome sum and the sum of squared outcomes.
-With categorical and 0/1 regressors the number of patterns is bounded by the
-product of the level counts, not by the data size, and these three numbers are
-sufficient statistics for both models:
-
-* OLS needs X'WX, X'Wy and y'y, which the patterns give exactly;
-* the logistic likelihood depends on the data only through (count, successes)
-  per pattern, so Newton-Raphson (IRLS) on the patterns gives the exact MLE.
-
-The p x p solves are done with NumPy on the driver, as MLlib's normal-equation
-solver does. Up to ``max_patterns`` patterns are collected and solved there; a
-larger pattern table (say, with a continuous regressor) stays on Spark, which
-aggregates X'WX and X'Wy from each row's few non-zero design entries (and, for
-the logit, once per Newton step), so only p x p matrices reach the driver.
+The rows never leave the executors. Spark groups them by the values of all model
+columns and stores these cells once. From the cells it sums each model's normal
+equations: OLS needs one pass, the logit one pass per Newton step, and a pass
+serves all models still being fitted. Only matrices of a model's coefficients
+reach the driver, which solves them with NumPy, whatever the size of the data.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from urna.operators.distributions import normal_two_sided_p, t_two_sided_p
-from urna.operators.gram import (aliased_from_gram, cross_products, design_entries,
-                                 factor_levels, linear_predictor)
+from urna.operators.gram import Design, aliased_from_gram, cross_products, designs, linear_predictor
 from urna.session import checkpointed
 
 INTERCEPT = "(Intercept)"
-# Column-norm tolerance below which a term counts as collinear with earlier terms.
-ALIAS_TOLERANCE = 1e-7
-DEFAULT_MAX_PATTERNS = 1_000_000
+# A finite maximum keeps fitted probabilities away from 0 and 1: no linear predictor beyond this.
+MAX_PREDICTOR = 30.0
 
 
 @dataclass
@@ -64,91 +51,24 @@ class FitResult:
     stat: list[float | None]
     p_value: list[float | None]
     n: int
-    p: int
+    p: int | None
     stats: dict[str, float | None]
     separated: bool = False
 
 
-def model_sample(frame: DataFrame, spec: ModelSpec) -> DataFrame:
-    """The spec's sample: subset filter, then listwise deletion on the model's own columns."""
-    rows = frame
+def _sample(cells: DataFrame, spec: ModelSpec) -> DataFrame:
+    """The spec's cells: subset filter, then listwise deletion on the model's own columns."""
     for column, value in (spec.subset or {}).items():
-        rows = rows.filter(F.col(column) == value)
-    return rows.select(*spec.columns).dropna(subset=spec.columns)
-
-
-def covariate_patterns(sample: DataFrame, spec: ModelSpec) -> DataFrame:
-    """One row per regressor combination: count, outcome sum and squared-outcome sum."""
-    y = F.col(spec.outcome).cast("double")
-    return sample.groupBy(*spec.numeric, *spec.factors).agg(
-        F.count(F.lit(1)).alias("__w"), F.sum(y).alias("__sy"), F.sum(y * y).alias("__syy"))
-
-
-def _design(patterns: pd.DataFrame, spec: ModelSpec) -> tuple[np.ndarray, list[str]]:
-    """Intercept, numeric columns, then one 0/1 column per non-baseline level of each factor."""
-    cols = [np.ones(len(patterns))]
-    names = [INTERCEPT]
-    for c in spec.numeric:
-        cols.append(patterns[c].astype(float).to_numpy())
-        names.append(c)
-    for f in spec.factors:
-        values = patterns[f].astype(str)
-        levels = sorted(values.unique())  # code-point order; first level is the baseline
-        for level in levels[1:]:
-            cols.append((values == level).to_numpy(dtype=float))
-            names.append(f"{f}={level}")
-    return np.column_stack(cols), names
-
-
-def aliased_columns(X: np.ndarray, w: np.ndarray) -> np.ndarray:
-    """Columns linearly dependent on earlier ones, swept in term order with a rank tolerance.
-
-    Works on the weighted pattern matrix sqrt(w) X with twice-repeated
-    Gram-Schmidt, so an exactly collinear column leaves a residual at rounding
-    level and is compared with the column's own norm.
-    """
-    A = X * np.sqrt(w)[:, None]
-    basis: list[np.ndarray] = []
-    alias = np.zeros(A.shape[1], dtype=bool)
-    for j in range(A.shape[1]):
-        v = A[:, j].copy()
-        norm0 = np.linalg.norm(v)
-        if norm0 == 0:
-            alias[j] = True
-            continue
-        for _ in range(2):
-            for q in basis:
-                v -= (q @ v) * q
-        norm = np.linalg.norm(v)
-        if norm < ALIAS_TOLERANCE * norm0:
-            alias[j] = True
-        else:
-            basis.append(v / norm)
-    return alias
+        cells = cells.filter(F.col(column) == value)
+    return cells.dropna(subset=spec.columns)
 
 
 def _result(spec, names, beta_full, se_full, stat_full, p_full, n, p, stats, separated=False):
     def clean(a):
         return [None if (v is None or not np.isfinite(v)) else float(v) for v in a]
+
     return FitResult(spec.name, spec.family, names, clean(beta_full), clean(se_full),
-                     clean(stat_full), clean(p_full), int(n), int(p), stats, separated)
-
-
-def fit_ols(patterns: pd.DataFrame, spec: ModelSpec) -> FitResult:
-    X, names = _design(patterns, spec)
-    w = patterns["__w"].to_numpy(dtype=float)
-    sy = patterns["__sy"].to_numpy(dtype=float)
-    syy = patterns["__syy"].to_numpy(dtype=float)
-    n = w.sum()
-    gram = X.T @ (X * w[:, None])
-    alias = aliased_columns(X, w)
-    keep = ~alias
-    Xk = X[:, keep]
-    beta = np.linalg.solve(gram[np.ix_(keep, keep)], Xk.T @ sy)
-    fitted = Xk @ beta
-    rss = float(np.sum(syy - 2.0 * fitted * sy + w * fitted * fitted))
-    tss = float(np.sum(syy) - np.sum(sy) ** 2 / n)
-    return _ols_result(spec, names, keep, beta, gram[np.ix_(keep, keep)], rss, tss, n)
+                     clean(stat_full), clean(p_full), int(n), p, stats, separated)
 
 
 def _ols_result(spec: ModelSpec, names: list[str], keep: np.ndarray, beta: np.ndarray,
@@ -185,209 +105,130 @@ def _expand(keep, *arrays):
     return out
 
 
-def _binomial_loglik(mu, w, sy):
-    with np.errstate(divide="ignore", invalid="ignore"):
-        ll = np.where(sy > 0, sy * np.log(mu), 0.0) + np.where(w - sy > 0, (w - sy) * np.log1p(-mu), 0.0)
-    return float(np.sum(ll))
-
-
-def fit_logit(patterns: pd.DataFrame, spec: ModelSpec, max_iter: int = 100,
-              tol: float = 1e-10) -> FitResult:
-    """Maximum-likelihood logit by Newton-Raphson on (count, successes) per pattern.
-
-    If the coefficients are still moving after ``max_iter`` steps, or the
-    information matrix becomes singular, the likelihood has no finite maximum
-    (separation) and every estimate and statistic is null.
-    """
-    X, names = _design(patterns, spec)
-    w = patterns["__w"].to_numpy(dtype=float)
-    sy = patterns["__sy"].to_numpy(dtype=float)
-    n = w.sum()
-    alias = aliased_columns(X, w)
-    keep = ~alias
-    Xk = X[:, keep]
-    p = int(keep.sum())
-    beta = np.zeros(p)
-    converged = False
-    for _ in range(max_iter):
-        eta = Xk @ beta
-        mu = _expit(eta)
-        info = Xk.T @ (Xk * (w * mu * (1.0 - mu))[:, None])
-        score = Xk.T @ (sy - w * mu)
-        try:
-            step = np.linalg.solve(info, score)
-        except np.linalg.LinAlgError:
-            break
-        beta = beta + step
-        if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta))):
-            converged = True
-            break
-    eta = Xk @ beta
-    mu = _expit(eta)
-    info = Xk.T @ (Xk * (w * mu * (1.0 - mu))[:, None])
-    return _logit_result(spec, names, keep, beta, info, converged, float(np.max(np.abs(eta))),
-                         _binomial_loglik(mu, w, sy), n)
-
-
 def _logit_result(spec: ModelSpec, names: list[str], keep: np.ndarray, beta: np.ndarray,
-                  info: np.ndarray, converged: bool, max_abs_eta: float, loglik: float,
-                  n: float) -> FitResult:
-    """Inference of a logit solution, or all nulls when the likelihood has no finite maximum."""
+                  info: np.ndarray, loglik: float, n: float) -> FitResult:
+    """Inference and fit statistics of a logit's maximum-likelihood solution."""
     p = int(keep.sum())
-    # A finite optimum keeps fitted probabilities away from 0 and 1.
-    separated = (not converged) or max_abs_eta > 30
-    nulls = {k: None for k in ("r_squared", "adj_r_squared", "residual_se", "f_statistic",
-                               "log_likelihood", "aic", "deviance")}
-    if separated:
-        empty = np.full(len(names), np.nan)
-        return _result(spec, names, empty, empty, empty, empty, n, p, nulls, separated=True)
-    cov = np.linalg.inv(info)
-    se = np.sqrt(np.diag(cov))
+    se = np.sqrt(np.diag(np.linalg.inv(info)))
     z = beta / se
     pval = np.array([normal_two_sided_p(v) for v in z])
-    stats = dict(nulls, log_likelihood=loglik, aic=-2.0 * loglik + 2.0 * p, deviance=-2.0 * loglik)
+    stats = dict(NO_STATS, log_likelihood=loglik, aic=-2.0 * loglik + 2.0 * p, deviance=-2.0 * loglik)
     return _result(spec, names, *_expand(keep, beta, se, z, pval), n, p, stats)
 
 
-def _expit(eta: np.ndarray) -> np.ndarray:
-    """1 / (1 + exp(-eta)) without overflow for large |eta|."""
-    return np.exp(-np.logaddexp(0.0, -eta))
+NO_STATS = dict.fromkeys(("r_squared", "adj_r_squared", "residual_se", "f_statistic",
+                          "log_likelihood", "aic", "deviance"))
 
 
-def _solve(patterns: pd.DataFrame, spec: ModelSpec) -> FitResult:
-    if len(patterns) == 0:
-        raise ValueError(f"{spec.name}: empty model sample")
-    if spec.family == "gaussian":
-        return fit_ols(patterns, spec)
-    if spec.family == "binomial":
-        return fit_logit(patterns, spec)
-    raise ValueError(f"unknown family {spec.family!r}")
+def _separated_result(spec: ModelSpec, names: list[str], n: float) -> FitResult:
+    """A logit whose likelihood has no finite maximum: all null but the number of rows."""
+    empty = np.full(len(names), np.nan)
+    return _result(spec, names, empty, empty, empty, empty, n, None, dict(NO_STATS), separated=True)
 
 
-def _spec_patterns(cells: pd.DataFrame, spec: ModelSpec) -> pd.DataFrame:
-    """A spec's covariate patterns, summed from cells over a superset of its columns."""
-    sub = cells
-    for column, value in (spec.subset or {}).items():
-        sub = sub[sub[column] == value]
-    sub = sub.dropna(subset=spec.columns)
-    y = sub[spec.outcome].astype(float)
-    w = sub["__w"].astype(float)
-    sub = sub.assign(__sy=y * w, __syy=y * y * w, __w=w)
-    regressors = [*spec.numeric, *spec.factors]
-    if not regressors:
-        return pd.DataFrame({"__w": [sub["__w"].sum()], "__sy": [sub["__sy"].sum()],
-                             "__syy": [sub["__syy"].sum()]})
-    return sub.groupby(regressors, sort=True)[["__w", "__sy", "__syy"]].sum().reset_index()
-
-
-def _cells_sample(cells: DataFrame, spec: ModelSpec) -> DataFrame:
-    rows = cells
-    for column, value in (spec.subset or {}).items():
-        rows = rows.filter(F.col(column) == value)
-    return rows.dropna(subset=spec.columns)
-
-
-def _spark_design(sample: DataFrame, spec: ModelSpec):
-    levels = factor_levels(sample, spec.factors)
-    return design_entries(INTERCEPT, spec.numeric, spec.factors, levels)
-
-
-def fit_ols_on_spark(cells: DataFrame, spec: ModelSpec) -> FitResult:
-    """OLS from normal-equation sums aggregated on Spark over weighted cells (``__w``)."""
-    sample = _cells_sample(cells, spec)
-    entries, names = _spark_design(sample, spec)
-    y = F.col(spec.outcome).cast("double")
-    w = F.col("__w").cast("double")
-    totals = sample.agg(F.sum(w).alias("n"), F.sum(y * w).alias("sy"),
-                        F.sum(y * y * w).alias("syy")).first()
-    if not totals.n:
-        raise ValueError(f"{spec.name}: empty model sample")
-    gram, xty = cross_products(sample, entries, w, y * w, len(names))
-    keep = ~aliased_from_gram(gram)
-    gram_kept = gram[np.ix_(keep, keep)]
-    beta = np.linalg.solve(gram_kept, xty[keep])
-    rss = float(totals.syy - 2.0 * beta @ xty[keep] + beta @ gram_kept @ beta)
-    tss = float(totals.syy - totals.sy ** 2 / totals.n)
-    return _ols_result(spec, names, keep, beta, gram_kept, rss, tss, float(totals.n))
-
-
-def fit_logit_on_spark(cells: DataFrame, spec: ModelSpec, max_iter: int = 100,
-                       tol: float = 1e-10) -> FitResult:
-    """Logit MLE by Newton-Raphson, each step one Spark aggregation over weighted cells."""
-    sample = _cells_sample(cells, spec)
-    entries, names = _spark_design(sample, spec)
-    w = F.col("__w").cast("double")
-    sy = F.col(spec.outcome).cast("double") * w
-    p = len(names)
-    base, _ = cross_products(sample, entries, w, F.lit(0.0), p)
-    if base[0, 0] <= 0:
-        raise ValueError(f"{spec.name}: empty model sample")
-    keep = ~aliased_from_gram(base)
-    beta = np.zeros(p)
-
-    def fitted(b):
-        eta = linear_predictor(entries, b)
-        return eta, F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
-
-    converged = False
+def _level_decides(spec: ModelSpec, design: Design, gram: np.ndarray, xty: np.ndarray) -> bool:
+    """True if all rows with one level of a factor, or one value of a 0/1 regressor, have the same outcome.
+
+    Its coefficient then has no finite maximum, which shows before any Newton step.
+    """
+    n, successes = gram[0], xty
+    groups = [[j] for j in design.indicators] + [design.levels[f] for f in spec.factors]
+    for terms in groups:
+        rows, ones = [n[j] for j in terms], [successes[j] for j in terms]
+        rows, ones = [n[0] - sum(rows), *rows], [successes[0] - sum(ones), *ones]
+        if any(r > 0 and (abs(o) < 1e-9 or abs(r - o) < 1e-9) for r, o in zip(rows, ones)):
+            return True
+    return False
+
+
+@dataclass
+class _Newton:
+    """A logit on its way to the maximum."""
+    keep: np.ndarray
+    beta: np.ndarray
+    n: float
+    converged: bool = False
+    separated: bool = False
+    info: np.ndarray | None = None
+    loglik: float = math.nan
+
+
+def _fit_logits(samples: Sequence[DataFrame], found: Sequence[Design], starts: Sequence[_Newton],
+                max_iter: int = 100, tol: float = 1e-10) -> None:
+    """Newton-Raphson for several logits at once, each step one pass over their cells."""
+    w, sy = F.col("__w").cast("double"), F.col("__y") * F.col("__w")
     for _ in range(max_iter):
-        _, mu = fitted(beta)
-        info, score = cross_products(sample, entries, w * mu * (F.lit(1.0) - mu),
-                                     sy - w * mu, p)
-        try:
-            step = np.linalg.solve(info[np.ix_(keep, keep)], score[keep])
-        except np.linalg.LinAlgError:
-            break
-        beta[keep] += step
-        if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(beta[keep]))):
-            converged = True
-            break
-    eta, mu = fitted(beta)
-    info, _ = cross_products(sample, entries, w * mu * (F.lit(1.0) - mu), F.lit(0.0), p)
-    ll = (F.when(sy > 0, sy * F.log(mu)).otherwise(F.lit(0.0))
-          + F.when(w - sy > 0, (w - sy) * F.log1p(-mu)).otherwise(F.lit(0.0)))
-    summary = sample.agg(F.sum(w).alias("n"), F.sum(ll).alias("ll"),
-                         F.max(F.abs(eta)).alias("max_eta")).first()
-    return _logit_result(spec, names, keep, beta[keep], info[np.ix_(keep, keep)], converged,
-                         float(summary.max_eta), float(summary.ll), float(summary.n))
-
-
-def _solve_on_spark(cells: DataFrame, spec: ModelSpec) -> FitResult:
-    if spec.family == "gaussian":
-        return fit_ols_on_spark(cells, spec)
-    if spec.family == "binomial":
-        return fit_logit_on_spark(cells, spec)
-    raise ValueError(f"unknown family {spec.family!r}")
-
-
-def fit_many(frame: DataFrame, specs: list[ModelSpec],
-             max_cells: int = DEFAULT_MAX_PATTERNS) -> list[FitResult]:
-    """Fit several specs from one Spark aggregation of ``frame``.
-
-    The frame is grouped once by the union of all model and subset columns;
-    each spec's sample (subset, then listwise deletion on its own columns) and
-    patterns are then exact sums over those cells. Up to ``max_cells`` cells
-    are solved in NumPy on the driver; a larger cell table is written once to
-    the checkpoint directory and each spec is solved from normal-equation sums
-    aggregated on Spark, so only p x p matrices reach the driver.
+        open_ = [k for k, s in enumerate(starts) if not s.converged and not s.separated]
+        if not open_:
+            return
+        parts = []
+        for k in open_:
+            eta = linear_predictor(found[k].entries, starts[k].beta)
+            mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
+            # log(1 + exp(eta)) without overflow
+            softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
+            parts.append((samples[k], found[k], w * mu * (F.lit(1.0) - mu), sy - w * mu,
+                          {"ll": sy * eta - w * softplus}, {"eta": F.abs(eta)}))
+        for k, (info, score, extra) in zip(open_, cross_products(parts)):
+            s = starts[k]
+            s.info, s.loglik = info[np.ix_(s.keep, s.keep)], extra["ll"]
+            if extra["eta"] > MAX_PREDICTOR:
+                s.separated = True
+                continue
+            try:
+                step = np.linalg.solve(s.info, score[s.keep])
+            except np.linalg.LinAlgError:
+                s.separated = True
+                continue
+            if np.max(np.abs(step)) < tol * (1.0 + np.max(np.abs(s.beta))):
+                s.converged = True  # info and log-likelihood belong to these coefficients
+            else:
+                s.beta[s.keep] += step
+    for s in starts:
+        s.separated |= not s.converged
+
+
+def fit_many(frame: DataFrame, specs: Sequence[ModelSpec]) -> list[FitResult]:
+    """Fit several specs from one aggregation of ``frame``.
+
+    A spec's sample is its subset after listwise deletion on its own columns. Terms
+    that depend linearly on earlier ones have null estimates. A logit without a
+    finite maximum (separation) has only ``n``.
     """
-    columns: list[str] = []
-    for spec in specs:
-        for c in [*spec.columns, *(spec.subset or {})]:
-            if c not in columns:
-                columns.append(c)
-    cells = frame.groupBy(*columns).agg(F.count(F.lit(1)).alias("__w"))
-    collected = cells.limit(max_cells + 1).toPandas()
-    if len(collected) > max_cells:
-        stored = checkpointed(cells)
-        return [_solve_on_spark(stored, spec) for spec in specs]
-    return [_solve(_spec_patterns(collected, spec), spec) for spec in specs]
-
-
-def fit(frame: DataFrame, spec: ModelSpec,
-        max_patterns: int = DEFAULT_MAX_PATTERNS) -> FitResult:
-    """Fit ``spec`` on ``frame``: Spark aggregates the patterns, NumPy solves the small system."""
-    return fit_many(frame, [spec], max_patterns)[0]
+    columns = list(dict.fromkeys(c for s in specs for c in [*s.columns, *(s.subset or {})]))
+    cells = checkpointed(frame.groupBy(*columns).agg(F.count(F.lit(1)).alias("__w")), "cells")
+    samples = [_sample(cells, s).withColumn("__y", F.col(s.outcome).cast("double")) for s in specs]
+    found = designs(samples, INTERCEPT, [(s.numeric, s.factors) for s in specs])
+    w, y = F.col("__w").cast("double"), F.col("__y")
+    sums = cross_products([(rows, d, w, y * w, {"yy": y * y * w}, {}) for rows, d in zip(samples, found)])
+    results: dict[int, FitResult] = {}
+    logits: dict[int, _Newton] = {}
+    for k, (spec, design, (gram, xty, extra)) in enumerate(zip(specs, found, sums)):
+        n = float(gram[0, 0])
+        if n <= 0:
+            raise ValueError(f"{spec.name}: empty model sample")
+        keep = ~aliased_from_gram(gram)
+        if spec.family == "gaussian":
+            kept = gram[np.ix_(keep, keep)]
+            beta = np.linalg.solve(kept, xty[keep])
+            rss = float(extra["yy"] - 2.0 * beta @ xty[keep] + beta @ kept @ beta)
+            results[k] = _ols_result(spec, design.names, keep, beta, kept, rss, float(extra["yy"] - xty[0] ** 2 / n), n)
+        elif spec.family == "binomial":
+            logits[k] = _Newton(keep, np.zeros(len(design.names)), n,
+                                separated=_level_decides(spec, design, gram, xty))
+        else:
+            raise ValueError(f"unknown family {spec.family!r}")
+    _fit_logits([samples[k] for k in logits], [found[k] for k in logits], list(logits.values()))
+    for k, s in logits.items():
+        names = found[k].names
+        results[k] = _separated_result(specs[k], names, s.n) if s.separated else \
+            _logit_result(specs[k], names, s.keep, s.beta[s.keep], s.info, s.loglik, s.n)
+    return [results[k] for k in range(len(specs))]
+
+
+def fit(frame: DataFrame, spec: ModelSpec) -> FitResult:
+    """Fit one spec on ``frame``."""
+    return fit_many(frame, [spec])[0]
 
 
 COEFFICIENT_SCHEMA = ("term string, estimate double, std_error double, stat double, "
