@@ -2,7 +2,10 @@
 
 import os
 
+from pyspark.sql import functions as F
+
 from compare import diff
+from urna.functions.text import published_timestamp
 from urna.plans import audit, current, ingest
 
 
@@ -64,6 +67,34 @@ def test_merges_are_idempotent_and_record_their_files(spark, odd, tmp_path):
     assert diff(current.registry_current(spark, odd, registry_dir), reg) is None
 
 
+def test_different_landings_add_up_under_default_arguments(spark, odd, tmp_path):
+    landed = {t: spark.read.parquet(f"{odd}/{t}.parquet") for t in ("cand_zone_votes", "candidacies")}
+    spark.conf.set("spark.urna.tables.dir", str(tmp_path / "tables"))
+    try:
+        for year in ("2000", "2004", "2004"):
+            for name, table in landed.items():
+                table.filter(F.col("ANO_ELEICAO") == year).write.mode("overwrite").parquet(f"{tmp_path}/{year}/{name}.parquet")
+            votes = current.votes_upsert_latest(spark, f"{tmp_path}/{year}")
+            registry = current.registry_current(spark, f"{tmp_path}/{year}")
+    finally:
+        spark.conf.unset("spark.urna.tables.dir")
+    both = F.col("ANO_ELEICAO").isin("2000", "2004")
+    expected = current.latest_votes(current.vote_versions(landed["cand_zone_votes"].filter(both)))
+    assert diff(votes, expected.select(*votes.columns).toPandas()) is None
+    expected = current.latest_registry(current.registry_versions(landed["candidacies"].filter(both)))
+    assert diff(registry, expected.select(*registry.columns).toPandas()) is None
+
+
+def test_publication_times_are_utc_in_any_session(spark):
+    row = spark.createDataFrame([("05/10/2008", "23:59:58"), ("x", "00:00:00")], "d string, t string")
+    seconds = []
+    for zone in ("UTC", "America/Sao_Paulo"):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        seconds.append([r.s for r in row.select(F.unix_timestamp(published_timestamp("d", "t")).alias("s")).collect()])
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert seconds == [[1223251198, None]] * 2
+
+
 def test_reloading_a_year_keeps_the_others(spark, tmp_path):
     path = str(tmp_path / "by_year")
     before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")

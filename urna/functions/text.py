@@ -48,10 +48,10 @@ def composite_key(parts: Iterable[str | Column]) -> Column:
 
 
 def published_timestamp(date_col: str | Column, time_col: str | Column) -> Column:
-    """dd/mm/yyyy plus hh:mm:ss as a timestamp (session time zone, UTC); null if unparsable."""
-    text = F.concat_ws(" ", col(date_col), col(time_col))
+    """dd/mm/yyyy plus hh:mm:ss as a timestamp in UTC, whatever the session's time zone; null if unparsable."""
+    text = F.concat_ws(" ", col(date_col), col(time_col), F.lit("+0000"))
     both = col(date_col).isNotNull() & col(time_col).isNotNull()
-    return F.when(both, F.try_to_timestamp(text, F.lit("dd/MM/yyyy HH:mm:ss")))
+    return F.when(both, F.try_to_timestamp(text, F.lit("dd/MM/yyyy HH:mm:ss Z")))
 
 
 def first_char(c: str | Column) -> Column:

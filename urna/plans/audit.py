@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from urna.operators.grouping import attach_group_stats, occurrence_number
 from urna.plans.ingest import load_registry, load_turnout, load_votes
-from urna.session import checkpointed, scratch_dir
+from urna.session import checkpointed, scratch_dir, table_dir_or_scratch
 
 SOURCE_ORDER = ("src_file", "src_row")
 
@@ -155,10 +155,10 @@ def _count(df: DataFrame, check: str) -> DataFrame:
 def join_audit(spark: SparkSession, base_dir: str, record_dir: str | None = None) -> DataFrame:
     """The seven data-quality counts, also appended to an audit record with the run's date.
 
-    ``record_dir`` defaults to a fresh folder under the checkpoint directory.
+    ``record_dir`` defaults to the session's folder for lasting tables.
     """
     counts = checkpointed(join_audit_counts(spark, base_dir))
-    write_audit_record(counts, record_dir or scratch_dir(spark, "audit"))
+    write_audit_record(counts, record_dir or table_dir_or_scratch(spark, "audit"))
     return counts
 
 

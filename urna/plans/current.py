@@ -6,7 +6,8 @@ latest version. It is stored as a log of merged batches, each already reduced
 to one row per key, plus a manifest of the source files each batch merged.
 Reading the table reduces the log once more. Rewriting a batch's folder makes
 a repeated merge idempotent, and because "latest" is a maximum, the result
-does not depend on the order in which batches arrive.
+does not depend on the order in which batches arrive. A batch is named after the
+rows it holds, so different landings never replace one another.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from urna.functions.text import VOTES_NULL_TOKENS, null_if_token, published_timestamp, whole_number
 from urna.operators.grouping import first_per_key
 from urna.plans.ingest import by_year, DEFAULT_VOTE_LAYOUT, VOTE_LAYOUTS
-from urna.session import scratch_dir
+from urna.session import table_dir_or_scratch
 from urna.sources.lake import REGISTRY, VOTES, read_table, require_columns
 
 VOTE_KEY = ["ANO_ELEICAO", "NR_TURNO", "CD_ELEICAO", "SG_UE", "NR_ZONA", "CD_CARGO",
@@ -49,16 +50,24 @@ def latest_votes(versions: DataFrame) -> DataFrame:
     return first_per_key(versions, VOTE_KEY, VOTE_VERSION, latest=True)
 
 
+def batch_name(versions: DataFrame) -> str:
+    """A name for a batch by the landed rows it holds: the same rows give the same name in any order."""
+    row = F.xxhash64("src_file", "src_row", "ingested_at").cast("decimal(38,0)")
+    found = versions.agg(F.count(F.lit(1)).alias("n"), F.sum(row).alias("total")).first()
+    return f"rows-{found.n}-{int(found.total or 0) % 2**64:016x}"
+
+
 def votes_upsert_latest(spark: SparkSession, base_dir: str, table_dir: str | None = None,
-                        batch_id: str = "landed") -> DataFrame:
+                        batch_id: str | None = None) -> DataFrame:
     """Merge the landed vote rows into the current-votes table and return the table.
 
     Each key keeps its latest published version; the merged files are recorded
-    in the table's manifest. ``table_dir`` defaults to a fresh folder under the
-    checkpoint directory; merging the same batch again changes nothing.
+    in the table's manifest. ``table_dir`` defaults to the session's folder for lasting
+    tables; merging the same rows again changes nothing.
     """
-    table = table_dir or scratch_dir(spark, "current-votes")
-    merge_votes(vote_versions(read_table(spark, base_dir, VOTES)), table, batch_id)
+    table = table_dir or table_dir_or_scratch(spark, "current-votes")
+    versions = vote_versions(read_table(spark, base_dir, VOTES))
+    merge_votes(versions, table, batch_id or batch_name(versions))
     return read_current_votes(spark, table).select(*VOTE_COLUMNS)
 
 
@@ -73,14 +82,15 @@ def latest_registry(versions: DataFrame) -> DataFrame:
 
 
 def registry_current(spark: SparkSession, base_dir: str, table_dir: str | None = None,
-                     batch_id: str = "landed") -> DataFrame:
+                     batch_id: str | None = None) -> DataFrame:
     """Merge the landed candidacy rows into the current registry and return it.
 
     One row per candidacy and round, the latest landed version. Merging the same
-    batch again rewrites its slice, so a rerun changes nothing.
+    rows again rewrites their slice, so a rerun changes nothing.
     """
-    table = table_dir or scratch_dir(spark, "current-registry")
-    merge_registry(registry_versions(read_table(spark, base_dir, REGISTRY)), table, batch_id)
+    table = table_dir or table_dir_or_scratch(spark, "current-registry")
+    versions = registry_versions(read_table(spark, base_dir, REGISTRY))
+    merge_registry(versions, table, batch_id or batch_name(versions))
     return read_current_registry(spark, table).select(*REGISTRY_COLUMNS)
 
 

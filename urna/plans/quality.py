@@ -66,22 +66,19 @@ def count_parse_failures(spark: SparkSession, base_dir: str) -> DataFrame:
         raw = read_table(spark, base_dir, FAMILY_TABLES[family]) \
             .filter(F.col("DS_CARGO") == MAYOR_TEXT[family])
         tokens = FAMILY_TOKENS[family]
-        aggs = [F.count(F.lit(1)).alias("__rows")]
+        counts = []
         for c in cols:
             v = F.col(c)
             is_token = v.isin(*tokens)
             ok = v.rlike(WHOLE_NUMBER_PATTERN)
-            aggs += [F.count(F.when(v.isNull(), 1)).alias(f"{c}__null"),
-                     F.count(F.when(is_token, 1)).alias(f"{c}__token"),
-                     F.count(F.when(~is_token & ~ok, 1)).alias(f"{c}__bad"),
-                     F.count(F.when(~is_token & ok, 1)).alias(f"{c}__ok")]
-        one = raw.agg(*aggs)
-        for c in cols:
-            parts.append(one.select(
+            counts.append(F.struct(
                 F.lit(family).alias("family"), F.lit(c).alias("column_name"),
-                F.col("__rows").alias("n_rows"), F.col(f"{c}__null").alias("n_null"),
-                F.col(f"{c}__token").alias("n_token"), F.col(f"{c}__bad").alias("n_bad"),
-                F.col(f"{c}__ok").alias("n_ok")))
+                F.count(F.lit(1)).alias("n_rows"), F.count(F.when(v.isNull(), 1)).alias("n_null"),
+                F.count(F.when(is_token, 1)).alias("n_token"),
+                F.count(F.when(~is_token & ~ok, 1)).alias("n_bad"),
+                F.count(F.when(~is_token & ok, 1)).alias("n_ok")))
+        # One scan per family; its one aggregate row becomes a row per column.
+        parts.append(raw.agg(F.array(*counts).alias("counts")).select(F.inline("counts")))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -83,10 +83,10 @@ def approx_winner_share_quantiles(spark: SparkSession, base_dir: str) -> DataFra
 
 
 def approx_distinct_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Approximate distinct candidacies per year and office (HyperLogLog++, 2% target error)."""
+    """Approximate distinct candidacies per year and office (HyperLogLog++, 1% target error)."""
     votes = read_table(spark, base_dir, VOTES)
     return votes.groupBy(F.col("ANO_ELEICAO").alias("year"), F.col("DS_CARGO").alias("office")) \
-        .agg(F.approx_count_distinct("SQ_CANDIDATO", 0.02).cast("double")
+        .agg(F.approx_count_distinct("SQ_CANDIDATO", 0.01).cast("double")
              .alias("approx_candidates"))
 
 

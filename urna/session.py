@@ -69,6 +69,15 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return path
 
 
+def table_dir_or_scratch(spark: SparkSession, name: str) -> str:
+    """Where a job keeps the lasting table ``name``: under the folder in ``spark.urna.tables.dir``.
+
+    Where the setting is unset, the table lasts as long as the process, in a fresh scratch folder.
+    """
+    lasting = spark.conf.get("spark.urna.tables.dir", None)
+    return f"{lasting.rstrip('/')}/{name}" if lasting else scratch_dir(spark, name)
+
+
 def drop_scratch(*paths: str) -> None:
     """Delete intermediate tables that this process made; other paths are refused."""
     for path in paths:
