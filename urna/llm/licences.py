@@ -2,14 +2,19 @@
 
 Known notice wordings, cut and varied, teach a sparse logistic regression over
 word n-grams which family a paragraph belongs to; corpus paragraphs without
-licence vocabulary teach the unknown class. Its few non-zero weights are joined
-to the n-grams of the corpus, so scoring is a join and a sum. A prediction
+licence vocabulary teach the unknown class. Paragraphs too far from
+every known wording to be confirmed are passed over where they are read; the
+others are joined to the few non-zero weights and summed. A prediction
 counts only if the paragraph also holds most of a known wording of its family.
 Scoring and confirmation are DataFrame expressions; the fit is Spark's own.
 """
 
 from __future__ import annotations
 
+import math
+import re
+from itertools import chain
+
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -96,8 +101,8 @@ def training_rows(spark: SparkSession, lines: DataFrame) -> DataFrame:
         .select("family", ngrams(F.col("text")).alias("grams")).filter(F.size("grams") > 0)
 
 
-def train(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, dict[str, float]]:
-    """Non-zero weights ``gram, family, weight`` and each family's intercept."""
+def train(spark: SparkSession, lines: DataFrame) -> tuple[list[tuple[str, str, float]], dict[str, float]]:
+    """Non-zero weights as ``(gram, family, weight)`` and each family's intercept."""
     rows = checkpointed(training_rows(spark, lines), "training")
     families = sorted(r[0] for r in rows.select("family").distinct().collect())
     counts = {r["family"]: r["count"] for r in rows.groupBy("family").count().collect()}
@@ -109,8 +114,26 @@ def train(spark: SparkSession, lines: DataFrame) -> tuple[DataFrame, dict[str, f
     weights = fit.coefficientMatrix.toArray()
     found = [(gram, family, float(weights[k, i])) for k, family in enumerate(families)
              for i, gram in enumerate(vocabulary.vocabulary) if weights[k, i]]
-    return spark.createDataFrame(found, "gram string, family string, weight double"), \
-        dict(zip(families, map(float, fit.interceptVector)))
+    return found, dict(zip(families, map(float, fit.interceptVector)))
+
+
+def telling_pairs() -> list[str]:
+    """Word pairs of which every confirmed paragraph holds at least one.
+
+    Of a wording's n pairs a paragraph may lack n - MIN_SHARED * n, so among one
+    more than that it must hold one; the longest pairs are the rarest in other texts.
+    """
+    found = set()
+    for wording in chain.from_iterable(NOTICES.values()):
+        words = re.findall(r"[^\W_]+", wording.lower())
+        pairs = sorted({" ".join(p) for p in zip(words, words[1:])} or set(words), key=lambda p: (-len(p), p))
+        found.update(pairs[:len(pairs) - math.ceil(MIN_SHARED * len(pairs)) + 1])
+    return sorted(found)
+
+
+def possible_notices(lines: DataFrame) -> DataFrame:
+    """The paragraphs that the comparison with known wordings could confirm."""
+    return lines.filter(F.arrays_overlap(_pairs(_tokens(F.col("text"))), F.array(*map(F.lit, telling_pairs()))))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
@@ -122,9 +145,10 @@ def scan_licences(docs: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     lines = paragraphs(docs.select("doc_id", "text"))
-    weights, intercepts = train(spark, lines)
+    found, intercepts = train(spark, lines)
+    lines = checkpointed(possible_notices(lines), "notices")
+    weights = spark.createDataFrame(found, "gram string, family string, weight double")
     telling = weights.select("gram").distinct()
-    # Paragraphs without any telling n-gram have the intercepts' scores, which is the unknown class.
     gram = F.explode(ngrams(F.col("text"))).alias("gram")
     hits = lines.select("doc_id", "paragraph", gram).join(telling, "gram").distinct().join(weights, "gram")
     score = hits.groupBy("doc_id", "paragraph").agg(*[
@@ -136,8 +160,8 @@ def scan_licences(docs: DataFrame) -> DataFrame:
         .filter((F.col("family") != UNKNOWN) & (F.col("probability") >= MIN_PROBABILITY))
     wordings = notices(spark).select("family", _pairs(_tokens(F.col("text"))).alias("wording")) \
         .groupBy("family").agg(F.collect_list("wording").alias("wordings"))
-    found = lines.join(likely, ["doc_id", "paragraph"]).join(wordings, "family")
+    named = lines.join(likely, ["doc_id", "paragraph"]).join(wordings, "family")
     shared = F.transform(F.array(_pairs(_tokens(F.col("text")))), lambda own: F.array_max(F.transform(
         "wordings", lambda w: F.size(F.array_intersect(w, own)) / F.size(F.array_distinct(w)))))[0]
-    return found.withColumn("shared", shared).filter(F.col("shared") >= MIN_SHARED) \
+    return named.withColumn("shared", shared).filter(F.col("shared") >= MIN_SHARED) \
         .select("doc_id", "paragraph", "family", "probability", "shared", "text").dropDuplicates(["doc_id", "paragraph"])
