@@ -14,6 +14,7 @@ pruning still reach the Parquet reader.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -84,20 +85,37 @@ def by_year(year: Column, layouts: dict, default, field: str) -> Column:
     return expr
 
 
-def _layout_columns(layouts: dict, default) -> set[str]:
-    cols = set(vars(default).values())
-    for layout in layouts.values():
-        cols |= set(vars(layout).values())
-    return cols
+def _with_layout_columns(raw: DataFrame, layouts: dict, default) -> DataFrame:
+    """Add the columns of other years' layouts that these rows don't have, as nulls."""
+    known = {c for layout in (default, *layouts.values()) for c in vars(layout).values()}
+    return raw.withColumns({c: F.lit(None).cast("string") for c in sorted(known - set(raw.columns))})
+
+
+def check_layouts(raw: DataFrame, layouts: dict, default, what: str) -> None:
+    """Fail the run when a year lacks a column that its own layout expects.
+
+    A column missing from a year's files is null in all rows of that year, so one
+    count per year shows it. Null tokens are text and count as present.
+    """
+    rows = _with_layout_columns(raw, layouts, default)
+    present = rows.groupBy("ANO_ELEICAO").agg(
+        *[F.count(by_year(F.col("ANO_ELEICAO"), layouts, default, field)).alias(field) for field in vars(default)])
+    missing = [(r["ANO_ELEICAO"], getattr(layouts.get(r["ANO_ELEICAO"], default), field))
+               for r in present.collect() for field in vars(default) if r[field] == 0]
+    if missing:
+        raise ValueError(f"{what}: expected columns missing from a year's layout: {sorted(missing)}")
 
 
 # ---------------------------------------------------------------- votes
 
-def harmonise_votes(raw: DataFrame) -> DataFrame:
-    """Mayor vote rows in one layout, keyed; repeats and republished rows are all kept."""
+def harmonise_votes(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Mayor vote rows in one layout, keyed, with ``extra`` columns as they are.
+
+    Repeats and republished rows are all kept.
+    """
     require_columns(raw, set(ID_TOTAL_PARTS) | {"DS_CARGO", "CD_MUNICIPIO", "DS_SIT_TOT_TURNO",
-                                                "src_file", "src_row"}
-                    | _layout_columns(VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT), "votes")
+                                                "src_file", "src_row"}, "votes")
+    raw = _with_layout_columns(raw, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT)
     tok = VOTES_NULL_TOKENS
     mayors = raw.filter(F.col("DS_CARGO") == VOTES_MAYOR)
     year = F.col("ANO_ELEICAO")
@@ -118,7 +136,7 @@ def harmonise_votes(raw: DataFrame) -> DataFrame:
         whole_number(null_if_token(by_year(year, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, "votes"), tok))
         .alias("votes_won_z"),
         F.col("src_file"),
-        F.col("src_row").cast("bigint").alias("src_row"),
+        F.col("src_row").cast("bigint").alias("src_row"), *extra,
     )
 
 
@@ -132,8 +150,8 @@ def load_votes(spark: SparkSession, base_dir: str) -> DataFrame:
 def harmonise_turnout(raw: DataFrame) -> DataFrame:
     """Mayor turnout rows in one layout, keyed by zone; repeats kept."""
     require_columns(raw, set(ID_AREA_PARTS) | {"DS_CARGO", "CD_MUNICIPIO", "src_file", "src_row"}
-                    | set(TURNOUT_COUNTS.values())
-                    | _layout_columns(TURNOUT_LAYOUTS, DEFAULT_TURNOUT_LAYOUT), "turnout")
+                    | set(TURNOUT_COUNTS.values()), "turnout")
+    raw = _with_layout_columns(raw, TURNOUT_LAYOUTS, DEFAULT_TURNOUT_LAYOUT)
     tok = TURNOUT_NULL_TOKENS
     mayors = raw.filter(F.col("DS_CARGO") == TURNOUT_MAYOR)
     year = F.col("ANO_ELEICAO")
@@ -166,8 +184,8 @@ def load_turnout(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- registry
 
-def registry_mayor_rows(raw: DataFrame) -> DataFrame:
-    """Mayor registry rows in every round with null tokens applied; repeats kept."""
+def registry_mayor_rows(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
+    """Mayor registry rows in every round with null tokens applied and ``extra`` columns as they are; repeats kept."""
     require_columns(raw, set(ID_CAND_PARTS) | {"DS_CARGO", "src_file", "src_row"}
                     | set(REGISTRY_ATTRIBUTES.values()), "registry")
     tok = REGISTRY_NULL_TOKENS
@@ -181,7 +199,7 @@ def registry_mayor_rows(raw: DataFrame) -> DataFrame:
         null_if_token("NR_CANDIDATO", tok).alias("ballot_num"),
         *[null_if_token(src, tok).alias(name) for name, src in REGISTRY_ATTRIBUTES.items()],
         F.col("src_file"),
-        F.col("src_row").cast("bigint").alias("src_row"),
+        F.col("src_row").cast("bigint").alias("src_row"), *extra,
     )
 
 
@@ -204,16 +222,16 @@ def with_last_round_flag(rows: DataFrame,
 
 
 def registry_from(raw: DataFrame, hot_threshold: int | None = DEFAULT_HOT_THRESHOLD,
-                  stable_input: bool = True) -> DataFrame:
+                  stable_input: bool = True, extra: Sequence[str] = ()) -> DataFrame:
     """Each mayor candidate's last round with a known outcome.
 
     ``raw`` is a scanned registry table (landed Parquet or published files);
     pass ``stable_input=False`` for rows that went through a shuffle.
     """
-    flagged = with_last_round_flag(registry_mayor_rows(raw), hot_threshold, stable_input)
+    flagged = with_last_round_flag(registry_mayor_rows(raw, extra), hot_threshold, stable_input)
     kept = flagged.filter((F.col("last_run") == 1) & F.col("cand_status4").isNotNull())
     return kept.select("id_cand", "year", "round", "id_tse_elet", "id_tse_loca", "ballot_num",
-                       *REGISTRY_ATTRIBUTES.keys(), "src_file", "src_row")
+                       *REGISTRY_ATTRIBUTES.keys(), "src_file", "src_row", *extra)
 
 
 def load_registry(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -242,7 +260,7 @@ def write_by_year(df: DataFrame, path: str, mode: str = "overwrite") -> None:
         .option("partitionOverwriteMode", "dynamic").partitionBy("year").parquet(path)
 
 
-def _written_by_year(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
+def written_by_year(df: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     """Write ``df`` partitioned by year and return the table as written, columns in order."""
     spark = df.sparkSession
     path = out_dir or scratch_dir(spark, name)
@@ -257,28 +275,27 @@ def ingest_votes(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     ``out_dir`` defaults to a fresh folder under the checkpoint directory; the
     table is returned as written.
     """
-    return _written_by_year(load_votes(spark, base_dir), out_dir, "votes")
+    raw = read_table(spark, base_dir, VOTES)
+    check_layouts(raw, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, "votes")
+    return written_by_year(harmonise_votes(raw), out_dir, "votes")
 
 
 def ingest_turnout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Harmonise every year's mayor turnout rows and write them partitioned by year."""
-    return _written_by_year(load_turnout(spark, base_dir), out_dir, "turnout")
+    raw = read_table(spark, base_dir, TURNOUT)
+    check_layouts(raw, TURNOUT_LAYOUTS, DEFAULT_TURNOUT_LAYOUT, "turnout")
+    return written_by_year(harmonise_turnout(raw), out_dir, "turnout")
 
 
 def ingest_registry(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Derive the last-round mayor registry and write it partitioned by year."""
-    return _written_by_year(load_registry(spark, base_dir), out_dir, "registry")
+    return written_by_year(load_registry(spark, base_dir), out_dir, "registry")
 
 
 def ingest_all(spark: SparkSession, base_dir: str, out_dir: str) -> dict[str, str]:
     """Load the three families and write each, partitioned by year, under ``out_dir``."""
-    outputs = {
-        "votes": load_votes(spark, base_dir),
-        "turnout": load_turnout(spark, base_dir),
-        "registry": load_registry(spark, base_dir),
-    }
-    paths = {}
-    for name, df in outputs.items():
-        paths[name] = f"{out_dir.rstrip('/')}/{name}"
-        write_by_year(df, paths[name])
+    paths = {name: f"{out_dir.rstrip('/')}/{name}" for name in ("votes", "turnout", "registry")}
+    ingest_votes(spark, base_dir, paths["votes"])
+    ingest_turnout(spark, base_dir, paths["turnout"])
+    ingest_registry(spark, base_dir, paths["registry"])
     return paths

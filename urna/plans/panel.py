@@ -13,14 +13,13 @@ Two readings of the analysis are available:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.functions.indicators import (ELECTED, elected_female, female_known,
                                        female_or_zero, reelection, valid_candidacy)
 from urna.functions.text import REGISTRY_NULL_TOKENS, null_if_token
-from urna.operators.grouping import (DEFAULT_HOT_THRESHOLD, first_per_key,
-                                     join_group_table, ordered_lag, strict_sum)
+from urna.operators.grouping import first_per_key, ordered_lag, strict_sum
 from urna.operators.keys import join_on_keys
 from urna.plans.audit import votes_with_registry
 from urna.session import checkpointed
@@ -34,6 +33,7 @@ JOINED_ORDER = ["src_file", "src_row", "registry_src_file", "registry_src_row"]
 LITERAL_ORDER = JOINED_ORDER + ["turnout_src_file", "turnout_src_row"]
 RACE = ["year", "round", "id_tse_elet", "id_tse_loca"]
 CANDIDATE_ROUND = RACE + ["ballot_num"]
+CANDIDATE = ["year", "id_tse_loca", "ballot_num"]
 ZONE_COUNTS = ["t_electorate_z", "t_turnoff_z", "t_abstention_z", "t_nomi_votes_z",
                "t_whit_votes_z", "t_null_votes_z"]
 MUNI_COUNTS = [c[:-2] + "_m" for c in ZONE_COUNTS]
@@ -253,12 +253,6 @@ def indicator_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- panels
 
-def _attach(facts: DataFrame, stats: DataFrame, keys: list[str]) -> DataFrame:
-    """Group totals onto facts read back from the checkpoint directory (a stable input)."""
-    return join_group_table(facts, stats, keys, "__n", DEFAULT_HOT_THRESHOLD, "inner",
-                            stable_input=True).drop("__n")
-
-
 def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame) -> DataFrame:
     joined = votes_with_registry(votes, registry)
     # Every registry row is a last-round row, so last_run is 1 on matched rows
@@ -270,39 +264,37 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
         .withColumn("reelection", reelection("reelect")) \
         .withColumn("last_run", F.when(F.col("registry_src_row").isNotNull(), F.lit(1)))
     facts = checkpointed(facts)
-    # The row-order lag runs on the facts as read back, whose row positions a
-    # re-run task reproduces.
-    facts = facts.withColumn("elected_female", elected_female("gender", "cand_status4"))
-    facts = ordered_lag(facts, ["year"], LITERAL_ORDER, "elected_female", "lag_elected_female",
-                        stable_input=True)
-    facts = checkpointed(facts)
 
-    # Three grouped totals, computed once as small tables and joined back together,
-    # so the wide zone facts are shuffled once for all of them.
-    cand = facts.groupBy("year", "id_tse_loca", "ballot_num", "id_tse_elet").agg(
-        strict_sum("votes_won_z").alias("votes_won_m"), F.count(F.lit(1)).alias("__n"))
+    # The lag needs every joined row, but only its position and outcome.
+    positions = facts.select(*CANDIDATE, *LITERAL_ORDER, "last_run",
+                             elected_female("gender", "cand_status4").alias("elected_female"))
+    lagged = ordered_lag(positions, ["year"], LITERAL_ORDER, "elected_female", "lag_elected_female",
+                         stable_input=True).filter(F.col("last_run") == 1)
+    # Exact copies tie on every position. Only the first copy's lag comes from
+    # the row before the pile; the others repeat the copies' own value. So a
+    # tied row whose lag differs from its own value is the first copy.
+    own_lag = F.col("lag_elected_female").eqNullSafe(F.col("elected_female")).cast("int")
+    lags = first_per_key(lagged.withColumn("__own_lag", own_lag), CANDIDATE, LITERAL_ORDER + ["__own_lag"]) \
+        .select(*CANDIDATE, "elected_female", "lag_elected_female")
+    first = first_per_key(facts.filter(F.col("last_run") == 1), CANDIDATE, LITERAL_ORDER)
+
+    # Totals cover all joined rows and join the one row kept per candidate,
+    # null-safely, so a group with a missing key part keeps its totals.
+    cand = facts.groupBy(*CANDIDATE, "id_tse_elet").agg(strict_sum("votes_won_z").alias("votes_won_m"))
     muni = facts.groupBy("year", "id_tse_loca", "id_tse_elet").agg(
         *[strict_sum(z).alias(m) for z, m in zip(ZONE_COUNTS, MUNI_COUNTS)])
     race = facts.groupBy("year", "id_tse_loca").agg(
         (F.min("female") != F.max("female")).cast("int").alias("mixed_gender"))
-    # Null-safe, so a group with a missing key part keeps its totals.
-    stats = join_on_keys(join_on_keys(cand, muni, ["year", "id_tse_loca", "id_tse_elet"]),
-                         race, ["year", "id_tse_loca"])
-    facts = _attach(facts, stats, ["year", "id_tse_loca", "ballot_num", "id_tse_elet"])
-
-    facts = facts.withColumn("valid_votes_m", valid_votes()) \
+    panel = join_on_keys(first, lags, CANDIDATE)
+    panel = join_on_keys(panel, cand, [*CANDIDATE, "id_tse_elet"])
+    panel = join_on_keys(panel, muni, ["year", "id_tse_loca", "id_tse_elet"])
+    panel = join_on_keys(panel, race, ["year", "id_tse_loca"]) \
+        .withColumn("valid_votes_m", valid_votes()) \
         .withColumn("p_turnoff_m", ratio("t_turnoff_m", "t_electorate_m")) \
         .withColumn("p_nomi_votes_m", ratio("t_nomi_votes_m", "t_turnoff_m")) \
         .withColumn("p_cand_votes_m", ratio("votes_won_m", "valid_votes_m")) \
         .withColumn("test1", majority_flag("p_cand_votes_m"))
-    kept = facts.filter(F.col("last_run") == 1)
-    # Exact copies tie on every position. Only the first copy's lag comes from
-    # the row before the pile; the others repeat the copies' own value. So a
-    # tied row whose lag differs from its own value is the first copy.
-    own_lag = F.col("lag_elected_female").eqNullSafe(F.col("elected_female")).cast("int")
-    first = first_per_key(kept.withColumn("__own_lag", own_lag),
-                          ["year", "ballot_num", "id_tse_loca"], LITERAL_ORDER + ["__own_lag"])
-    return first.select(*PANEL_COLUMNS).orderBy("year", "id_tse_loca", "ballot_num")
+    return panel.select(*PANEL_COLUMNS).orderBy("year", "id_tse_loca", *LITERAL_ORDER)
 
 
 def panel_literal(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -333,27 +325,27 @@ def panel_corrected_from(votes: DataFrame, registry_rows: DataFrame, turnout: Da
         .withColumn("reelection", reelection("reelect"))
     facts = checkpointed(facts)
 
-    cand = facts.groupBy(*CANDIDATE_ROUND).agg(
-        strict_sum("votes_won_z").alias("votes_won_m"), F.count(F.lit(1)).alias("__n"))
+    cand = facts.groupBy(*CANDIDATE_ROUND).agg(strict_sum("votes_won_z").alias("votes_won_m"))
     race = facts.groupBy("year", "id_tse_loca").agg(
         F.coalesce(((F.max("female") == 1) & (F.min("female") == 0)).cast("int"), F.lit(0))
         .alias("mixed_gender"),
         F.max(elected_female("gender", "cand_status4")).alias("__won"))
     prev = race.select((F.col("year").try_cast("int") + step).cast("string").alias("year"),
                        "id_tse_loca", F.col("__won").alias("lag_elected_female"))
-    stats = join_on_keys(join_on_keys(cand, totals, RACE, "left"), race.drop("__won"),
-                         ["year", "id_tse_loca"]).join(prev, ["year", "id_tse_loca"], "left")
-    facts = _attach(facts, stats, CANDIDATE_ROUND)
-    facts = facts.withColumn("p_turnoff_m", ratio("t_turnoff_m", "t_electorate_m")) \
+    kept = facts.filter((F.col("last_run") == 1) & F.col("cand_status4").isNotNull())
+    # One row per candidate is kept before the totals join it.
+    panel = join_on_keys(first_per_key(kept, CANDIDATE, JOINED_ORDER), cand, CANDIDATE_ROUND)
+    panel = join_on_keys(panel, totals, RACE, "left")
+    panel = join_on_keys(panel, race.drop("__won"), ["year", "id_tse_loca"]) \
+        .join(prev, ["year", "id_tse_loca"], "left") \
+        .withColumn("p_turnoff_m", ratio("t_turnoff_m", "t_electorate_m")) \
         .withColumn("p_nomi_votes_m", ratio("t_nomi_votes_m", "t_turnoff_m")) \
         .withColumn("p_cand_votes_m", ratio("votes_won_m", "valid_votes_m")) \
         .withColumn("test1", majority_flag("p_cand_votes_m")) \
         .withColumn("elected_female",
                     F.when((F.col("female") == 1) & (F.col("cand_status4") == ELECTED), 1)
                     .otherwise(0))
-    kept = facts.filter((F.col("last_run") == 1) & F.col("cand_status4").isNotNull())
-    first = first_per_key(kept, ["year", "ballot_num", "id_tse_loca"], JOINED_ORDER)
-    return first.select(*PANEL_COLUMNS).orderBy("year", "id_tse_loca", "ballot_num")
+    return panel.select(*PANEL_COLUMNS).orderBy("year", "id_tse_loca", *JOINED_ORDER)
 
 
 def panel_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
