@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("cand_zone_votes", "zone_turnout", "candidacies", "muni_codes", "muni_shapes",
-          "elections")
+          "elections", "electorate_profiles")
 
 
 def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:

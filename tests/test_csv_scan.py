@@ -2,7 +2,9 @@
 
 import os
 
-from urna.plans.ingest import harmonise_votes
+import pytest
+
+from urna.plans.ingest import DEFAULT_VOTE_LAYOUT, VOTE_LAYOUTS, check_layouts, harmonise_votes
 from urna.sources.csv_scan import read_family_csv
 
 
@@ -55,3 +57,22 @@ def test_vintages_with_different_layouts(spark, tmp_path):
     assert votes["2004_1_15_00101_1_13"].votes_won_z == 70
     assert votes["2004_1_15_00101_1_13"].cand_status1 == "DEFERIDO"
     assert len(votes) == 3
+
+
+def test_each_year_needs_its_own_columns_only(spark, tmp_path):
+    # Made-up vote files: the 2000 one lacks the column that holds its votes; 2004 has no column of other years.
+    common = ["ANO_ELEICAO", "NR_TURNO", "CD_ELEICAO", "SG_UE", "CD_MUNICIPIO", "NR_ZONA", "DS_CARGO",
+              "NR_CANDIDATO", "DS_SIT_TOT_TURNO"]
+    values = ["1", "15", "00101", "101", "1", "Prefeito", "13", "ELEITO"]
+    later = tmp_path / "later"
+    later.mkdir()
+    for folder in (tmp_path, later):
+        _write(folder / "votacao_candidato_munzona_2004_AC.csv",
+               common + ["DS_DETALHE_SITUACAO_CAND", "QT_VOTOS_NOMINAIS"], [["2004", *values, "DEFERIDO", "70"]])
+    _write(tmp_path / "votacao_candidato_munzona_2000_AC.csv",
+           common + ["DS_SITUACAO_CANDIDATURA", "QT_VOTOS_NOMINAIS"], [["2000", *values, "DEFERIDO", "60"]])
+    alone = read_family_csv(spark, str(later), "votes")
+    check_layouts(alone, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, "votes")
+    assert [r.votes_won_z for r in harmonise_votes(alone).collect()] == [70]
+    with pytest.raises(ValueError, match="2000.*QT_VOTOS_NOMINAIS_VALIDOS"):
+        check_layouts(read_family_csv(spark, str(tmp_path), "votes"), VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, "votes")

@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.operators.grouping import attach_group_stats, occurrence_number
-from urna.plans.ingest import load_registry, load_turnout, load_votes
+from urna.plans.ingest import load_registry, load_turnout, load_votes, registry_mayor_rows, with_last_round_flag
 from urna.session import checkpointed, scratch_dir, table_dir_or_scratch
+from urna.sources.lake import REGISTRY, read_table
 
 SOURCE_ORDER = ("src_file", "src_row")
 
@@ -228,3 +229,27 @@ def write_audit_record(audit: DataFrame, path: str) -> None:
     """Append the check counts with the run's date, one partition per run date."""
     audit.withColumn("run_date", F.current_date()) \
         .write.mode("append").partitionBy("run_date").parquet(path)
+
+
+def orphan_votes_causes(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Why mayor vote rows lack a registry row: rows, candidates and votes per year and cause.
+
+    A candidacy may have run on in a later round, have no known outcome, be
+    registered for another round or under another election code, or be absent.
+    """
+    registered = with_last_round_flag(registry_mayor_rows(read_table(spark, base_dir, REGISTRY)), stable_input=True)
+    keys = registered.groupBy("id_cand").agg(F.max((F.col("last_run") == 0).cast("int")).alias("__earlier"),
+                                             F.lit(1).alias("__registered"))
+    race = ["year", "id_tse_elet", "id_tse_loca", "ballot_num"]
+    place = ["year", "id_tse_loca", "ballot_num"]
+    orphans = load_votes(spark, base_dir).join(
+        load_registry(spark, base_dir).select("id_cand"), "id_cand", "left_anti").join(keys, "id_cand", "left")
+    orphans = orphans.join(registered.select(*race).distinct().withColumn("__race", F.lit(1)), race, "left") \
+        .join(registered.select(*place).distinct().withColumn("__place", F.lit(1)), place, "left")
+    cause = F.when(F.col("__earlier") == 1, "earlier_round") \
+        .when(F.col("__registered").isNotNull(), "unknown_outcome") \
+        .when(F.col("__race").isNotNull(), "missing_round") \
+        .when(F.col("__place").isNotNull(), "other_election").otherwise("absent")
+    return orphans.withColumn("cause", cause).groupBy("year", "cause").agg(
+        F.count(F.lit(1)).alias("n_rows"), F.count_distinct("id_cand").alias("n_candidates"),
+        F.coalesce(F.sum("votes_won_z"), F.lit(0)).alias("votes"))

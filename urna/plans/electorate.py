@@ -16,8 +16,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urna.functions.text import null_if_token, whole_number
+from urna.functions.text import null_if_token, numeric_code, whole_number
+from urna.operators.keys import join_on_keys
+from urna.plans.ingest import written_by_year
 from urna.sources.csv_scan import read_family_csv
+from urna.sources.lake import ELECTORATE, read_table
 
 # Null tokens the profile files publish for a missing value.
 ELECTORATE_NULL_TOKENS = ("#NULO#", "#NE#", "#NE", "#NULO")
@@ -92,3 +95,34 @@ def electorate_by_municipality(profiles: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("n_profile_rows"),
         F.count(F.when(F.col("n_voters").isNull(), 1)).alias("n_unparsed_counts"),
     )
+
+
+def electorate_profiles_ingest(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Harmonise every landed profile row, write the table partitioned by year and return it as written.
+
+    ``out_dir`` defaults to a fresh folder under the checkpoint directory.
+    """
+    return written_by_year(harmonise_electorate_profiles(read_table(spark, base_dir, ELECTORATE)), out_dir, "electorate")
+
+
+# Trait -> the column whose text is its level.
+TRAITS = {"gender": "DS_GENERO", "age": "DS_FAIXA_ETARIA", "schooling": "DS_GRAU_ESCOLARIDADE"}
+
+
+def electorate_municipality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Voters and their share by gender, age band and schooling, per year and municipality.
+
+    Rows landed twice count once. Counts that aren't whole numbers are skipped.
+    """
+    place = ["year", "codigo_tse"]
+    rows = read_table(spark, base_dir, ELECTORATE).select(
+        "src_file", "src_row", F.col("ANO_ELEICAO").alias("year"), numeric_code("CD_MUNICIPIO").alias("codigo_tse"),
+        *TRAITS.values(), whole_number("QT_ELEITORES_PERFIL").alias("voters")).dropDuplicates(["src_file", "src_row"])
+    traits = F.inline(F.array(*[F.struct(F.lit(trait).alias("trait"), F.col(column).alias("level"))
+                                for trait, column in TRAITS.items()]))
+    levels = rows.select(*place, "voters", traits).groupBy(*place, "trait", "level") \
+        .agg(F.coalesce(F.sum("voters"), F.lit(0)).alias("voters"))
+    # Every voter has one gender level, so those levels add up to the municipality's total.
+    totals = levels.filter("trait = 'gender'").groupBy(*place).agg(F.sum("voters").alias("__all"))
+    return join_on_keys(levels, totals, place).select(
+        *place, "trait", "level", "voters", F.when(F.col("__all") > 0, F.col("voters") / F.col("__all")).alias("share"))

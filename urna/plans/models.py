@@ -18,7 +18,7 @@ from urna.operators.regression import (COEFFICIENT_SCHEMA, FIT_STAT_SCHEMA, INTE
                                        fit_many, fit_stat_row)
 from urna.plans.geo import locality_regions
 from urna.plans.ingest import load_registry
-from urna.plans.panel import mixed_gender_races, period_lag_from, registry_one_per_key
+from urna.plans.panel import mixed_gender_races, panel_literal, period_lag_from, registry_one_per_key
 from urna.session import checkpointed
 
 LAG = "lag_elected_female"
@@ -191,6 +191,17 @@ def model_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_suite_from(spark, model_frame(spark, base_dir))
 
 
+def model_suite_literal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four reported models fitted on the literal panel: one row per model (1 to 4) and coefficient."""
+    regions = locality_regions(spark, base_dir).filter(F.col("codigo_tse").isNotNull()).select("codigo_tse", "region")
+    frame = panel_literal(spark, base_dir).withColumn("codigo_tse", numeric_code("id_tse_muni")) \
+        .join(regions, "codigo_tse", "left") \
+        .select("year", "ballot_num", "region", F.col("mixed_gender").cast("int"), F.col(LAG).cast("int"))
+    rows = [(str(number), *row) for number, result in enumerate(fit_all(frame, REPORTED).values(), 1)
+            for row in coefficient_rows(result)]
+    return spark.createDataFrame(rows, "model string, " + COEFFICIENT_SCHEMA)
+
+
 def factor_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted levels of year, ballot number and region over the model rows; first is the baseline."""
     frame = model_frame(spark, base_dir).dropna(subset=["female", LAG, "region"])

@@ -355,6 +355,22 @@ def panel_corrected(spark: SparkSession, base_dir: str) -> DataFrame:
                                 load_turnout(spark, base_dir))
 
 
+def panel_literal_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The literal panel's flags and totals, one row per candidate, for checking against plain SQL."""
+    return panel_literal(spark, base_dir).select(
+        *CANDIDATE, "id_total", "id_tse_elet", "id_tse_muni", "round", "cand_status2", "cand_status4",
+        *[F.col(c).cast("int") for c in ("female", "elected_female", "lag_elected_female", "mixed_gender")],
+        "votes_won_m", *MUNI_COUNTS, "valid_votes_m")
+
+
+def panel_corrected_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The corrected panel's flags, totals and vote share, one row per candidate."""
+    return panel_corrected(spark, base_dir).select(
+        *CANDIDATE, "id_cand",
+        *[F.col(c).cast("int") for c in ("female", "elected_female", "lag_elected_female", "mixed_gender")],
+        "votes_won_m", "valid_votes_m", "p_cand_votes_m")
+
+
 def panel(spark: SparkSession, base_dir: str, mode: str = "literal") -> DataFrame:
     if mode == "literal":
         return panel_literal(spark, base_dir)

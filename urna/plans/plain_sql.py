@@ -596,3 +596,59 @@ SELECT SQ_CANDIDATO, NR_TURNO, ANO_ELEICAO, SG_UE, DS_CARGO, NR_CANDIDATO, DS_GE
                                ORDER BY ingested_at DESC, src_file DESC, src_row DESC) AS rn
   FROM candidacies) WHERE rn = 1
 """
+
+PANEL_LITERAL_CHECKS_SQL = f"""{_BASE}, joined AS (
+  SELECT v.id_total, v.year, v.id_tse_elet, v.id_tse_loca, v.id_tse_muni, v.round, v.ballot_num, v.votes_won_z,
+    r.id_cand AS matched, r.cand_status2, r.cand_status4,
+    CASE WHEN r.gender = 'FEMININO' THEN 1 ELSE 0 END AS female,
+    CASE WHEN r.gender = 'FEMININO' AND r.cand_status4 = 'ELEITO' THEN 1 ELSE 0 END AS elected_female,
+    t.t_electorate_z, t.t_turnoff_z, t.t_abstention_z, t.t_nomi_votes_z, t.t_whit_votes_z, t.t_null_votes_z,
+    row_number() OVER (PARTITION BY v.year ORDER BY v.src_file, v.src_row, r.src_file NULLS FIRST,
+      r.src_row NULLS FIRST, t.src_file NULLS FIRST, t.src_row NULLS FIRST) AS pos
+  FROM votes v LEFT JOIN registry r ON r.id_cand = v.id_cand LEFT JOIN turnout t ON t.id_area = v.id_area),
+facts AS (
+  SELECT *, lag(elected_female) OVER (PARTITION BY year ORDER BY pos) AS lag_elected_female,
+    CASE WHEN min(female) OVER race <> max(female) OVER race THEN 1 ELSE 0 END AS mixed_gender,
+    CASE WHEN count(votes_won_z) OVER cand = count(*) OVER cand THEN sum(votes_won_z) OVER cand END AS votes_won_m,
+    {", ".join(f"CASE WHEN count({c}_z) OVER muni = count(*) OVER muni THEN sum({c}_z) OVER muni END AS {c}_m"
+               for c in ("t_electorate", "t_turnoff", "t_abstention", "t_nomi_votes", "t_whit_votes", "t_null_votes"))}
+  FROM joined
+  WINDOW race AS (PARTITION BY year, id_tse_loca), muni AS (PARTITION BY year, id_tse_loca, id_tse_elet),
+    cand AS (PARTITION BY year, id_tse_loca, ballot_num, id_tse_elet))
+SELECT year, id_tse_loca, ballot_num, id_total, id_tse_elet, id_tse_muni, round, cand_status2, cand_status4, female,
+  elected_female, lag_elected_female, mixed_gender, votes_won_m, t_electorate_m, t_turnoff_m, t_abstention_m,
+  t_nomi_votes_m, t_whit_votes_m, t_null_votes_m, t_turnoff_m - t_whit_votes_m - t_null_votes_m AS valid_votes_m
+FROM facts WHERE matched IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY year, id_tse_loca, ballot_num ORDER BY pos) = 1
+"""
+
+ELECTORATE_MUNICIPALITY_PROFILE_SQL = f"""
+WITH rows AS (
+  SELECT DISTINCT ON (src_file, src_row) ANO_ELEICAO AS year, TRY_CAST(CD_MUNICIPIO AS BIGINT) AS codigo_tse,
+    DS_GENERO, DS_FAIXA_ETARIA, DS_GRAU_ESCOLARIDADE, {_whole('QT_ELEITORES_PERFIL')} AS n
+  FROM electorate_profiles),
+levels AS (
+  SELECT year, codigo_tse, 'gender' AS trait, DS_GENERO AS level, n FROM rows
+  UNION ALL SELECT year, codigo_tse, 'age', DS_FAIXA_ETARIA, n FROM rows
+  UNION ALL SELECT year, codigo_tse, 'schooling', DS_GRAU_ESCOLARIDADE, n FROM rows),
+counted AS (SELECT year, codigo_tse, trait, level, coalesce(sum(n), 0)::BIGINT AS voters FROM levels
+            GROUP BY year, codigo_tse, trait, level)
+SELECT *, voters::DOUBLE / nullif(sum(voters) OVER (PARTITION BY year, codigo_tse, trait), 0) AS share FROM counted
+"""
+
+ORPHAN_VOTES_CAUSES_SQL = f"""{_BASE}, flags AS ({LAST_ROUND_FLAG_SQL}),
+mayors AS (SELECT DISTINCT ANO_ELEICAO AS y, CD_ELEICAO AS e, SG_UE AS l, NR_CANDIDATO AS b FROM candidacies
+           WHERE DS_CARGO = 'PREFEITO'),
+orphans AS (
+  SELECT v.year, v.id_cand, v.votes_won_z, CASE
+    WHEN EXISTS (SELECT 1 FROM flags f WHERE f.id_cand = v.id_cand AND f.last_run = 0) THEN 'earlier_round'
+    WHEN EXISTS (SELECT 1 FROM flags f WHERE f.id_cand = v.id_cand) THEN 'unknown_outcome'
+    WHEN EXISTS (SELECT 1 FROM mayors WHERE y = v.year AND e = v.id_tse_elet AND l = v.id_tse_loca AND b = v.ballot_num)
+      THEN 'missing_round'
+    WHEN EXISTS (SELECT 1 FROM mayors WHERE y = v.year AND l = v.id_tse_loca AND b = v.ballot_num) THEN 'other_election'
+    ELSE 'absent' END AS cause
+  FROM votes v WHERE NOT EXISTS (SELECT 1 FROM registry r WHERE r.id_cand = v.id_cand))
+SELECT year, cause, count(*) AS n_rows, count(DISTINCT id_cand) AS n_candidates,
+  coalesce(sum(votes_won_z), 0)::BIGINT AS votes
+FROM orphans GROUP BY year, cause
+"""

@@ -17,6 +17,7 @@ REGISTRY = "candidacies"
 MUNI_CODES = "muni_codes"
 MUNI_SHAPES = "muni_shapes"
 ELECTIONS = "elections"
+ELECTORATE = "electorate_profiles"
 
 
 def table_path(base_dir: str, name: str) -> str:
