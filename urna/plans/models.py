@@ -19,7 +19,7 @@ from urna.operators.regression import (COEFFICIENT_SCHEMA, FIT_STAT_SCHEMA, INTE
 from urna.plans.geo import locality_regions
 from urna.plans.ingest import load_registry
 from urna.plans.panel import mixed_gender_races, panel_literal, period_lag_from, registry_one_per_key
-from urna.session import checkpointed
+from urna.session import checkpointed, scratch_dir
 
 LAG = "lag_elected_female"
 MIXED_ONLY = {"mixed_gender": 1}
@@ -57,16 +57,20 @@ MODEL_REGISTRY_COLUMNS = ["id_cand", "year", "round", "id_tse_loca", "ballot_num
                           "gender", "cand_status4", "src_file", "src_row"]
 
 
-def model_frame_from(registry: DataFrame, races: DataFrame, lags: DataFrame,
-                     regions: DataFrame) -> DataFrame:
+def candidate_genders(registry: DataFrame) -> DataFrame:
+    """``year, id_tse_loca, ballot_num, female``: one row per candidate of a locality's race, as in its last round."""
     one = registry_one_per_key(registry)
     # After one row per candidate key, a (year, locality, ballot) group holds at
     # most one row per round and election code, so a plain window is bounded.
     w = Window.partitionBy("year", "id_tse_loca", "ballot_num") \
         .orderBy(F.col("round").desc_nulls_last(), "src_file", "src_row")
     last = one.withColumn("__pos", F.row_number().over(w)).filter(F.col("__pos") == 1)
-    frame = last.select("year", "id_tse_loca", "ballot_num",
-                        female_known("gender").alias("female"))
+    return last.select("year", "id_tse_loca", "ballot_num", female_known("gender").alias("female"))
+
+
+def model_frame_from(registry: DataFrame, races: DataFrame, lags: DataFrame,
+                     regions: DataFrame) -> DataFrame:
+    frame = candidate_genders(registry)
     frame = frame.join(races.select("year", "id_tse_loca", "mixed_gender"),
                        ["year", "id_tse_loca"], "left")
     frame = frame.join(lags.select("year", "id_tse_loca", LAG), ["year", "id_tse_loca"], "left")
@@ -191,6 +195,44 @@ def model_suite(spark: SparkSession, base_dir: str) -> DataFrame:
     return model_suite_from(spark, model_frame(spark, base_dir))
 
 
+def _rounded(value: float | None) -> str:
+    """Three decimals; empty for null, and no minus sign on what rounds to zero."""
+    text = _fmt(value) or ""
+    return text.lstrip("-") if text == "-0.000" else text
+
+
+def published_rows(results: list[FitResult]) -> list[tuple]:
+    """``position, label`` and a cell per model: coefficients with stars, effects, size, and the linear model's fit."""
+    def cells(term: str) -> list[list[str]]:
+        at = [r.terms.index(term) if term in r.terms else None for r in results]
+        return [["" if k is None or r.estimate[k] is None else _rounded(r.estimate[k]) + stars(r.p_value[k])
+                 for r, k in zip(results, at)],
+                ["" if k is None or r.std_error[k] is None else f"({_rounded(r.std_error[k])})"
+                 for r, k in zip(results, at)]]
+
+    def linear_only(statistic: str) -> list[str]:
+        return [_rounded(r.stats[statistic]) if r.family == "gaussian" else "" for r in results]
+
+    lag, constant = cells(LAG), cells(INTERCEPT)
+    lines = [(LAG, lag[0]), ("", lag[1]), ("Constant", constant[0]), ("", constant[1]), *EFFECT_ROWS.items(),
+             ("Observations", [f"{r.n:,}" for r in results]), ("Adjusted R2", linear_only("adj_r_squared")),
+             ("Residual Std. Error", linear_only("residual_se")), ("F Statistic", linear_only("f_statistic"))]
+    return [(position, label, *line) for position, (label, line) in enumerate(lines, 1)]
+
+
+def model_suite_layout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The four reported models as the published comparison table, written to one CSV file with a header.
+
+    ``out_dir`` must not exist yet; by default the file lasts as long as the process.
+    """
+    results = list(fit_all(model_frame(spark, base_dir), REPORTED).values())
+    schema = "position int, label string, " + ", ".join(f"model_{i} string" for i in range(1, len(REPORTED) + 1))
+    table = spark.createDataFrame(published_rows(results), schema)
+    # The table has eleven lines, so one file is enough.
+    table.coalesce(1).write.option("header", True).csv(out_dir or scratch_dir(spark, "model-table"))
+    return table
+
+
 def model_suite_literal(spark: SparkSession, base_dir: str) -> DataFrame:
     """The four reported models fitted on the literal panel: one row per model (1 to 4) and coefficient."""
     regions = locality_regions(spark, base_dir).filter(F.col("codigo_tse").isNotNull()).select("codigo_tse", "region")

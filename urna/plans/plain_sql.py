@@ -570,6 +570,60 @@ WHERE rn = 1
 
 VOTES_UPSERT_LATEST_SQL = _LATEST_VOTES
 
+_DECIDING_ROUNDS = f"""
+SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY year, id_tse_elet, id_tse_loca ORDER BY round DESC) AS from_last
+               FROM ({_RACES})) WHERE from_last = 1
+"""
+
+WOMAN_MAN_RACES_SQL = f"""{_BASE}, frame AS ({_MODEL_FRAME}), won AS ({_PERIOD})
+SELECT r.year, r.id_tse_elet, r.id_tse_loca, r.round, w.female AS woman_won,
+       CASE w.female WHEN 1 THEN r.margin_share ELSE -r.margin_share END AS margin_female,
+       m.mixed_gender AS next_mixed_gender, n.elected_female AS next_elected_female
+FROM ({_DECIDING_ROUNDS}) r
+JOIN frame w ON w.year = r.year AND w.id_tse_loca = r.id_tse_loca AND w.ballot_num = r.winner_ballot
+JOIN frame l ON l.year = r.year AND l.id_tse_loca = r.id_tse_loca AND l.ballot_num = r.runner_up_ballot
+LEFT JOIN ({MIXED_GENDER_RACES_SQL}) m
+  ON m.id_tse_loca = r.id_tse_loca AND TRY_CAST(m.year AS INTEGER) = TRY_CAST(r.year AS INTEGER) + 4
+LEFT JOIN won n ON n.id_tse_loca = r.id_tse_loca AND TRY_CAST(n.year AS INTEGER) = TRY_CAST(r.year AS INTEGER) + 4
+WHERE w.female + l.female = 1
+"""
+
+SUPPLEMENTARY_ELECTIONS_SQL = f"""{_BASE}, races AS (
+  SELECT r.*, e.NM_TIPO_ELEICAO AS kind, e.DT_ELEICAO AS held, {_ratio('t.t_turnoff_m', 't.t_electorate_m')} AS turnout
+  FROM ({_DECIDING_ROUNDS}) r JOIN elections e ON e.CD_ELEICAO = r.id_tse_elet
+  LEFT JOIN ({_TOTALS}) t ON t.year = r.year AND t.round = r.round AND t.id_tse_elet = r.id_tse_elet
+    AND t.id_tse_loca = r.id_tse_loca)
+SELECT s.year, s.id_tse_loca, s.id_tse_elet, o.id_tse_elet AS ordinary_elet,
+       CAST(date_diff('day', o.held, s.held) AS INTEGER) AS days_between, o.winner_ballot AS winner_before,
+       s.winner_ballot AS winner_after, o.turnout AS turnout_before, s.turnout AS turnout_after
+FROM races s LEFT JOIN races o ON o.kind = 'ORDINÁRIA' AND o.year = s.year AND o.id_tse_loca = s.id_tse_loca
+WHERE s.kind = 'SUPLEMENTAR'
+"""
+
+_FIRST_PUBLISHED = _LATEST_VOTES.replace(
+    "published_at DESC NULLS LAST, ingested_at DESC, src_file DESC, src_row DESC",
+    "published_at NULLS FIRST, ingested_at, src_file, src_row")
+
+RECOUNT_IMPACT_SQL = f"""
+WITH counts AS (
+  SELECT a.ANO_ELEICAO AS year, a.NR_TURNO AS round, a.CD_ELEICAO AS id_tse_elet, a.SG_UE AS id_tse_loca,
+         a.NR_CANDIDATO AS ballot, a.votes AS v1, b.votes AS v2
+  FROM ({_FIRST_PUBLISHED}) a JOIN ({_LATEST_VOTES}) b
+    USING (ANO_ELEICAO, NR_TURNO, CD_ELEICAO, SG_UE, NR_ZONA, CD_CARGO, NR_CANDIDATO)
+  WHERE CD_CARGO = '11'),
+cand AS (SELECT year, round, id_tse_elet, id_tse_loca, ballot, coalesce(sum(v1), 0) AS v1, coalesce(sum(v2), 0) AS v2,
+                count(*) FILTER (WHERE v1 IS DISTINCT FROM v2) AS changed FROM counts GROUP BY ALL),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year, round, id_tse_elet, id_tse_loca ORDER BY v1 DESC, ballot) AS p1,
+                  row_number() OVER (PARTITION BY year, round, id_tse_elet, id_tse_loca ORDER BY v2 DESC, ballot) AS p2
+           FROM cand)
+SELECT *, winner_first <> winner_latest AS winner_changed FROM (
+  SELECT year, round, id_tse_elet, id_tse_loca, CAST(sum(changed) AS BIGINT) AS n_changed,
+         CAST(sum(v1) AS BIGINT) AS votes_first, CAST(sum(v2) AS BIGINT) AS votes_latest,
+         max(ballot) FILTER (WHERE p1 = 1) AS winner_first, max(ballot) FILTER (WHERE p2 = 1) AS winner_latest
+  FROM ranked GROUP BY year, round, id_tse_elet, id_tse_loca)
+WHERE n_changed > 0
+"""
+
 # Standings of every mayoral race over the current vote table (the stream's end state).
 RACE_STANDINGS_SQL = f"""
 WITH cur AS ({_LATEST_VOTES}),
