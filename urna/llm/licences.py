@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import math
 import re
+from functools import reduce
 from itertools import chain
+from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
@@ -132,8 +134,13 @@ def telling_pairs() -> list[str]:
 
 
 def possible_notices(lines: DataFrame) -> DataFrame:
-    """The paragraphs that the comparison with known wordings could confirm."""
-    return lines.filter(F.arrays_overlap(_pairs(_tokens(F.col("text"))), F.array(*map(F.lit, telling_pairs()))))
+    """The paragraphs that the comparison with known wordings could confirm.
+
+    Only those containing the longest word of some telling pair are split into words.
+    """
+    low = F.lower("text")
+    words = sorted({max(pair.split(), key=len) for pair in telling_pairs()})
+    return lines.filter(reduce(or_, [low.contains(w) for w in words])).filter(F.arrays_overlap(_pairs(_tokens(F.col("text"))), F.array(*map(F.lit, telling_pairs()))))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
