@@ -17,7 +17,8 @@ def export_panel(spark: SparkSession, base_dir: str, out_dir: str,
     The panel goes to ``<out_dir>/panel`` as Parquet partitioned by year; the
     comparison table goes to ``<out_dir>/model_comparison`` as Parquet and as a
     single CSV file with a header, the form a word processor or spreadsheet
-    reads. Returns the written paths.
+    reads. Returns the written paths. An export never replaces an earlier one:
+    it fails if a path exists.
     """
     out = out_dir.rstrip("/")
     enriched = attach_geography(panel(spark, base_dir, mode), crosswalk(spark, base_dir))
@@ -25,13 +26,11 @@ def export_panel(spark: SparkSession, base_dir: str, out_dir: str,
              "model_comparison_csv": f"{out}/model_comparison_csv"}
     # Sorting within tasks keeps one open file per task and year without
     # sending each year to a single writer.
-    enriched.sortWithinPartitions("year").write.mode("overwrite").partitionBy("year") \
-        .parquet(paths["panel"])
+    enriched.sortWithinPartitions("year").write.partitionBy("year").parquet(paths["panel"])
     table = model_suite_from(spark, model_frame(spark, base_dir))
-    table.write.mode("overwrite").parquet(paths["model_comparison"])
+    table.write.parquet(paths["model_comparison"])
     # The comparison table has a few dozen rows, so one CSV file is fine.
-    table.coalesce(1).write.mode("overwrite").option("header", True) \
-        .csv(paths["model_comparison_csv"])
+    table.coalesce(1).write.option("header", True).csv(paths["model_comparison_csv"])
     return paths
 
 
