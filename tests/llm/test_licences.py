@@ -19,6 +19,28 @@ def test_known_wordings_and_odd_rows(spark):
     assert licences.scan_licences(docs.limit(0)).count() == 0
 
 
+def test_wrapped_headers(spark):
+    # The usual headers of source files, with made-up lines around them.
+    gpl = """ * This program is free software: you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License as published by
+ * the Free Software Foundation, either version 3 of the License, or
+ * (at your option) any later version."""
+    bsd = """# Redistribution and use in source and binary forms, with or without
+# modification, are permitted provided that the following conditions
+# are met:"""
+    mpl = """// This Source Code Form is subject to the terms of the Mozilla Public
+// License, v. 2.0. If a copy of the MPL was not distributed with this
+// file, You can obtain one at https://mozilla.org/MPL/2.0/."""
+    narrow = "\n".join("Redistribution and use|in source and binary|forms, with or|without modification,|are permitted".split("|"))
+    texts = {1000: f"{FILLER}\n{gpl}\n{FILLER}", 1001: bsd, 1002: f"{FILLER}\n\n{mpl}", 1003: f"{bsd}\n{bsd}\nMIT\n{gpl}",
+             1004: f"{FILLER}\n{narrow}", 1005: "with or without\nmodification, are permitted"}
+    rows = [(i, f"{FILLER} {i}\n{FILLER}\nplain words number {i}") for i in range(200)] + list(texts.items())
+    found = licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.paragraph, r.family) for r in found} == {
+        (1000, 1, "GPL"), (1001, 0, "BSD"), (1002, 2, "MPL-2.0"), (1003, 0, "BSD"), (1003, 3, "BSD"), (1003, 7, "GPL"), (1004, 1, "BSD")}
+    assert [r.text for r in found if r.doc_id == 1001] == ["\n".join(bsd.split("\n")[:2])]
+
+
 def test_documents_table(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     found = {(r.doc_id, r.paragraph) for r in licences.scan_licences(docs).collect()}

@@ -2,9 +2,10 @@
 
 Known notice wordings, cut and varied, teach a sparse logistic regression over
 word n-grams which family a paragraph belongs to; corpus paragraphs without
-licence vocabulary teach the unknown class. Paragraphs too far from
-every known wording to be confirmed are passed over where they are read; the
-others are joined to the few non-zero weights and summed. A prediction
+licence vocabulary teach the unknown class. A notice may be wrapped, so a
+paragraph is one line or the few lines in a row that together hold most of a
+known wording. All other lines are passed over where they are read; the
+paragraphs are joined to the few non-zero weights and summed. A prediction
 counts only if the paragraph also holds most of a known wording of its family.
 Scoring and confirmation are DataFrame expressions; the fit is Spark's own.
 """
@@ -13,6 +14,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections.abc import Callable, Iterable
 from functools import reduce
 from itertools import chain
 from operator import or_
@@ -63,6 +65,8 @@ MAX_UNKNOWN = 5_000
 MIN_PROBABILITY = 0.5
 # Share of a known wording's word pairs that a paragraph must hold.
 MIN_SHARED = 0.8
+# Lines that a wording may be wrapped onto; the longest one takes as many at 20 characters a line.
+MAX_LINES = 8
 _VOCABULARY = r"(?i)licen[cs]e|rights reserved|permission|redistribut|mozilla|compliance|gnu"
 
 
@@ -81,7 +85,7 @@ def ngrams(text: Column) -> Column:
     return both[0]
 
 
-def paragraphs(docs: DataFrame) -> DataFrame:
+def lines_of(docs: DataFrame) -> DataFrame:
     """``doc_id, paragraph, text``: the non-blank lines of every text."""
     return docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "text")) \
         .filter(F.trim("text") != "")
@@ -119,6 +123,12 @@ def train(spark: SparkSession, lines: DataFrame) -> tuple[list[tuple[str, str, f
     return found, dict(zip(families, map(float, fit.interceptVector)))
 
 
+def wording_pairs() -> list[list[str]]:
+    """The distinct word pairs of every known wording."""
+    words = [re.findall(r"[^\W_]+", wording.lower()) for wording in chain.from_iterable(NOTICES.values())]
+    return [sorted({" ".join(p) for p in zip(w, w[1:])} or set(w)) for w in words]
+
+
 def telling_pairs() -> list[str]:
     """Word pairs of which every confirmed paragraph holds at least one.
 
@@ -126,34 +136,82 @@ def telling_pairs() -> list[str]:
     more than that it must hold one; the longest pairs are the rarest in other texts.
     """
     found = set()
-    for wording in chain.from_iterable(NOTICES.values()):
-        words = re.findall(r"[^\W_]+", wording.lower())
-        pairs = sorted({" ".join(p) for p in zip(words, words[1:])} or set(words), key=lambda p: (-len(p), p))
-        found.update(pairs[:len(pairs) - math.ceil(MIN_SHARED * len(pairs)) + 1])
+    for pairs in wording_pairs():
+        found.update(sorted(pairs, key=lambda p: (-len(p), p))[:len(pairs) - math.ceil(MIN_SHARED * len(pairs)) + 1])
     return sorted(found)
 
 
-def possible_notices(lines: DataFrame) -> DataFrame:
-    """The paragraphs that the comparison with known wordings could confirm.
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def _strings(values: Iterable[str]) -> Column:
+    return F.array(*map(F.lit, values))
+
+
+def _notice_lines(lines: Column) -> Column:
+    """``first, last`` of the shortest runs of lines that hold most of a known wording, in order and without overlap."""
+    wordings, telling = wording_pairs(), _strings(telling_pairs())
+    every = _strings(sorted(set(chain.from_iterable(wordings))))
+    needed = F.array(*[F.struct(_strings(w).alias("pairs"), F.lit(math.ceil(MIN_SHARED * len(w))).alias("least")) for w in wordings])
+
+    def known(words: Column) -> Column:
+        # Pairs within each line, and the pair across the break before it.
+        return F.transform(words, lambda w, i: F.struct(
+            F.array_intersect(_pairs(w), every).alias("own"),
+            F.array_intersect(F.array(F.concat_ws(" ", F.try_element_at(F.get(words, i - 1), F.lit(-1)), F.get(w, F.lit(0)))), every)
+            .alias("joint")))
+
+    def held(pairs: Column) -> Column:
+        return F.arrays_overlap(pairs, telling) & F.exists(
+            needed, lambda w: F.size(F.array_intersect(w["pairs"], pairs)) >= w["least"])
+
+    def run(found: Column, first: Column, count: Column) -> Column:
+        after = F.slice(found, first + 2, count - 1)
+        return F.concat(F.get(found, first)["own"], F.flatten(F.transform(after, lambda k: F.concat(k["joint"], k["own"]))))
+
+    def last(found: Column, first: Column) -> Column:
+        counts = F.filter(F.sequence(F.lit(1), F.lit(MAX_LINES)), lambda n: _let(run(found, first, n), held))
+        return F.when(_let(run(found, first, F.lit(MAX_LINES)), held), first + F.get(counts, F.lit(0)) - 1)
+
+    def runs(found: Column) -> Column:
+        ends = F.transform(found, lambda k, i: F.struct(i.alias("first"), last(found, i).alias("last")))
+        return _let(F.filter(ends, lambda r: r["last"].isNotNull()), apart)
+
+    def apart(ends: Column) -> Column:
+        # A run is the shortest if the next one to start doesn't end at the same line.
+        shortest = F.filter(ends, lambda r, i: ~F.coalesce(F.get(ends, i + 1)["last"] == r["last"], F.lit(False)))
+        return F.aggregate(shortest, F.array().cast("array<struct<first:int,last:int>>"), lambda kept, r: F.when(
+            F.coalesce(F.try_element_at(kept, F.lit(-1))["last"] >= r["first"], F.lit(False)), kept).otherwise(F.array_append(kept, r)))
+
+    return _let(F.transform(lines, _tokens), lambda words: _let(known(words), runs))
+
+
+def possible_notices(docs: DataFrame) -> DataFrame:
+    """``doc_id, paragraph, text``: the paragraphs that hold most of a known wording, by the number of their first line.
 
-    Only those containing the longest word of some telling pair are split into words.
+    Only texts containing the longest word of some telling pair are split into words.
     """
     low = F.lower("text")
     words = sorted({max(pair.split(), key=len) for pair in telling_pairs()})
-    return lines.filter(reduce(or_, [low.contains(w) for w in words])).filter(F.arrays_overlap(_pairs(_tokens(F.col("text"))), F.array(*map(F.lit, telling_pairs()))))
+    lines = docs.select("doc_id", F.col("text").cast("string").alias("text")) \
+        .filter(reduce(or_, [low.contains(w) for w in words])).select("doc_id", F.split("text", "\n").alias("lines"))
+    return lines.select("doc_id", "lines", F.explode(_notice_lines(F.col("lines"))).alias("run")).select(
+        "doc_id", F.col("run.first").alias("paragraph"),
+        F.array_join(F.slice("lines", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1), "\n").alias("text"))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
     """Licence notices: ``doc_id, paragraph, family, probability, shared, text``, one row per confirmed paragraph.
 
     ``shared`` is the part of the closest known wording that the paragraph holds.
-    Null and empty texts have no paragraphs; repeated rows of one ``doc_id`` are
+    ``paragraph`` is the number of its first line, from 0. Null and empty texts have none; repeated rows of one ``doc_id`` are
     reported once.
     """
     spark = docs.sparkSession
-    lines = paragraphs(docs.select("doc_id", "text"))
-    found, intercepts = train(spark, lines)
-    lines = checkpointed(possible_notices(lines), "notices")
+    found, intercepts = train(spark, lines_of(docs.select("doc_id", "text")))
+    lines = checkpointed(possible_notices(docs), "notices")
     weights = spark.createDataFrame(found, "gram string, family string, weight double")
     telling = weights.select("gram").distinct()
     gram = F.explode(ngrams(F.col("text"))).alias("gram")
