@@ -63,6 +63,20 @@ def test_contexts_of_known_identifiers_find_unknown_ones(spark):
     assert found[101] == found[102] == []
 
 
+def test_long_plain_and_grouped_secrets(spark):
+    # Made-up credentials and account numbers.
+    long = "eyJ0" + "aB3-_x" * 30 + ".c2ln" + "Zz9" * 20
+    secrets = {1: ("token = ", long, " end"), 2: ('secret: "', "open sesame", '" he said'), 3: ("Password: ", "swordfish", ", then log in"),
+               4: ("token = ", "DE89 3704 0044 0532 0130 00", " is it"), 5: ("contact: ", "GB29 NWBK 6016 1331 9268 19", ". Bye"),
+               6: ("contact: ", long, " bye"), 7: ("IBAN: ", "FR14 2004 1010 0505 0001 3M02 606", "\nbye")}
+    rows = [(i, "".join(parts)) for i, parts in secrets.items()] + [(i, f"contact: user{i}@example.org bye") for i in range(100, 140)]
+    rows += [(8, "the token was lost in 2020 300 times"), (9, "password:")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in identifiers.redact(docs).collect()}
+    assert {i: clean[i] for i in secrets} == {i: f"{a}[OTHER]{b}" for i, (a, _, b) in secrets.items()}
+    assert (clean[8], clean[9]) == (rows[-2][1], rows[-1][1])
+
+
 def test_redaction_keeps_the_rest(spark):
     rows = [(1, "mail a@b.org or 😀 8.8.8.8.", "en"), (2, None, "de"), (3, "nothing", None), (4, "+4111111111111111", "fr")]
     got = {r.doc_id: (r.text, r.start) for r in identifiers.redact(

@@ -2,8 +2,9 @@
 
 Four formats are matched by pattern (e-mail addresses, IP addresses, payment
 cards, phone numbers). They seed a search for identifiers of unknown format:
-every word with a digit is a candidate, and what stands before it is its
-context. Contexts that mostly introduce known identifiers gain confidence,
+every word with a digit is a candidate, as are short groups of digits and
+letters in a row and whatever is assigned to a password or the like, and what
+stands before it is its context. Contexts that mostly introduce known identifiers gain confidence,
 candidates gain score from confident contexts, and both are updated in turn over
 the graph of contexts and candidates. Candidates that end with a high score are
 identifiers as well. Everything runs as DataFrame expressions.
@@ -27,10 +28,17 @@ FORMATS = {
 _NEEDS = {"email": "@", "phone": "+"}
 _BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]{1,2})"
 OTHER = "other"
-CANDIDATE = r"(?<![\w@%+/.-])[A-Za-z_@%+/.-]*+[0-9][\w@%+/.-]*+"
-CANDIDATE_CHARS = (6, 64)
+_START = r"(?<![\w@%+/.-])"
+_GROUP = r"(?=[A-Za-z]*+[0-9])[A-Za-z0-9]{1,5}+"
+# Numbers printed in groups, such as bank accounts; a group of four capitals may stand between those with digits.
+GROUPS = rf"{_START}{_GROUP}(?:\x20(?:[A-Z]{{4}}\x20)?{_GROUP}(?![\w@%+/-]|\.\w))++"
+CANDIDATE = rf"{GROUPS}|{_START}[A-Za-z_@%+/.-]*+[0-9][\w@%+/.-]*+"
+MIN_CHARS = 6
 # Contexts that introduce secrets by their wording; they start with full confidence.
-SEED_CONTEXT = r"(?:password|passwd|secret|token|api[_-]?key)\s*[=:]\s*[\"']?$"
+SEED = r"(?i:password|passwd|secret|token|api[_-]?key|iban)\s*+[=:]\s*+[\"']?+"
+SEED_CONTEXT = rf"{SEED}$"
+# What follows them: all between quotes, groups, or one word without the punctuation after it.
+SECRET = rf"{SEED}(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|{GROUPS}|[^\s\"'<>]*[^\s\"'<>,;:.)\]}}])"
 ROUNDS = 3
 MIN_SCORE = 0.8
 
@@ -81,11 +89,23 @@ def known_spans(text: Column, kind: str) -> Column:
 
 
 def _candidates(text: Column) -> Column:
-    """Words with a digit and what introduces them: the last word before, with an assignment or quote mark."""
-    sized = F.filter(spans(text, CANDIDATE), lambda s: F.length(s["value"]).between(*CANDIDATE_CHARS))
-    return F.when(text.rlike("[0-9]"), F.transform(sized, lambda s: F.struct(
-        s["start"].alias("start"), s["end"].alias("end"), s["value"].alias("value"),
-        F.regexp_replace(F.lower(F.regexp_extract(s["gap"], r"(\S+\s*[=:]?\s*[\"'(]?)$", 1)), "[0-9]+", "9").alias("context"))))
+    """Possible identifiers and what introduces them: the last word before, with an assignment or quote mark."""
+    def candidate(start: Column, end: Column, value: Column, before: Column) -> Column:
+        return F.struct(start.alias("start"), end.alias("end"), value.alias("value"),
+                        F.regexp_replace(F.lower(before), "[0-9]+", "9").alias("context"))
+
+    def secret(s: Column) -> Column:
+        before = F.regexp_extract(s["value"], f"^{SEED}", 0)
+        return candidate(s["start"] + F.length(before), s["end"], F.substring(s["value"], F.length(before) + 1, F.length(s["value"])), before)
+
+    none = F.array().cast("array<struct<start:int,end:int,value:string,context:string>>")
+    sized = F.filter(spans(text, CANDIDATE), lambda s: F.length(s["value"]) >= MIN_CHARS)
+    words = F.when(text.rlike("[0-9]"), F.transform(sized, lambda s: candidate(
+        s["start"], s["end"], s["value"], F.regexp_extract(s["gap"], r"(\S+\s*[=:]?\s*[\"'(]?)$", 1)))).otherwise(none)
+    secrets = F.transform(spans(text, SECRET), secret)
+    both = F.transform(F.array(secrets), lambda found: F.concat(found, F.filter(
+        words, lambda w: ~F.exists(found, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))))[0]
+    return F.when(text.rlike(SEED), both).otherwise(words)
 
 
 def confident_candidates(graph: DataFrame, rounds: int = ROUNDS, min_score: float = MIN_SCORE) -> DataFrame:
