@@ -56,3 +56,12 @@ def test_clauses_are_scored_as_a_whole():
     grammar = toxicity.Grammar({"you": "target", "not": "negation", "said": "report", "hurt": "threat"}, {"idiot": "insult"})
     kinds = grammar.clause_kinds("You idiots! He said idiot. You are not an idiot; I hurt my foot. I hurt you")
     assert kinds == ["insult, at target", "insult, reported", "insult, at target, negated", "threat, at target"]
+
+
+def test_threats_before_and_after_their_target(spark):
+    # Made-up threats.
+    grammar = toxicity.train(spark.createDataFrame([], "doc_id long, text string, label int"))
+    for text in ("I will hurt you", "You will burn", "he deserves to be shot"):
+        assert grammar.clause_kinds(text) == ["threat, at target"], text
+    assert grammar.clause_kinds("You will not burn") == ["threat, at target, negated"]
+    assert grammar.clause_kinds("The toast will burn. You will see") == []

@@ -39,7 +39,7 @@ MAX_STEMS = 2_000
 LEXICON = {
     "insult": ["idiot*", "moron*", "scum*", "stupid*", "pathetic*", "worthless*", "disgusting*", "trash*",
                "loser*", "clown*"],
-    "threat": ["kill*", "hurt*", "destroy*", "murder*", "burn*", "shoot*"],
+    "threat": ["kill*", "hurt*", "destroy*", "murder*", "burn*", "shoot*", "shot"],
     "target": ["you", "your", "yours", "he", "she", "they", "them", "him", "her", "those", "du", "dich", "ihr",
                "tu", "vous", "ils", "usted", "ellos"],
     "negation": ["not", "no", "never", "none", "isn't", "aren't", "nicht", "kein*", "nie", "pas", "jamais", "nunca"],
@@ -54,7 +54,7 @@ Arcs = Mapping[tuple[str, str], str]
 # (state, word class) -> state; a class without an arc leaves the state as it is.
 TRANSDUCERS: dict[str, Arcs] = {
     "insult": {("none", "insult"): "insult", ("insult", "insult"): "insults"},
-    "threat": {("none", "threat"): "open", ("open", "target"): "threat"},
+    "threat": {("none", "threat"): "open", ("open", "target"): "threat", ("none", "target"): "aimed", ("aimed", "threat"): "threat"},
     "target": {("none", "target"): "at target"},
     "negation": {("none", "negation"): "negating", ("negating", "insult"): "negated", ("negating", "threat"): "negated"},
     "report": {("none", "report"): "reporting", ("reporting", "insult"): "reported", ("reporting", "threat"): "reported"},
@@ -106,7 +106,7 @@ class Grammar:
                 state = self.machine[state][name]
         if state[0] == "none" and state[1] != "threat":
             return None
-        return ", ".join(s for s in state if s not in ("none", "open", "negating", "reporting"))
+        return ", ".join(s for s in state if s not in ("none", "open", "aimed", "negating", "reporting"))
 
     def clause_kinds(self, text: str | None) -> list[str]:
         """Kinds of all matching clauses of a whole text. Only clauses holding an insult or threat are read."""
