@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urna.llm import decontaminate, identifiers, language, licences, packing, quality, simhash, topk, toxicity
+from urna.llm import (
+    decontaminate,
+    hyperminhash,
+    identifiers,
+    language,
+    licences,
+    packing,
+    quality,
+    ranking,
+    simhash,
+    topk,
+    toxicity,
+    whitening,
+)
 from urna.llm.labels import held_out
 from urna.sources.lake import read_table
 
@@ -90,3 +103,20 @@ def personal_identifiers(spark: SparkSession, base_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every paragraph of the documents that is a known licence notice, with its family."""
     return licences.scan_licences(read_table(spark, base_dir, "documents"))
+
+
+def whitened_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 16 main components of every vector, whitened; each distinct vector counts once in the fit."""
+    vectors = whitening.whole_vectors(read_table(spark, base_dir, "embeddings"), "vec_id", "embedding", 64, 1_000_000)
+    return whitening.whiten(vectors, 16).withColumnRenamed("id", "vec_id") \
+        .withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def ranked_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 10 documents that match each benchmark item's words best."""
+    return ranking.rank_documents(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), 10)
+
+
+def similar_document_groups(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Groups of documents that share four fifths of their two-word shingles, one document of each marked to keep."""
+    return hyperminhash.near_duplicates(read_table(spark, base_dir, "documents"), 80)
