@@ -3,9 +3,20 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
-from urna.plans.ingest import DEFAULT_VOTE_LAYOUT, VOTE_LAYOUTS, check_layouts, harmonise_votes
+from urna.plans.ingest import (
+    DEFAULT_TURNOUT_LAYOUT,
+    DEFAULT_VOTE_LAYOUT,
+    TURNOUT_COLUMNS,
+    TURNOUT_LAYOUTS,
+    VOTE_COLUMNS,
+    VOTE_LAYOUTS,
+    check_layouts,
+    harmonise_votes,
+)
 from urna.sources.csv_scan import read_family_csv
+from urna.sources.lake import TURNOUT, VOTES, read_table
 
 
 def _write(path, header, rows):
@@ -72,7 +83,18 @@ def test_each_year_needs_its_own_columns_only(spark, tmp_path):
     _write(tmp_path / "votacao_candidato_munzona_2000_AC.csv",
            common + ["DS_SITUACAO_CANDIDATURA", "QT_VOTOS_NOMINAIS"], [["2000", *values, "DEFERIDO", "60"]])
     alone = read_family_csv(spark, str(later), "votes")
-    check_layouts(alone, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, "votes")
+    check_layouts(alone, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, VOTE_COLUMNS, "votes")
     assert [r.votes_won_z for r in harmonise_votes(alone).collect()] == [70]
     with pytest.raises(ValueError, match="2000.*QT_VOTOS_NOMINAIS_VALIDOS"):
-        check_layouts(read_family_csv(spark, str(tmp_path), "votes"), VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, "votes")
+        check_layouts(read_family_csv(spark, str(tmp_path), "votes"), VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, VOTE_COLUMNS, "votes")
+
+
+def test_columns_of_every_year_are_needed_in_every_year(spark, sf001):
+    for table, year, column, *layouts in (
+            (VOTES, "2008", "DS_SIT_TOT_TURNO", VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, VOTE_COLUMNS),
+            (TURNOUT, "2016", "QT_APTOS", TURNOUT_LAYOUTS, DEFAULT_TURNOUT_LAYOUT, TURNOUT_COLUMNS)):
+        rows = read_table(spark, sf001, table)
+        check_layouts(rows, *layouts, table)
+        lacking = rows.withColumn(column, F.when(F.col("ANO_ELEICAO") != year, F.col(column)))
+        with pytest.raises(ValueError, match=f"'{year}', '{column}'"):
+            check_layouts(lacking, *layouts, table)

@@ -12,7 +12,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import chain
 
 import numpy as np
@@ -29,18 +28,19 @@ class Design:
     levels: dict[str, list[int]]  # per factor, the terms of its levels
 
 
-def designs(samples: Sequence[DataFrame], intercept: str,
+def designs(cells: DataFrame, samples: Sequence[Column], intercept: str,
             regressors: Sequence[tuple[list[str], list[str]]]) -> list[Design]:
-    """The design of each sample for its (numeric, factor) columns; levels are those the sample holds."""
-    seen = [rows.select(
-        F.lit(k).alias("model"),
-        F.array(*[F.when(~F.col(c).cast("double").isin(0.0, 1.0), F.lit(c)) for c in numeric]).cast("array<string>").alias("other"),
-        F.array(*[F.concat(F.lit(f"{i}="), F.col(f).cast("string")) for i, f in enumerate(factors)]).cast("array<string>").alias("level"))
-        for k, (rows, (numeric, factors)) in enumerate(zip(samples, regressors))]
-    found = reduce(DataFrame.unionByName, seen) \
-        .select("model", F.explode(F.concat(F.transform("level", lambda v: F.concat(F.lit("level "), v)),
-                                            F.transform("other", lambda v: F.concat(F.lit("other "), v)))).alias("v")) \
-        .filter(F.col("v").isNotNull()).distinct().collect()
+    """The design of each sample for its (numeric, factor) columns; levels are those the sample holds.
+
+    A sample is a condition on ``cells``.
+    """
+    seen = []
+    for k, (sample, (numeric, factors)) in enumerate(zip(samples, regressors)):
+        marks = [F.when(~F.col(c).cast("double").isin(0.0, 1.0), F.lit(f"other {c}")) for c in numeric]
+        marks += [F.concat(F.lit(f"level {i}="), F.col(f).cast("string")) for i, f in enumerate(factors)]
+        seen += [F.when(sample, F.struct(F.lit(k).alias("model"), mark.alias("v"))) for mark in marks]
+    found = cells.select(F.explode(F.array(*seen)).alias("s")).select("s.*").filter(F.col("v").isNotNull()).distinct().collect() \
+        if seen else []
     values = {(r.model, r.v) for r in found}
     out = []
     for k, (numeric, factors) in enumerate(regressors):
@@ -68,27 +68,33 @@ def linear_predictor(entries: Column, beta: np.ndarray) -> Column:
                        lambda acc, e: acc + F.element_at(coef, e["i"] + 1) * e["v"])
 
 
-Part = tuple[DataFrame, Design, Column, Column, Mapping[str, Column], Mapping[str, Column]]
+Part = tuple[Column, Design, Column, Column, Mapping[str, Column], Mapping[str, Column]]
 
 
-def cross_products(parts: Sequence[Part]) -> list[tuple[np.ndarray, np.ndarray, dict[str, float]]]:
-    """``X'diag(weight)X``, ``X'response`` and further sums and maxima of several models, in one Spark job.
+def cross_products(cells: DataFrame, parts: Sequence[Part]) -> list[tuple[np.ndarray, np.ndarray, dict[str, float]]]:
+    """``X'diag(weight)X``, ``X'response`` and further sums and maxima of several models, in one scan of ``cells``.
 
-    A part is ``(rows, design, weight, response, sums, maxima)``.
+    A part is ``(sample, design, weight, response, sums, maxima)``, its sample a condition on ``cells``.
     """
-    emitted = []
-    for k, (rows, design, weight, response, sums, maxima) in enumerate(parts):
+    def products(k: int, part: Part) -> Column:
+        sample, design, weight, response, sums, maxima = part
+
         def entry(i: Column, j: Column, x: Column) -> Column:
-            return F.struct(i.cast("int").alias("i"), j.cast("int").alias("j"), x.cast("double").alias("x"))
-
-        bound = rows.select(design.entries.alias("e"), weight.alias("w"), response.alias("r"),
-                            *[c.alias(n) for n, c in [*sums.items(), *maxima.items()]])
-        pairs = F.flatten(F.transform("e", lambda a: F.transform(
-            "e", lambda b: entry(a["i"], b["i"], a["v"] * b["v"] * F.col("w")))))
-        singles = F.transform("e", lambda a: entry(a["i"], F.lit(-1), a["v"] * F.col("r")))
-        further = F.array(*[entry(F.lit(-1), F.lit(j), F.col(n)) for j, n in enumerate([*sums, *maxima])])
-        emitted.append(bound.select(F.lit(k).alias("model"), F.explode(F.concat(pairs, singles, further)).alias("s")))
-    total = reduce(DataFrame.unionByName, emitted).select("model", "s.*").groupBy("model", "i", "j") \
+            return F.struct(F.lit(k).alias("model"), i.cast("int").alias("i"), j.cast("int").alias("j"), x.cast("double").alias("x"))
+
+        def of_cell(c: Column) -> Column:
+            pairs = F.flatten(F.transform(c["e"], lambda a: F.transform(
+                c["e"], lambda b: entry(a["i"], b["i"], a["v"] * b["v"] * c["w"]))))
+            singles = F.transform(c["e"], lambda a: entry(a["i"], F.lit(-1), a["v"] * c["r"]))
+            return F.concat(pairs, singles, F.transform(c["more"], lambda x, j: entry(F.lit(-1), j, x)))
+
+        # The cell's values are bound once, so that its many products don't compute them anew.
+        cell = F.struct(design.entries.alias("e"), weight.alias("w"), response.alias("r"),
+                        F.array(*[x.cast("double") for x in [*sums.values(), *maxima.values()]]).cast("array<double>").alias("more"))
+        return F.flatten(F.transform(F.when(sample, F.array(cell)).otherwise(F.filter(F.array(cell), lambda c: F.lit(False))), of_cell))
+
+    emitted = F.concat(*[products(k, part) for k, part in enumerate(parts)])
+    total = cells.select(F.explode(emitted).alias("s")).select("s.*").groupBy("model", "i", "j") \
         .agg(F.sum("x").alias("x"), F.max("x").alias("most")).collect()
     out = []
     for _, design, _, _, sums, maxima in parts:

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urna.operators.distributions import normal_two_sided_p, t_two_sided_p
@@ -56,11 +56,16 @@ class FitResult:
     separated: bool = False
 
 
-def _sample(cells: DataFrame, spec: ModelSpec) -> DataFrame:
-    """The spec's cells: subset filter, then listwise deletion on the model's own columns."""
+def _sample(cells: DataFrame, spec: ModelSpec) -> Column:
+    """Which cells the spec uses: subset filter, then listwise deletion on the model's own columns."""
+    used = F.lit(True)
     for column, value in (spec.subset or {}).items():
-        cells = cells.filter(F.col(column) == value)
-    return cells.dropna(subset=spec.columns)
+        used &= F.col(column).eqNullSafe(F.lit(value))
+    for column in spec.columns:
+        used &= F.col(column).isNotNull()
+        if cells.schema[column].dataType.typeName() in ("float", "double"):
+            used &= ~F.isnan(column)
+    return used
 
 
 def _result(spec, names, beta_full, se_full, stat_full, p_full, n, p, stats, separated=False):
@@ -153,23 +158,31 @@ class _Newton:
     loglik: float = math.nan
 
 
-def _fit_logits(samples: Sequence[DataFrame], found: Sequence[Design], starts: Sequence[_Newton],
+def _near_maximum(linear: np.ndarray) -> np.ndarray:
+    """A start for a logit from the linear fit of its 0/1 outcome: the logistic curve rises by a quarter at its middle."""
+    start = 4 * linear
+    start[0] -= 2
+    return start
+
+
+def _fit_logits(cells: DataFrame, specs: Sequence[ModelSpec], found: Sequence[Design], starts: Sequence[_Newton],
                 max_iter: int = 100, tol: float = 1e-10) -> None:
-    """Newton-Raphson for several logits at once, each step one pass over their cells."""
-    w, sy = F.col("__w").cast("double"), F.col("__y") * F.col("__w")
+    """Newton-Raphson for several logits at once, each step one scan of the cells."""
+    w = F.col("__w").cast("double")
     for _ in range(max_iter):
         open_ = [k for k, s in enumerate(starts) if not s.converged and not s.separated]
         if not open_:
             return
         parts = []
         for k in open_:
+            sy = F.col(specs[k].outcome).cast("double") * w
             eta = linear_predictor(found[k].entries, starts[k].beta)
             mu = F.lit(1.0) / (F.lit(1.0) + F.exp(-eta))
             # log(1 + exp(eta)) without overflow
             softplus = F.greatest(eta, F.lit(0.0)) + F.log1p(F.exp(-F.abs(eta)))
-            parts.append((samples[k], found[k], w * mu * (F.lit(1.0) - mu), sy - w * mu,
+            parts.append((_sample(cells, specs[k]), found[k], w * mu * (F.lit(1.0) - mu), sy - w * mu,
                           {"ll": sy * eta - w * softplus}, {"eta": F.abs(eta)}))
-        for k, (info, score, extra) in zip(open_, cross_products(parts)):
+        for k, (info, score, extra) in zip(open_, cross_products(cells, parts)):
             s = starts[k]
             s.info, s.loglik = info[np.ix_(s.keep, s.keep)], extra["ll"]
             if extra["eta"] > MAX_PREDICTOR:
@@ -197,10 +210,10 @@ def fit_many(frame: DataFrame, specs: Sequence[ModelSpec]) -> list[FitResult]:
     """
     columns = list(dict.fromkeys(c for s in specs for c in [*s.columns, *(s.subset or {})]))
     cells = checkpointed(frame.groupBy(*columns).agg(F.count(F.lit(1)).alias("__w")), "cells")
-    samples = [_sample(cells, s).withColumn("__y", F.col(s.outcome).cast("double")) for s in specs]
-    found = designs(samples, INTERCEPT, [(s.numeric, s.factors) for s in specs])
-    w, y = F.col("__w").cast("double"), F.col("__y")
-    sums = cross_products([(rows, d, w, y * w, {"yy": y * y * w}, {}) for rows, d in zip(samples, found)])
+    samples = [_sample(cells, s) for s in specs]
+    found = designs(cells, samples, INTERCEPT, [(s.numeric, s.factors) for s in specs])
+    w, outcomes = F.col("__w").cast("double"), [F.col(s.outcome).cast("double") for s in specs]
+    sums = cross_products(cells, [(rows, d, w, y * w, {"yy": y * y * w}, {}) for rows, d, y in zip(samples, found, outcomes)])
     results: dict[int, FitResult] = {}
     logits: dict[int, _Newton] = {}
     for k, (spec, design, (gram, xty, extra)) in enumerate(zip(specs, found, sums)):
@@ -208,17 +221,18 @@ def fit_many(frame: DataFrame, specs: Sequence[ModelSpec]) -> list[FitResult]:
         if n <= 0:
             raise ValueError(f"{spec.name}: empty model sample")
         keep = ~aliased_from_gram(gram)
+        kept = gram[np.ix_(keep, keep)]
+        beta = np.linalg.solve(kept, xty[keep])
         if spec.family == "gaussian":
-            kept = gram[np.ix_(keep, keep)]
-            beta = np.linalg.solve(kept, xty[keep])
             rss = float(extra["yy"] - 2.0 * beta @ xty[keep] + beta @ kept @ beta)
             results[k] = _ols_result(spec, design.names, keep, beta, kept, rss, float(extra["yy"] - xty[0] ** 2 / n), n)
         elif spec.family == "binomial":
-            logits[k] = _Newton(keep, np.zeros(len(design.names)), n,
-                                separated=_level_decides(spec, design, gram, xty))
+            start = np.zeros(len(design.names))
+            start[keep] = _near_maximum(beta)
+            logits[k] = _Newton(keep, start, n, separated=_level_decides(spec, design, gram, xty))
         else:
             raise ValueError(f"unknown family {spec.family!r}")
-    _fit_logits([samples[k] for k in logits], [found[k] for k in logits], list(logits.values()))
+    _fit_logits(cells, [specs[k] for k in logits], [found[k] for k in logits], list(logits.values()))
     for k, s in logits.items():
         names = found[k].names
         results[k] = _separated_result(specs[k], names, s.n) if s.separated else \

@@ -66,6 +66,10 @@ TURNOUT_COUNTS = {
     "t_null_votes_z": "QT_VOTOS_NULOS",
 }
 
+# What every year's files must hold, beside the columns that moved.
+VOTE_COLUMNS = [*ID_TOTAL_PARTS, "DS_CARGO", "CD_MUNICIPIO", "DS_SIT_TOT_TURNO"]
+TURNOUT_COLUMNS = [*ID_AREA_PARTS, "DS_CARGO", "CD_MUNICIPIO", *TURNOUT_COUNTS.values()]
+
 REGISTRY_ATTRIBUTES = {
     "cand_status2": "DS_DETALHE_SITUACAO_CAND",
     "gender": "DS_GENERO",
@@ -91,17 +95,22 @@ def _with_layout_columns(raw: DataFrame, layouts: dict, default) -> DataFrame:
     return raw.withColumns({c: F.lit(None).cast("string") for c in sorted(known - set(raw.columns))})
 
 
-def check_layouts(raw: DataFrame, layouts: dict, default, what: str) -> None:
+def check_layouts(raw: DataFrame, layouts: dict, default, columns: Sequence[str], what: str) -> None:
     """Fail the run when a year lacks a column that its own layout expects.
 
+    ``columns`` are needed in every year, beside those that moved between years.
     A column missing from a year's files is null in all rows of that year, so one
     count per year shows it. Null tokens are text and count as present.
     """
     rows = _with_layout_columns(raw, layouts, default)
+    year = F.col("ANO_ELEICAO")
     present = rows.groupBy("ANO_ELEICAO").agg(
-        *[F.count(by_year(F.col("ANO_ELEICAO"), layouts, default, field)).alias(field) for field in vars(default)])
-    missing = [(r["ANO_ELEICAO"], getattr(layouts.get(r["ANO_ELEICAO"], default), field))
-               for r in present.collect() for field in vars(default) if r[field] == 0]
+        *[F.count(by_year(year, layouts, default, field)).alias(field) for field in vars(default)],
+        *[F.count(F.col(c) if c in rows.columns else F.lit(None)).alias(c) for c in columns])
+    missing = []
+    for r in present.collect():
+        names = {field: getattr(layouts.get(r["ANO_ELEICAO"], default), field) for field in vars(default)} | {c: c for c in columns}
+        missing += [(r["ANO_ELEICAO"], name) for field, name in names.items() if r[field] == 0]
     if missing:
         raise ValueError(f"{what}: expected columns missing from a year's layout: {sorted(missing)}")
 
@@ -113,8 +122,7 @@ def harmonise_votes(raw: DataFrame, extra: Sequence[str] = ()) -> DataFrame:
 
     Repeats and republished rows are all kept.
     """
-    require_columns(raw, set(ID_TOTAL_PARTS) | {"DS_CARGO", "CD_MUNICIPIO", "DS_SIT_TOT_TURNO",
-                                                "src_file", "src_row"}, "votes")
+    require_columns(raw, [*VOTE_COLUMNS, "src_file", "src_row"], "votes")
     raw = _with_layout_columns(raw, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT)
     tok = VOTES_NULL_TOKENS
     mayors = raw.filter(F.col("DS_CARGO") == VOTES_MAYOR)
@@ -149,8 +157,7 @@ def load_votes(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def harmonise_turnout(raw: DataFrame) -> DataFrame:
     """Mayor turnout rows in one layout, keyed by zone; repeats kept."""
-    require_columns(raw, set(ID_AREA_PARTS) | {"DS_CARGO", "CD_MUNICIPIO", "src_file", "src_row"}
-                    | set(TURNOUT_COUNTS.values()), "turnout")
+    require_columns(raw, [*TURNOUT_COLUMNS, "src_file", "src_row"], "turnout")
     raw = _with_layout_columns(raw, TURNOUT_LAYOUTS, DEFAULT_TURNOUT_LAYOUT)
     tok = TURNOUT_NULL_TOKENS
     mayors = raw.filter(F.col("DS_CARGO") == TURNOUT_MAYOR)
@@ -276,14 +283,14 @@ def ingest_votes(spark: SparkSession, base_dir: str, out_dir: str | None = None)
     table is returned as written.
     """
     raw = read_table(spark, base_dir, VOTES)
-    check_layouts(raw, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, "votes")
+    check_layouts(raw, VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, VOTE_COLUMNS, "votes")
     return written_by_year(harmonise_votes(raw), out_dir, "votes")
 
 
 def ingest_turnout(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Harmonise every year's mayor turnout rows and write them partitioned by year."""
     raw = read_table(spark, base_dir, TURNOUT)
-    check_layouts(raw, TURNOUT_LAYOUTS, DEFAULT_TURNOUT_LAYOUT, "turnout")
+    check_layouts(raw, TURNOUT_LAYOUTS, DEFAULT_TURNOUT_LAYOUT, TURNOUT_COLUMNS, "turnout")
     return written_by_year(harmonise_turnout(raw), out_dir, "turnout")
 
 
