@@ -226,11 +226,13 @@ def promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets share at least ``percent`` of their union."""
-    shared = F.size(F.array_intersect("shingles", "other_shingles"))
-    return _with_both(pairs, sets, ["shingles"]).withColumn("shared", shared) \
-        .filter(100 * F.col("shared") >= percent * (F.size("shingles") + F.size("other_shingles") - F.col("shared"))) \
-        .select("src", "dst")
+    """The pairs whose full sets share at least ``percent`` of their union. Only sets that are in a pair are moved."""
+    ends = checkpointed(pairs, "pairs").select("src", "dst", F.explode(F.array("src", "dst")).alias("digest"))
+    both = ends.join(sets, "digest").groupBy("src", "dst").agg(F.collect_list("shingles").alias("sets")) \
+        .select("src", "dst", F.get("sets", F.lit(0)).alias("a"), F.get("sets", F.lit(1)).alias("b"))
+    shared = F.size(F.array_intersect("a", "b"))
+    return both.withColumn("shared", shared) \
+        .filter(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))).select("src", "dst")
 
 
 def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
@@ -249,7 +251,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = checkpointed(rows.filter("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "distinct")
     members = checkpointed(band_members(distinct), "bands")
-    wanted = members.select("digest").distinct().join(distinct, "digest").select(F.col("first_id").alias("doc_id"))
+    wanted = checkpointed(members.select("digest").distinct().join(distinct, "digest").select(F.col("first_id").alias("doc_id")), "wanted")
     sets = checkpointed(shingle_sets(docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi"))
                         .dropDuplicates(["digest"]), "shingles")
 
