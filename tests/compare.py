@@ -12,10 +12,10 @@ TABLES = ("cand_zone_votes", "zone_turnout", "candidacies", "muni_codes", "muni_
           "elections", "electorate_profiles")
 
 
-def duckdb_result(data_dir: str, sql: str) -> pd.DataFrame:
+def duckdb_result(data_dir: str, sql: str, tables=TABLES) -> pd.DataFrame:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
+    for t in tables:
         path = os.path.join(data_dir, f"{t}.parquet")
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).fetchdf()

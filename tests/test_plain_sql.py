@@ -3,14 +3,15 @@
 import pytest
 
 from compare import diff, duckdb_result
-from urna.plans import audit, contests, current, electorate, geo, ingest, models, panel, plain_sql, quality, races
+from urna.plans import audit, contests, council, current, electorate, geo, history, ingest, models, panel, plain_sql, quality, races
 
-MODULES = (ingest, audit, panel, geo, models, races, quality, current, electorate, contests)
+MODULES = (ingest, audit, panel, geo, models, races, quality, current, electorate, contests, history, council)
 # Each job with a statement: LOAD_VOTES_SQL states load_votes, and so on.
 SQL = {name[:-len("_SQL")].lower(): getattr(plain_sql, name)
        for name in dir(plain_sql) if name.endswith("_SQL") and not name.startswith("_")}
 # Checked in test_streaming, with landing files of its own.
 SQL.pop("race_standings")
+SQL.pop("lead_changes")
 
 
 def library_function(name):

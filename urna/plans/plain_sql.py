@@ -554,17 +554,22 @@ SELECT ANO_ELEICAO AS year,
 FROM candidacies GROUP BY ANO_ELEICAO
 """
 
+_VOTE_VERSIONS = f"""
+SELECT ANO_ELEICAO, NR_TURNO, CD_ELEICAO, SG_UE, NR_ZONA, CD_CARGO, NR_CANDIDATO,
+       {_whole(_tok("CASE WHEN ANO_ELEICAO = '2000' THEN QT_VOTOS_NOMINAIS_VALIDOS ELSE QT_VOTOS_NOMINAIS END", VT))} AS votes,
+       try_strptime(DT_GERACAO || ' ' || HH_GERACAO, '%d/%m/%Y %H:%M:%S') AS published_at,
+       ingested_at, src_file, src_row
+FROM cand_zone_votes
+"""
+_VERSION_ORDER = "published_at DESC NULLS LAST, ingested_at DESC, src_file DESC, src_row DESC"
+
 _LATEST_VOTES = f"""
 SELECT ANO_ELEICAO, NR_TURNO, CD_ELEICAO, SG_UE, NR_ZONA, CD_CARGO, NR_CANDIDATO, votes,
        published_at, src_file, src_row FROM (
   SELECT *, row_number() OVER (
            PARTITION BY ANO_ELEICAO, NR_TURNO, CD_ELEICAO, SG_UE, NR_ZONA, CD_CARGO, NR_CANDIDATO
-           ORDER BY published_at DESC NULLS LAST, ingested_at DESC, src_file DESC, src_row DESC) AS rn
-  FROM (SELECT ANO_ELEICAO, NR_TURNO, CD_ELEICAO, SG_UE, NR_ZONA, CD_CARGO, NR_CANDIDATO,
-               {_whole(_tok("CASE WHEN ANO_ELEICAO = '2000' THEN QT_VOTOS_NOMINAIS_VALIDOS ELSE QT_VOTOS_NOMINAIS END", VT))} AS votes,
-               try_strptime(DT_GERACAO || ' ' || HH_GERACAO, '%d/%m/%Y %H:%M:%S') AS published_at,
-               ingested_at, src_file, src_row
-        FROM cand_zone_votes))
+           ORDER BY {_VERSION_ORDER}) AS rn
+  FROM ({_VOTE_VERSIONS}))
 WHERE rn = 1
 """
 
@@ -706,3 +711,50 @@ SELECT year, cause, count(*) AS n_rows, count(DISTINCT id_cand) AS n_candidates,
   coalesce(sum(votes_won_z), 0)::BIGINT AS votes
 FROM orphans GROUP BY year, cause
 """
+
+
+def _standings_at_each(time: str) -> str:
+    """The standings of every mayoral race at each of its times, each computed from all versions up to then."""
+    race = "ANO_ELEICAO, NR_TURNO, CD_ELEICAO, SG_UE"
+    return f"""
+WITH versions AS (SELECT * FROM ({_VOTE_VERSIONS}) WHERE CD_CARGO = '11'),
+moments AS (SELECT DISTINCT {race}, {time} AS moment FROM versions),
+known AS (SELECT m.moment, v.*, row_number() OVER (PARTITION BY {race}, m.moment, NR_ZONA, NR_CANDIDATO ORDER BY {_VERSION_ORDER}) AS rn
+          FROM moments m JOIN versions v USING ({race}) WHERE v.{time} IS NULL OR v.{time} <= m.moment),
+zones AS (SELECT {race}, moment, count(DISTINCT NR_ZONA) AS zones_reported FROM known GROUP BY ALL),
+totals AS (SELECT {race}, moment, NR_CANDIDATO, coalesce(sum(votes), 0) AS votes FROM known WHERE rn = 1 GROUP BY ALL),
+ranked AS (SELECT *, sum(votes) OVER (PARTITION BY {race}, moment) AS total_votes,
+                  row_number() OVER (PARTITION BY {race}, moment ORDER BY votes DESC, NR_CANDIDATO) AS place FROM totals)
+SELECT ANO_ELEICAO AS year, NR_TURNO AS round, CD_ELEICAO AS id_tse_elet, SG_UE AS id_tse_loca, r.moment,
+       NR_CANDIDATO AS leader_ballot, votes AS leader_votes, total_votes, zones_reported
+FROM ranked r JOIN zones z USING ({race}) WHERE place = 1 AND r.moment IS NOT DISTINCT FROM z.moment
+"""
+
+
+RACE_RESULTS_HISTORY_SQL = f"""
+SELECT * EXCLUDE (moment), moment AS valid_from,
+       lead(moment) OVER (PARTITION BY year, round, id_tse_elet, id_tse_loca ORDER BY moment NULLS FIRST) AS valid_to
+FROM ({_standings_at_each("published_at")})
+"""
+
+LEAD_CHANGES_SQL = f"""
+SELECT * EXCLUDE (moment, zones_reported), moment AS changed_at FROM (
+  SELECT *, lag(leader_ballot) OVER (PARTITION BY year, round, id_tse_elet, id_tse_loca ORDER BY moment) AS previous_ballot
+  FROM ({_standings_at_each("ingested_at")}))
+WHERE previous_ballot IS DISTINCT FROM leader_ballot
+"""
+
+COUNCIL_LIST_QUOTA_SQL = f"""
+WITH listed AS (
+  SELECT ANO_ELEICAO, CD_ELEICAO, SG_UE, NR_CANDIDATO, max(CASE WHEN DS_GENERO = 'FEMININO' THEN 1 ELSE 0 END) AS woman
+  FROM candidacies WHERE DS_CARGO = 'VEREADOR' GROUP BY ALL),
+won AS (SELECT ANO_ELEICAO, CD_ELEICAO, SG_UE, NR_CANDIDATO, sum(votes) AS votes
+        FROM ({_LATEST_VOTES}) WHERE CD_CARGO = '13' GROUP BY ALL),
+counted AS (SELECT l.*, coalesce(w.votes, 0) AS votes
+            FROM listed l LEFT JOIN won w USING (ANO_ELEICAO, CD_ELEICAO, SG_UE, NR_CANDIDATO))
+SELECT ANO_ELEICAO AS year, CD_ELEICAO AS id_tse_elet, SG_UE AS id_tse_loca, substr(NR_CANDIDATO, 1, 2) AS party,
+       count(*) AS n_candidates, sum(woman) AS n_women, CASE WHEN 10 * sum(woman) >= 3 * count(*) THEN 1 ELSE 0 END AS quota_met,
+       count(*) FILTER (woman = 1 AND votes = 0) AS n_women_no_votes,
+       coalesce(sum(votes) FILTER (woman = 1), 0) AS women_votes, sum(votes) AS list_votes
+FROM counted GROUP BY ALL
+"""

@@ -4,14 +4,15 @@ Landing files (vote rows in the landed-table shape) are read as a file stream.
 Each micro-batch is merged into the persistent current-votes table (see
 ``urna.plans.current``): the batch is reduced to one row per key and written
 as that batch's slice of the table's log. The stream's checkpoint records
-which files each batch took, so a stopped run restarts where it left off, and
-rewriting a batch's slice on replay repeats nothing. Since the current value
+which files each batch took, so a stopped run restarts where it left off.
+Slices are named after the rows they hold: a replayed batch rewrites its own,
+and a stream with a new checkpoint never replaces those of an earlier one. Since the current value
 of a key is the maximum version over all slices, late rows always apply and
 the final table does not depend on arrival order.
 
 After each merge, the standings of the mayoral races the batch touched are
 recomputed from the current table and written as that batch's slice of the
-standings log; the latest slice per race is the race's current standing.
+standings log; the newest slice with a race holds its current standing.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.operators.grouping import first_per_key
-from urna.plans.current import (VOTE_COLUMNS, latest_votes, merge_votes, read_current,
+from urna.plans.current import (VOTE_COLUMNS, batch_name, latest_votes, merge_votes, read_current,
                                 read_log, vote_versions)
 
 MAYOR_OFFICE_CODE = "11"
@@ -51,11 +52,12 @@ def _standings_path(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/standings"
 
 
-def process_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
+def process_batch(batch: DataFrame, table_dir: str) -> None:
     """Merge one micro-batch and refresh the standings of the races it touched."""
     spark = batch.sparkSession
     versions = vote_versions(batch)
-    merge_votes(versions, table_dir, batch_id)
+    name = batch_name(versions)
+    merge_votes(versions, table_dir, name)
     touched = batch.filter(F.col("CD_CARGO") == MAYOR_OFFICE_CODE).select(*RACE_KEY).distinct()
     # Only the touched years' folders of the log are read (a handful of values).
     years = [r[0] for r in touched.select("ANO_ELEICAO").distinct().collect()]
@@ -63,8 +65,8 @@ def process_batch(batch: DataFrame, batch_id: int, table_dir: str) -> None:
     # The race columns are part of the vote key, so restricting the log to the
     # touched races before taking the latest version per key is exact.
     current = latest_votes(log.join(touched, RACE_KEY, "left_semi"))
-    race_standings(current).write.mode("overwrite") \
-        .parquet(f"{_standings_path(table_dir)}/batch={batch_id}")
+    race_standings(current).withColumn("counted_at", F.current_timestamp()).write.mode("overwrite") \
+        .parquet(f"{_standings_path(table_dir)}/batch={name}")
 
 
 def stream_current_votes(spark: SparkSession, landing_dir: str, table_dir: str,
@@ -76,7 +78,7 @@ def stream_current_votes(spark: SparkSession, landing_dir: str, table_dir: str,
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch) \
         .parquet(landing_dir)
     query = (stream.writeStream
-             .foreachBatch(lambda df, batch_id: process_batch(df, batch_id, table_dir))
+             .foreachBatch(lambda df, _: process_batch(df, table_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
@@ -89,8 +91,7 @@ def current_votes(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def live_standings(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The current standings: each race's most recent slice of the standings log."""
-    log = spark.read.option("basePath", _standings_path(table_dir)) \
-        .parquet(f"{_standings_path(table_dir)}/batch=*")
-    return first_per_key(log, ["year", "round", "id_tse_elet", "id_tse_loca"], ["batch"],
-                         latest=True).drop("batch")
+    """The current standings: each race's newest slice of the standings log."""
+    log = spark.read.parquet(f"{_standings_path(table_dir)}/batch=*")
+    return first_per_key(log, ["year", "round", "id_tse_elet", "id_tse_loca"], ["counted_at"],
+                         latest=True).drop("counted_at")
