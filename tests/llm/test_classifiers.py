@@ -65,3 +65,28 @@ def test_threats_before_and_after_their_target(spark):
         assert grammar.clause_kinds(text) == ["threat, at target"], text
     assert grammar.clause_kinds("You will not burn") == ["threat, at target, negated"]
     assert grammar.clause_kinds("The toast will burn. You will see") == []
+
+
+def test_softened_clauses_weigh_less(spark, sf1):
+    # Made-up insults and threats, said, denied and reported; scored without training and as the documents teach it.
+    plain = ["You are an idiot", "They are idiots", "I will kill you"]
+    soft = ["You are not an idiot", "He said they are idiots", "I will not kill you", "She never called you stupid"]
+    untrained = toxicity.train(spark.createDataFrame([], "doc_id long, text string, label int"))
+    for grammar in (untrained, toxicity.train(queries.labelled_documents(spark, sf1, "toxic"))):
+        scores = {t: grammar.probability(grammar.clause_kinds(t)) for t in plain + soft}
+        assert min(scores[t] for t in plain) >= 0.7 > max(scores[t] for t in soft), scores
+        both = grammar.probability(grammar.clause_kinds(". ".join(plain + soft)))
+        assert both >= max(scores.values())
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    # Each text opens with the same long header; its own language shows only later.
+    header, words = "lorem ipsum dolor sit amet " * 200, {"en": "the cat and the dog that were here ", "de": "der Hund und die Katze waren nicht hier "}
+    rows = [(i, header + words[name] * 100, name) for i, name in enumerate(["en", "de"] * 10)]
+    model = language.train(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert model.predict([header + words["de"] * 100, words["en"], words["de"]])[0] == ["de", "en", "de"]
+
+
+def test_words_repeat_only_if_all_of_them_is_equal():
+    same, other = (quality.shape_ngrams(f"a {w} b").tolist() for w in ("longwording longwording", "longwording longwordish"))
+    assert same != other and other == quality.shape_ngrams("a firstwording otherwordish b").tolist()

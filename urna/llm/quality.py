@@ -35,6 +35,7 @@ _KIND[_MARKS] = np.arange(4, 4 + len(_MARKS))
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _MIX = np.uint64(0x9E3779B97F4A7C15)
+_BASE, _INVERSE = np.uint64(0x5851F42D4C957F2D), np.uint64(pow(0x5851F42D4C957F2D, -1, 2**64))
 
 
 def shape_ngrams(text: str | None) -> np.ndarray:
@@ -46,10 +47,11 @@ def shape_ngrams(text: str | None) -> np.ndarray:
         return np.zeros(1, np.int64)
     ends = np.flatnonzero(~space[:-1] & space[1:])
     length = ends - starts + 1
-    head = np.lib.stride_tricks.sliding_window_view(raw, 8)[starts].view("<u8").ravel()
-    head = head & (np.uint64(0xFFFFFFFFFFFFFFFF) >> (8 * (8 - np.minimum(length, 8))).astype(np.uint64))
+    # A word's hash is the difference of two running sums, shifted to where words start.
+    sums = np.cumsum(np.cumprod(np.full(len(raw), _BASE)) * raw)
+    words = (sums[ends] - sums[starts - 1]) * np.cumprod(np.full(len(raw), _INVERSE))[starts]
     again = np.zeros(len(starts), np.uint64)
-    again[1:] = (head[1:] == head[:-1]) & (length[1:] == length[:-1])
+    again[1:] = (words[1:] == words[:-1]) & (length[1:] == length[:-1])
     lines = np.cumsum(raw == 10)[starts]
     opens = np.ones(len(starts), np.uint64)
     opens[1:] = lines[1:] != lines[:-1]
@@ -161,7 +163,10 @@ def train(labelled: DataFrame, max_rows: int = MAX_LABELLED) -> LinearModel:
 
 
 def score(docs: DataFrame, model: LinearModel) -> DataFrame:
-    """``doc_id`` and the probability ``score`` of label 1 for every row; null texts count as empty."""
+    """``doc_id`` and the probability ``score`` of label 1 for every row.
+
+    Null texts count as empty, repeated rows are scored as often as they occur, and other columns are ignored.
+    """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             margins = np.array([model.margin(shape_ngrams(t)) for t in batch["text"]])

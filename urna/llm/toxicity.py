@@ -3,9 +3,11 @@
 A lexicon assigns words to classes: insults, threats, targets (whom a clause is
 about), negations and reported speech. Five small transducers each follow one of
 these through a clause; composed, they form one machine whose final state names
-the kind of clause it read, such as "insult at a target, negated". A kind's
+the kind of clause it read, such as "insult, at target, negated". A kind's
 weight is the log ratio of how often toxic and clean documents contain it, so a
-clause counts for what it says as a whole and not for single words.
+clause counts for what it says as a whole and not for single words. Negation and
+reported speech take weight off all kinds alike. Where few documents show what a
+kind is worth, its weight stays near a starting value.
 
 Insults are learned as word stems: beginnings of words that occur, in many
 different contexts, almost only in toxic documents. They join a short general
@@ -22,7 +24,7 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from urna.llm.labels import bounded_sample
@@ -33,7 +35,10 @@ MAX_LABELLED = 20_000
 # How surprising (G-squared statistic) a stem's lean towards toxic documents must be, and its least odds there.
 MIN_SURPRISE = 32.0
 MIN_ODDS = 20.0
-MAX_STEMS = 2_000
+# Weights that parts of a clause start with, and how many documents count as much as they do.
+START = {"insult": 3.0, "insults": 4.0, "threat": 4.0, "at target": 1.0}
+SOFTENING = {"negated": -6.0, "reported": -6.0}
+START_ROWS = 20
 
 # General words per class; a final * marks a stem.
 LEXICON = {
@@ -83,6 +88,7 @@ class Grammar:
     words: dict[str, str]
     stems: dict[str, str]
     weights: dict[str, float] = field(default_factory=dict)
+    softening: dict[str, float] = field(default_factory=lambda: dict(SOFTENING))
     prior: float = 0.0
 
     def __post_init__(self) -> None:
@@ -142,9 +148,16 @@ class Grammar:
     def __getstate__(self) -> dict:
         return self.__dict__ | {"_finder": None}
 
+    def weight(self, kind: str) -> float:
+        """What a clause of this kind adds to the log odds; never less than nothing."""
+        parts = kind.split(", ")
+        plain = [p for p in parts if p not in self.softening]
+        full = self.weights.get(", ".join(plain), sum(START[p] for p in plain))
+        return max(0.0, full + sum(self.softening[p] for p in parts if p in self.softening))
+
     def probability(self, kinds: Iterable[str]) -> float:
         """Probability that a document with these clauses is toxic; each kind counts once."""
-        odds = self.prior + sum(self.weights.get(k, self.weights.get("other", 0.0)) for k in set(kinds))
+        odds = self.prior + sum(map(self.weight, set(kinds)))
         return float(1 / (1 + np.exp(-np.clip(odds, -30, 30))))
 
 
@@ -177,7 +190,7 @@ def toxic_stems(sample: DataFrame, min_surprise: float = MIN_SURPRISE, min_odds:
     t, c = F.col("toxic"), F.col("clean")
     surprise = 2 * (t * F.log(t / ((t + c) * share)) + F.when(c > 0, c * F.log(c / ((t + c) * (1 - share)))).otherwise(0))
     kept = counted.filter((surprise >= min_surprise) & (t / toxic_rows >= min_odds * (c + 0.5) / clean_rows)) \
-        .orderBy(F.desc("toxic"), "stem").limit(MAX_STEMS)
+        .select("stem", "toxic")
     return _shortest_telling({r["stem"]: r["toxic"] for r in kept.collect()})
 
 
@@ -210,29 +223,38 @@ def train(labelled: DataFrame, max_rows: int = MAX_LABELLED) -> Grammar:
             yield pd.DataFrame({"label": batch["label"], "kinds": [sorted(set(grammar.clause_kinds(t))) for t in batch["text"]]})
 
     read = checkpointed(sample.select("label", "text").mapInPandas(kinds, "label int, kinds array<string>"), "kinds")
-    by_kind = read.select("label", F.explode(F.concat("kinds", F.when(F.size("kinds") > 0, F.array(F.lit("other")))
-                                                      .otherwise(F.array(F.lit("nothing"))))).alias("kind")) \
-        .groupBy("kind").pivot("label", [0, 1]).count().fillna(0).collect()
+
+    def all_softened(modifier: str) -> Column:
+        return F.when((F.size("kinds") > 0) & F.forall("kinds", lambda k: k.contains(modifier)), F.lit(modifier))
+
+    by_kind = read.select("label", F.explode(F.concat("kinds", F.array(F.lit("all"), *map(all_softened, SOFTENING)))).alias("kind")) \
+        .filter("kind is not null").groupBy("kind").pivot("label", [0, 1]).count().fillna(0).collect()
     rows = {r["kind"]: (r["0"], r["1"]) for r in by_kind}
-    totals = [rows.get("other", (0, 0))[i] + rows.get("nothing", (0, 0))[i] for i in (0, 1)]
+    clean, toxic = rows.pop("all", (0, 0))
+    grammar.prior = float(np.log((toxic + 1) / (clean + 1)))
 
-    def weight(clean: int, toxic: int) -> float:
-        return float(np.log((toxic + 0.5) / (totals[1] + 1)) - np.log((clean + 0.5) / (totals[0] + 1)))
+    def learned(start: float, seen: tuple[int, int], value: float) -> float:
+        return (START_ROWS * start + sum(seen) * value) / (START_ROWS + sum(seen))
 
-    grammar.weights = {kind: weight(*n) for kind, n in rows.items() if kind != "nothing"}
-    grammar.weights.setdefault("other", weight(0, 0))
-    # A kind seen in few rows says no less than any match does.
     for kind, n in rows.items():
-        if sum(n) < 20 and kind != "nothing":
-            grammar.weights[kind] = max(grammar.weights[kind], grammar.weights["other"])
-    grammar.prior = float(np.log((totals[1] + 1) / (totals[0] + 1)))
+        parts = kind.split(", ")
+        if not set(parts) & set(SOFTENING):
+            ratio = float(np.log((n[1] + 0.5) / (toxic + 1)) - np.log((n[0] + 0.5) / (clean + 1)))
+            grammar.weights[kind] = learned(sum(START[p] for p in parts), n, ratio)
+    # Documents with nothing but softened clauses show how much of a clause's weight is left.
+    usual = max(grammar.weights.values(), default=START["insult"])
+    for modifier, start in SOFTENING.items():
+        n = rows.get(modifier, (0, 0))
+        left = float(np.log((n[1] + 0.5) / (n[0] + 0.5))) - grammar.prior
+        grammar.softening[modifier] = learned(start, n, min(0.0, left - usual))
     return grammar
 
 
 def score(docs: DataFrame, grammar: Grammar) -> DataFrame:
     """``doc_id``, the probability ``score`` that the text is toxic, and ``clauses``, the kinds of its matching clauses.
 
-    Every row is scored over its whole text; null and empty texts match nothing.
+    Every row is scored over its whole text, repeated ones as often as they occur;
+    null and empty texts match nothing and other columns are ignored.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
