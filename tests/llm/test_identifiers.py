@@ -82,3 +82,10 @@ def test_redaction_keeps_the_rest(spark):
     got = {r.doc_id: (r.text, r.start) for r in identifiers.redact(
         spark.createDataFrame(rows, "doc_id long, text string, start string")).collect()}
     assert got == {1: ("mail [EMAIL] or 😀 [IP].", "en"), 2: (None, "de"), 3: ("nothing", None), 4: ("+[CARD]", "fr")}
+
+
+def test_redaction_of_many_and_overlapping_identifiers(spark):
+    # Made-up addresses and numbers.
+    rows = [(1, "é😀 10.0.0.1," * 2_000), (2, "4111 1111 1111 1111 and a@b.org" + " x" * 2000 + " 8.8.8.8")]
+    got = {r.doc_id: r.text for r in identifiers.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {1: "é😀 [IP]," * 2_000, 2: "[CARD] and [EMAIL]" + " x" * 2000 + " [IP]"}

@@ -12,6 +12,8 @@ identifiers as well. Everything runs as DataFrame expressions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,23 +41,63 @@ SEED = r"(?i:password|passwd|secret|token|api[_-]?key|iban)\s*+[=:]\s*+[\"']?+"
 SEED_CONTEXT = rf"{SEED}$"
 # What follows them: all between quotes, groups, or one word without the punctuation after it.
 SECRET = rf"{SEED}(?:(?<=\")[^\"\n]++(?=\")|(?<=')[^'\n]++(?=')|{GROUPS}|[^\s\"'<>]*[^\s\"'<>,;:.)\]}}])"
+# The last word of what stands before a candidate, with an assignment or quote mark.
+LAST_WORD = r"\S+\s*[=:]?\s*[\"'(]?$"
+# Elements that are looked back on one by one in a running sum.
+BLOCK = 1024
+# Characters of a text that are searched for a place in it.
+CHUNK = 512
 ROUNDS = 3
 MIN_SCORE = 0.8
 
 
+def _let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is computed once."""
+    return F.transform(F.array(value), body)[0]
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column], levels: int = 3) -> Column:
+    """Each element combined with all before it, as a running sum or maximum.
+
+    Blocks of elements are combined first, and what they give is run up the same
+    way, so that no element looks back further than its own block. The levels
+    allow for more elements than a text can have matches.
+    """
+    if levels == 0:
+        return values
+
+    def total(part: Column) -> Column:
+        return F.reduce(F.slice(part, F.lit(2), F.size(part)), F.get(part, F.lit(0)), combine)
+
+    def run(v: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(v) - 1) / BLOCK).cast("int")), lambda b: total(F.slice(v, b * BLOCK + 1, F.lit(BLOCK))))
+        return _let(running(blocks, combine, levels - 1), lambda done: F.transform(v, lambda x, i: up_to(v, done, i)))
+
+    def up_to(v: Column, done: Column, i: Column) -> Column:
+        own = total(F.slice(v, i - i % BLOCK + 1, i % BLOCK + 1))
+        return F.when(i < BLOCK, own).otherwise(combine(F.get(done, F.floor(i / BLOCK).cast("int") - 1), own))
+
+    return _let(values, lambda v: F.when(F.size(v) > 1, run(v)).otherwise(v))
+
+
+def _before(gap: Column) -> Column:
+    """The end of a gap, with the last word in it whole."""
+    end = F.substring(gap, -48, 48)
+    return F.when((F.length(gap) > 48) & end.rlike(f"^{LAST_WORD}"), gap).otherwise(end)
+
+
 def spans(text: Column, pattern: str) -> Column:
     """``start, end, value, gap`` of all matches, in code points; ``gap`` is the end of the text before the match."""
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.split(text, pattern, -1)
-    pieces = F.zip_with(gaps, matches, lambda g, m: F.struct(
-        F.length(g).alias("skip"), F.length(m).alias("size"), m.alias("value"), F.substring(g, -48, 48).alias("gap")))
-    span = "struct<start:int,end:int,value:string,gap:string>"
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("found"))
-    return F.aggregate(F.filter(pieces, lambda p: p["value"].isNotNull()), begin, lambda seen, p: F.struct(
-        (seen["at"] + p["skip"] + p["size"]).alias("at"),
-        F.array_append(seen["found"], F.struct(
-            (seen["at"] + p["skip"]).alias("start"), (seen["at"] + p["skip"] + p["size"]).alias("end"),
-            p["value"].alias("value"), p["gap"].alias("gap")).cast(span)).alias("found")))["found"]
+
+    def placed(found: Column) -> Column:
+        pieces = F.zip_with(F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found)), found, lambda g, m: F.struct(
+            (F.length(g) + F.length(m)).alias("skip"), F.length(m).alias("size"), m.alias("value"), _before(g).alias("gap")))
+        return _let(pieces, lambda p: F.zip_with(p, running(F.transform(p, lambda x: x["skip"]), lambda a, b: a + b), lambda x, end: F.struct(
+            (end - x["size"]).alias("start"), end.alias("end"), x["value"].alias("value"), x["gap"].alias("gap"))))
+
+    return _let(matches, lambda found: F.when(F.size(found) > 0, placed(found)).otherwise(
+        F.array().cast("array<struct<start:int,end:int,value:string,gap:string>>")))
 
 
 def _digits(value: Column) -> Column:
@@ -88,8 +130,11 @@ def known_spans(text: Column, kind: str) -> Column:
     return F.when(needed, plain).otherwise(F.array().cast("array<struct<start:int,end:int>>"))
 
 
-def _candidates(text: Column) -> Column:
-    """Possible identifiers and what introduces them: the last word before, with an assignment or quote mark."""
+def _candidates(text: Column, likely: str, introduced: str) -> Column:
+    """Possible identifiers and what introduces them: the last word before, with an assignment or quote mark.
+
+    ``likely`` and ``introduced`` are columns with the spans of CANDIDATE and of SECRET.
+    """
     def candidate(start: Column, end: Column, value: Column, before: Column) -> Column:
         return F.struct(start.alias("start"), end.alias("end"), value.alias("value"),
                         F.regexp_replace(F.lower(before), "[0-9]+", "9").alias("context"))
@@ -99,10 +144,10 @@ def _candidates(text: Column) -> Column:
         return candidate(s["start"] + F.length(before), s["end"], F.substring(s["value"], F.length(before) + 1, F.length(s["value"])), before)
 
     none = F.array().cast("array<struct<start:int,end:int,value:string,context:string>>")
-    sized = F.filter(spans(text, CANDIDATE), lambda s: F.length(s["value"]) >= MIN_CHARS)
+    sized = F.filter(likely, lambda s: F.length(s["value"]) >= MIN_CHARS)
     words = F.when(text.rlike("[0-9]"), F.transform(sized, lambda s: candidate(
-        s["start"], s["end"], s["value"], F.regexp_extract(s["gap"], r"(\S+\s*[=:]?\s*[\"'(]?)$", 1)))).otherwise(none)
-    secrets = F.transform(spans(text, SECRET), secret)
+        s["start"], s["end"], s["value"], F.regexp_extract(s["gap"], LAST_WORD, 0)))).otherwise(none)
+    secrets = F.transform(introduced, secret)
     both = F.transform(F.array(secrets), lambda found: F.concat(found, F.filter(
         words, lambda w: ~F.exists(found, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))))[0]
     return F.when(text.rlike(SEED), both).otherwise(words)
@@ -136,8 +181,9 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
     one ``doc_id`` are taken for copies of a document. An empty table gives no rows.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    found = docs.select("doc_id", *[known_spans(text, kind).alias(kind) for kind in FORMATS], _candidates(text).alias("c"))
-    found = checkpointed(found, "identifiers")
+    placed = docs.select("doc_id", text.alias("text"), *[known_spans(text, kind).alias(kind) for kind in FORMATS],
+                         spans(text, CANDIDATE).alias("likely"), spans(text, SECRET).alias("introduced"))
+    found = checkpointed(placed.select("doc_id", *FORMATS, _candidates(F.col("text"), "likely", "introduced").alias("c")), "identifiers")
     known = F.concat(*FORMATS)
     mentions = found.filter(F.size("c") > 0).select("doc_id", F.explode(F.transform("c", lambda c: F.struct(
         c["start"].alias("start"), c["end"].alias("end"), c["value"].alias("value"), c["context"].alias("context"),
@@ -172,12 +218,23 @@ def redact(docs: DataFrame) -> DataFrame:
     marked = found.select("doc_id", F.array_sort(F.concat(*map(marks, [*FORMATS, OTHER]))).alias("__marks")) \
         .filter(F.size("__marks") > 0).dropDuplicates(["doc_id"])
     text = F.col("text")
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
-    cut = F.aggregate("__marks", begin, lambda seen, m: F.when(m["end"] <= seen["at"], seen).otherwise(F.struct(
-        m["end"].alias("at"),
-        F.when(m["start"] < seen["at"], seen["parts"]).otherwise(F.concat(seen["parts"], F.array(
-            F.substring(text, seen["at"] + 1, m["start"] - seen["at"]), F.concat(F.lit("["), m["kind"], F.lit("]"))))).alias("parts"))))
-    whole = F.transform(F.array(cut), lambda c: F.concat(
-        F.array_join(c["parts"], ""), F.substring(text, c["at"] + 1, F.length(text))))[0]
+
+    def between(chunks: Column, start: Column, end: Column) -> Column:
+        first = F.floor(start / CHUNK).cast("int")
+        near = F.array_join(F.slice(chunks, first + 1, F.ceil(end / CHUNK).cast("int") - first), "")
+        return F.when(end > start, F.substring(near, start - first * CHUNK + 1, end - start)).otherwise("")
+
+    def cut(chunks: Column, ends: Column) -> Column:
+        # A mark inside an earlier one vanishes; one that begins there only takes the rest of its text away.
+        def part(m: Column, i: Column) -> Column:
+            done = F.when(i > 0, F.get(ends, i - 1)).otherwise(0)
+            return F.when(m["start"] >= done, F.concat(between(chunks, done, m["start"]), F.lit("["), m["kind"], F.lit("]"))).otherwise("")
+
+        return F.concat(F.array_join(F.transform("__marks", part), ""), between(chunks, F.element_at(ends, -1), F.length(text)))
+
+    # The text is cut into chunks once, so that a place in it is found without counting from its start.
+    ends = running(F.transform("__marks", lambda m: m["end"]), lambda a, b: F.greatest(a, b))
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    whole = _let(chunks, lambda c: _let(ends, lambda e: cut(c, e)))
     return docs.join(marked, "doc_id", "left") \
         .withColumn("text", F.when(F.col("__marks").isNull(), text).otherwise(whole)).select(*docs.columns)
