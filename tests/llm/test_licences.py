@@ -41,6 +41,33 @@ def test_wrapped_headers(spark):
     assert [r.text for r in found if r.doc_id == 1001] == ["\n".join(bsd.split("\n")[:2])]
 
 
+def test_related_licences_and_denials(spark):
+    # Made-up sentences around the usual wordings.
+    gnu = "This program is free software: you can redistribute it and/or modify it under the terms of the GNU {} as published"
+    texts = {
+        1000: ("LGPL", gnu.format("Lesser General Public License")), 1001: ("AGPL", gnu.format("Affero General Public License")),
+        1002: ("GPL", gnu.format("General Public License")), 1003: ("CC-BY-SA", "Text licensed under CC BY-SA 4.0."),
+        1004: ("CC-BY-ND", "Photos are licensed under CC BY-ND 4.0"), 1005: ("CC-BY", "licensed under CC BY 4.0, see below"),
+        1006: ("CC-BY-NC-ND", "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License"),
+        1007: ("CC-BY-SA", "This work is licensed under a Creative Commons Attribution-ShareAlike 3.0 License"),
+        1008: (None, "This work is not licensed under the MIT License"), 1009: (None, "The tool was never released under the MIT license."),
+        1010: ("LGPL", gnu.format("Lesser General Public License").replace(" ", "\n * ")),
+        1011: ("MIT", "The parser is licensed under the MIT License, which is not long."),
+        1012: (None, "It is no longer licensed under the GNU General Public License"),
+    }
+    rows = [(i, f"{FILLER} {i}\n{FILLER}\nplain words number {i}") for i in range(200)] + [(i, t) for i, (_, t) in texts.items()]
+    found = {r.doc_id: r.family for r in licences.scan_licences(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: family for i, (family, _) in texts.items() if family}
+
+
+def test_many_notices_in_a_long_text(spark):
+    text = f"{FILLER}\nReleased under\nthe MIT License.\n" * 5_000
+    docs = spark.createDataFrame([(None, text), (2, FILLER)], "doc_id long, text string")
+    found = licences.scan_licences(docs).collect()
+    assert sorted(r.paragraph for r in found) == list(range(1, 15_000, 3))
+    assert {(r.doc_id, r.family, r.text) for r in found} == {(None, "MIT", "Released under\nthe MIT License.")}
+
+
 def test_documents_table(spark, sf01):
     docs = spark.read.parquet(os.path.join(sf01, "documents.parquet"))
     found = {(r.doc_id, r.paragraph) for r in licences.scan_licences(docs).collect()}

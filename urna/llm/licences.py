@@ -1,33 +1,43 @@
 """Finding licence notices in a corpus with a trained paragraph classifier.
 
-Known notice wordings, cut and varied, teach a sparse logistic regression over
-word n-grams which family a paragraph belongs to; corpus paragraphs without
-licence vocabulary teach the unknown class. A notice may be wrapped, so a
-paragraph is one line or the few lines in a row that together hold most of a
-known wording. All other lines are passed over where they are read; the
-paragraphs are joined to the few non-zero weights and summed. A prediction
-counts only if the paragraph also holds most of a known wording of its family.
-Scoring and confirmation are DataFrame expressions; the fit is Spark's own.
+Word pairs of the texts are looked up in known notice wordings. Where most pairs
+of a wording stand in their order, there may be a notice, however its lines are
+wrapped; the wording that fits best names the licence. A sparse logistic
+regression over word n-grams then reads the place with a few words around it.
+It learned the families from varied wordings, and the unknown class from other
+paragraphs and from sentences that deny a licence. Its probability of a notice is calibrated
+on rows that it was not fitted to. A notice counts if both agree on the family.
+Search, scoring and confirmation are DataFrame expressions; the fits are Spark's own.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Iterable
 from functools import reduce
-from itertools import chain
 from operator import or_
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from urna.llm.identifiers import running
 from urna.llm.labels import bounded_sample
 from urna.session import checkpointed
 
 UNKNOWN = "unknown"
+# Names of related licences; each family's usual wordings are built from them.
+GNU = {"GPL": "general", "LGPL": "lesser general", "AGPL": "affero general"}
+CREATIVE_COMMONS = {
+    "CC-BY": "attribution",
+    "CC-BY-SA": "attribution-sharealike",
+    "CC-BY-ND": "attribution-noderivatives",
+    "CC-BY-NC": "attribution-noncommercial",
+    "CC-BY-NC-SA": "attribution-noncommercial-sharealike",
+    "CC-BY-NC-ND": "attribution-noncommercial-noderivatives",
+}
 # Usual wordings of licence notices, by family (SPDX identifiers where there is one).
 NOTICES = {
     "Apache-2.0": [
@@ -35,11 +45,6 @@ NOTICES = {
         "you may not use this file except in compliance with the license",
         "released under the apache license 2.0",
     ],
-    "GPL": [
-        "this work is licensed under the gnu general public license, version 3",
-        "this program is free software: you can redistribute it and/or modify it under the terms of the gnu general public license",
-        "licensed under the gnu general public license, version 2",
-    ],
     "MIT": [
         "released under the mit license",
         "licensed under the mit license",
@@ -50,183 +55,220 @@ NOTICES = {
         "licensed under the bsd license",
     ],
     "MPL-2.0": ["this source code form is subject to the terms of the mozilla public license, v. 2.0"],
-    "CC-BY-NC": [
-        "licensed under cc by-nc 4.0",
-        "this work is licensed under a creative commons attribution-noncommercial 4.0 international license",
-    ],
-    "CC-BY": [
-        "licensed under cc by 4.0",
-        "this work is licensed under a creative commons attribution 4.0 international license",
-    ],
     "proprietary": ["all rights reserved"],
+    **{family: [
+        f"licensed under the gnu {name} public license",
+        f"this program is free software: you can redistribute it and/or modify it under the terms of the gnu {name} public license",
+        f"this library is free software; you can redistribute it and/or modify it under the terms of the gnu {name} public license",
+    ] for family, name in GNU.items()},
+    **{family: [
+        f"licensed under {family}",
+        f"licensed under a creative commons {name}",
+    ] for family, name in CREATIVE_COMMONS.items()},
 }
-# Corpus paragraphs that teach the unknown class, at most.
-MAX_UNKNOWN = 5_000
+# What turns a wording into its opposite, and the words it stands before.
+DENIALS = ["not", "never", "no longer", "neither", "not yet"]
+_DENIED = {"licensed", "released", "free", "hereby", "permitted", "subject", "all", "redistribution", "you"}
+# Corpus texts that lend words to the training rows, at most, and the words taken from each.
+MAX_UNKNOWN = 2_000
+SAMPLE_WORDS = 24
+# Words on either side of a place that the classifier reads too.
+AROUND = 4
 MIN_PROBABILITY = 0.5
-# Share of a known wording's word pairs that a paragraph must hold.
+# Share of a known wording's word pairs that a notice must hold.
 MIN_SHARED = 0.8
-# Lines that a wording may be wrapped onto; the longest one takes as many at 20 characters a line.
-MAX_LINES = 8
-_VOCABULARY = r"(?i)licen[cs]e|rights reserved|permission|redistribut|mozilla|compliance|gnu"
-
-
-def _tokens(text: Column) -> Column:
-    return F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "")
-
+# Words that may be added to or missing from a wording before its parts no longer count as one notice.
+MAX_SHIFT = 4
+_WORD = r"[\p{L}\p{N}]+"
+_VOCABULARY = r"licen[cs]e|rights reserved|permission|redistribut|mozilla|compliance|gnu"
 
-def _pairs(words: Column) -> Column:
-    return F.when(F.size(words) < 2, words).otherwise(
-        F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b)))
 
+def _tokens(folded: Column) -> Column:
+    return F.array_remove(F.split(folded, r"[^\p{L}\p{N}]+"), "")
 
-def ngrams(text: Column) -> Column:
-    """Distinct words and word pairs of a paragraph."""
-    both = F.transform(F.array(_tokens(text)), lambda w: F.array_distinct(F.concat(w, _pairs(w))))
-    return both[0]
 
+def _grams(words: Column) -> Column:
+    """Distinct words and word pairs."""
+    after = F.slice(words, F.lit(2), F.size(words))
+    pairs = F.zip_with(F.slice(words, F.lit(1), F.size(after)), after, lambda a, b: F.concat_ws(" ", a, b))
+    return F.array_distinct(F.concat(words, pairs))
 
-def lines_of(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, text``: the non-blank lines of every text."""
-    return docs.select("doc_id", F.posexplode(F.split(F.col("text").cast("string"), "\n")).alias("paragraph", "text")) \
-        .filter(F.trim("text") != "")
 
+def wordings() -> list[tuple[str, list[str]]]:
+    """Family and words of every known wording."""
+    return [(family, re.findall(r"[^\W_]+", text.lower())) for family, texts in NOTICES.items() for text in texts]
 
-def notices(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "family string, text string")
 
+def closest_family(words: list[str]) -> str:
+    """The family whose wording shares the most word pairs with ``words``; among equals, that of the longest wording."""
+    own = set(zip(words, words[1:]))
+    return max((sum(p in own for p in zip(w, w[1:])) / (len(w) - 1), len(w), family) for family, w in wordings())[2]
 
-def training_rows(spark: SparkSession, lines: DataFrame) -> DataFrame:
-    """``family, grams``: wordings whole, without any one word, and with corpus words around; and unknown paragraphs."""
-    known = notices(spark).select("family", _tokens(F.col("text")).alias("w"))
-    dropped = known.select("family", F.explode(F.sequence(F.lit(0), F.size("w"))).alias("out"), "w").select(
-        "family", F.concat(F.slice("w", F.lit(1), F.greatest(F.col("out") - 1, F.lit(0))),
-                           F.slice("w", F.col("out") + 1, F.size("w"))).alias("w"))
-    plain = bounded_sample(lines.filter(~F.col("text").rlike(_VOCABULARY)).select("text"), "text", MAX_UNKNOWN)
-    return dropped.select("family", F.array_join("w", " ").alias("text")) \
-        .unionByName(plain.select(F.lit(UNKNOWN).alias("family"), "text")) \
-        .select("family", ngrams(F.col("text")).alias("grams")).filter(F.size("grams") > 0)
 
+def telling_words() -> list[str]:
+    """Words of which every notice holds at least one.
 
-def train(spark: SparkSession, lines: DataFrame) -> tuple[list[tuple[str, str, float]], dict[str, float]]:
-    """Non-zero weights as ``(gram, family, weight)`` and each family's intercept."""
-    rows = checkpointed(training_rows(spark, lines), "training")
-    families = sorted(r[0] for r in rows.select("family").distinct().collect())
-    counts = {r["family"]: r["count"] for r in rows.groupBy("family").count().collect()}
-    label = F.array_position(F.array(*map(F.lit, families)), F.col("family")) - 1
-    balance = F.element_at(F.create_map(*[F.lit(x) for f in families for x in (f, 1.0 / counts[f])]), F.col("family"))
-    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2, vocabSize=20_000).fit(rows)
-    fit = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.002, weightCol="balance", maxIter=60).fit(
-        vocabulary.transform(rows).select("features", label.cast("double").alias("label"), balance.alias("balance")))
-    weights = fit.coefficientMatrix.toArray()
-    found = [(gram, family, float(weights[k, i])) for k, family in enumerate(families)
-             for i, gram in enumerate(vocabulary.vocabulary) if weights[k, i]]
-    return found, dict(zip(families, map(float, fit.interceptVector)))
-
-
-def wording_pairs() -> list[list[str]]:
-    """The distinct word pairs of every known wording."""
-    words = [re.findall(r"[^\W_]+", wording.lower()) for wording in chain.from_iterable(NOTICES.values())]
-    return [sorted({" ".join(p) for p in zip(w, w[1:])} or set(w)) for w in words]
-
-
-def telling_pairs() -> list[str]:
-    """Word pairs of which every confirmed paragraph holds at least one.
-
-    Of a wording's n pairs a paragraph may lack n - MIN_SHARED * n, so among one
+    Of a wording's n pairs a notice may lack n - MIN_SHARED * n, so among one
     more than that it must hold one; the longest pairs are the rarest in other texts.
     """
     found = set()
-    for pairs in wording_pairs():
-        found.update(sorted(pairs, key=lambda p: (-len(p), p))[:len(pairs) - math.ceil(MIN_SHARED * len(pairs)) + 1])
+    for _, words in wordings():
+        pairs = sorted(zip(words, words[1:]), key=lambda p: (-len(p[0] + p[1]), p))
+        found.update(max(p, key=len) for p in pairs[:len(pairs) - math.ceil(MIN_SHARED * len(pairs)) + 1])
     return sorted(found)
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once."""
-    return F.transform(F.array(value), body)[0]
-
-
-def _strings(values: Iterable[str]) -> Column:
-    return F.array(*map(F.lit, values))
+def training_rows(samples: list[list[str]]) -> list[tuple[str, str, list[str]]]:
+    """``family, kind, words``: wordings whole and without any one word, denied wordings, and other paragraphs.
 
-
-def _notice_lines(lines: Column) -> Column:
-    """``first, last`` of the shortest runs of lines that hold most of a known wording, in order and without overlap."""
-    wordings, telling = wording_pairs(), _strings(telling_pairs())
-    every = _strings(sorted(set(chain.from_iterable(wordings))))
-    needed = F.array(*[F.struct(_strings(w).alias("pairs"), F.lit(math.ceil(MIN_SHARED * len(w))).alias("least")) for w in wordings])
-
-    def known(words: Column) -> Column:
-        # Pairs within each line, and the pair across the break before it.
-        return F.transform(words, lambda w, i: F.struct(
-            F.array_intersect(_pairs(w), every).alias("own"),
-            F.array_intersect(F.array(F.concat_ws(" ", F.try_element_at(F.get(words, i - 1), F.lit(-1)), F.get(w, F.lit(0)))), every)
-            .alias("joint")))
-
-    def held(pairs: Column) -> Column:
-        return F.arrays_overlap(pairs, telling) & F.exists(
-            needed, lambda w: F.size(F.array_intersect(w["pairs"], pairs)) >= w["least"])
-
-    def run(found: Column, first: Column, count: Column) -> Column:
-        after = F.slice(found, first + 2, count - 1)
-        return F.concat(F.get(found, first)["own"], F.flatten(F.transform(after, lambda k: F.concat(k["joint"], k["own"]))))
-
-    def last(found: Column, first: Column) -> Column:
-        counts = F.filter(F.sequence(F.lit(1), F.lit(MAX_LINES)), lambda n: _let(run(found, first, n), held))
-        return F.when(_let(run(found, first, F.lit(MAX_LINES)), held), first + F.get(counts, F.lit(0)) - 1)
-
-    def runs(found: Column) -> Column:
-        ends = F.transform(found, lambda k, i: F.struct(i.alias("first"), last(found, i).alias("last")))
-        return _let(F.filter(ends, lambda r: r["last"].isNotNull()), apart)
-
-    def apart(ends: Column) -> Column:
-        # A run is the shortest if the next one to start doesn't end at the same line.
-        shortest = F.filter(ends, lambda r, i: ~F.coalesce(F.get(ends, i + 1)["last"] == r["last"], F.lit(False)))
-        return F.aggregate(shortest, F.array().cast("array<struct<first:int,last:int>>"), lambda kept, r: F.when(
-            F.coalesce(F.try_element_at(kept, F.lit(-1))["last"] >= r["first"], F.lit(False)), kept).otherwise(F.array_append(kept, r)))
-
-    return _let(F.transform(lines, _tokens), lambda words: _let(known(words), runs))
+    Wordings stand between words of the samples. One that lost the word telling
+    it from a related licence is left out.
+    """
+    rows = [(UNKNOWN, "other", words) for words in samples]
+
+    def nearby(step: int) -> list[str]:
+        sample = samples[len(rows) * step % len(samples)] if samples else []
+        at = len(rows) % max(len(sample) - AROUND + 1, 1)
+        return sample[at:at + len(rows) % (AROUND + 1)]
+
+    def add(family: str, kind: str, words: list[str]) -> None:
+        rows.append((family, kind, nearby(7) + words + nearby(11)))
+
+    for family, words in wordings():
+        for out in range(len(words) + 1):
+            variant = words[:out] + words[out + 1:]
+            if closest_family(variant) == family:
+                add(family, "notice", variant)
+                add(family, "notice", ["is", *variant])
+        at = next(i for i, w in enumerate(words) if w in _DENIED)
+        for denial in DENIALS:
+            for lead in ([], ["is"], ["was"], ["are"]):
+                add(UNKNOWN, "denied", words[:at] + lead + denial.split() + words[at:])
+    return rows
+
+
+def _class_scores(rows: DataFrame, weights: DataFrame, intercepts: list[float], by: list[str]) -> DataFrame:
+    """``by`` and ``scores``, one for each class, of rows with ``words``."""
+    # The weights belong to n-grams of the bounded training rows.
+    hits = rows.select(*by, F.explode(_grams(F.col("words"))).alias("gram")).join(F.broadcast(weights), "gram", "left")
+    return hits.groupBy(*by).agg(F.array(*[
+        F.coalesce(F.sum(F.get("weights", F.lit(k))), F.lit(0.0)) + b for k, b in enumerate(intercepts)]).alias("scores"))
+
+
+def _margin(scores: Column, unknown: int) -> Column:
+    """Log odds of all families together against the unknown class."""
+    top = F.array_max(scores)
+    total = F.aggregate(scores, F.lit(0.0), lambda a, s: a + F.exp(s - top)) - F.exp(F.get(scores, F.lit(unknown)) - top)
+    return F.log(F.greatest(total, F.lit(1e-300))) + top - F.get(scores, F.lit(unknown))
+
+
+def train(docs: DataFrame) -> tuple[list[str], DataFrame, list[float], tuple[float, float]]:
+    """Classes, weights of each n-gram, intercepts, and slope and intercept of the calibrated log odds of a notice."""
+    spark = docs.sparkSession
+    text = F.lower(F.col("text").cast("string"))
+    plain = bounded_sample(docs.select(text.alias("text")).filter(~F.col("text").rlike(_VOCABULARY)), "text", MAX_UNKNOWN)
+    # The sampled words start anywhere in their text.
+    words = plain.select(_tokens(F.col("text")).alias("w"), F.xxhash64("text").alias("h")).filter(F.size("w") > 0)
+    samples = [r[0] for r in words.select(F.slice("w", (F.pmod("h", F.size("w")) + 1).cast("int"), F.lit(SAMPLE_WORDS))).collect()]
+    made = training_rows(samples)
+    counts: dict[tuple[str, str], int] = {}
+    for family, kind, _ in made:
+        counts[family, kind] = counts.get((family, kind), 0) + 1
+    families = sorted({family for family, _, _ in made} | {UNKNOWN})
+    # Every fourth row is kept for calibration.
+    rows = checkpointed(spark.createDataFrame(
+        [(i, float(families.index(f)), 1.0 / counts[f, k], i % 4 == 3, w) for i, (f, k, w) in enumerate(made)],
+        "id int, label double, weight double, held_out boolean, words array<string>").coalesce(1), "training")
+    fitted = rows.filter("not held_out").withColumn("grams", _grams(F.col("words")))
+    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=2**31 - 1).fit(fitted)
+    fit = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.0005, weightCol="weight", maxIter=25, tol=1e-4).fit(
+        vocabulary.transform(fitted).select("features", "label", "weight"))
+    found = fit.coefficientMatrix.toArray().T
+    weights = spark.createDataFrame([(gram, [float(x) for x in found[i]]) for i, gram in enumerate(vocabulary.vocabulary) if found[i].any()],
+                                    "gram string, weights array<double>")
+    intercepts = [float(b) for b in fit.interceptVector]
+    unknown = families.index(UNKNOWN)
+    scored = _class_scores(rows.filter("held_out"), weights, intercepts, ["id", "label", "weight"])
+    curve = LogisticRegression(regParam=0.001, weightCol="weight", maxIter=10).fit(scored.select(
+        array_to_vector(F.array(_margin(F.col("scores"), unknown))).alias("features"),
+        (F.col("label") != unknown).cast("double").alias("label"), "weight"))
+    return families, weights, intercepts, (float(curve.coefficients[0]), float(curve.intercept))
+
+
+def wording_places(docs: DataFrame) -> DataFrame:
+    """Where texts hold most of a known wording: ``doc_id, text_key, start, end`` in words, ``family`` and ``shared``.
+
+    Pairs count together while the words between them are those of the wording,
+    but for MAX_SHIFT. Of overlapping places the one that fits best is kept,
+    and among equals the longest wording.
+    """
+    spark = docs.sparkSession
+    known = spark.createDataFrame(
+        [(n, family, len(w) - 1, place, a, b) for n, (family, w) in enumerate(wordings()) for place, (a, b) in enumerate(zip(w, w[1:]))],
+        "wording int, family string, size int, place int, word string, after string")
+    words = docs.select("doc_id", "text_key", _tokens(F.lower("text")).alias("word")) \
+        .withColumn("after", F.slice("word", F.lit(2), F.size("word")))
+    pairs = words.select("doc_id", "text_key", F.posexplode(F.arrays_zip("word", "after")).alias("at", "pair")) \
+        .select("doc_id", "text_key", "at", "pair.word", "pair.after")
+    hits = pairs.join(F.broadcast(known), ["word", "after"])  # a few hundred pairs
+    # Cells of twice the allowed shift, laid out twice, so that every notice lies within one.
+    cells = F.explode(F.array(*[F.floor((F.col("at") - F.col("place")) / (2 * MAX_SHIFT) + half) * 2 + int(2 * half) for half in (0.0, 0.5)]))
+    places = hits.withColumn("cell", cells).groupBy("doc_id", "text_key", "wording", "family", "size", "cell").agg(
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, place)"))).alias("held"), F.min("at").alias("start"), (F.max("at") + 2).alias("end")) \
+        .withColumn("shared", F.col("held") / F.col("size")).filter(F.col("shared") >= MIN_SHARED)
+    in_text = Window.partitionBy("doc_id", "text_key").orderBy("start", "end", "wording", "cell")
+    apart = F.coalesce(F.col("start") >= F.max("end").over(in_text.rowsBetween(Window.unboundedPreceding, -1)), F.lit(True))
+    return places.withColumn("apart", apart.cast("int")).withColumn("group", F.sum("apart").over(in_text)) \
+        .groupBy("doc_id", "text_key", "group").agg(F.max(F.struct("shared", "size", "family", "start", "end")).alias("best")) \
+        .select("doc_id", "text_key", "best.start", "best.end", "best.family", "best.shared")
 
 
 def possible_notices(docs: DataFrame) -> DataFrame:
-    """``doc_id, paragraph, text``: the paragraphs that hold most of a known wording, by the number of their first line.
+    """Places of known wordings with their lines: ``doc_id, paragraph, family, shared, text``, and the ``words`` there.
 
-    Only texts containing the longest word of some telling pair are split into words.
+    Only texts containing some telling word are split into words.
     """
     low = F.lower("text")
-    words = sorted({max(pair.split(), key=len) for pair in telling_pairs()})
-    lines = docs.select("doc_id", F.col("text").cast("string").alias("text")) \
-        .filter(reduce(or_, [low.contains(w) for w in words])).select("doc_id", F.split("text", "\n").alias("lines"))
-    return lines.select("doc_id", "lines", F.explode(_notice_lines(F.col("lines"))).alias("run")).select(
-        "doc_id", F.col("run.first").alias("paragraph"),
-        F.array_join(F.slice("lines", F.col("run.first") + 1, F.col("run.last") - F.col("run.first") + 1), "\n").alias("text"))
+    texts = docs.select("doc_id", F.col("text").cast("string").alias("text")) \
+        .filter(reduce(or_, [low.contains(w) for w in telling_words()])).withColumn("text_key", F.xxhash64("text"))
+    places = wording_places(texts).groupBy("doc_id", "text_key").agg(
+        F.array_sort(F.collect_list(F.struct("start", "end", "family", "shared"))).alias("found"))
+    both = texts.alias("t").join(places.alias("p"), F.col("t.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.col("t.text_key") == F.col("p.text_key"))) \
+        .select("t.doc_id", "text", "found", F.split(low, _WORD, -1).alias("gaps"), _tokens(low).alias("w"), F.split("text", "\n").alias("lines"))
+
+    def breaks(first: Column, last: Column) -> Column:
+        """Line breaks before the words from ``first`` to ``last``."""
+        gaps = F.array_join(F.slice("gaps", first + 1, last - first + 1), "")
+        return F.length(gaps) - F.length(F.replace(gaps, F.lit("\n"), F.lit("")))
+
+    # Counted from one place to the next, so that many places in a long text take linear time.
+    steps = F.transform("found", lambda f, i: breaks(F.when(i > 0, F.get("found", i - 1)["start"] + 1).otherwise(0), f["start"]))
+    placed = both.withColumn("first", running(steps, lambda a, b: a + b)) \
+        .select("doc_id", "gaps", "w", "lines", F.explode(F.arrays_zip("found", "first")).alias("n")) \
+        .select("doc_id", "gaps", "w", "lines", "n.found.*", F.col("n.first").alias("paragraph"))
+    begin = F.greatest(F.col("start") - AROUND, F.lit(0))
+    return placed.select(
+        "doc_id", "paragraph", "family", "shared",
+        F.array_join(F.slice("lines", F.col("paragraph") + 1, breaks(F.col("start") + 1, F.col("end") - 1) + 1), "\n").alias("text"),
+        F.slice("w", begin + 1, F.col("end") + AROUND - begin).alias("words"))
 
 
 def scan_licences(docs: DataFrame) -> DataFrame:
-    """Licence notices: ``doc_id, paragraph, family, probability, shared, text``, one row per confirmed paragraph.
+    """Licence notices: ``doc_id, paragraph, family, probability, shared, text``, one row per notice.
 
-    ``shared`` is the part of the closest known wording that the paragraph holds.
-    ``paragraph`` is the number of its first line, from 0. Null and empty texts have none; repeated rows of one ``doc_id`` are
-    reported once.
+    ``paragraph`` is the number of the notice's first line, from 0, and ``text``
+    its whole lines. ``shared`` is the part of the known wording that it holds.
+    Of several notices of one family that start in a line, the best is reported.
+    Null and empty texts have none; repeated rows are reported once; an empty table gives no rows.
     """
-    spark = docs.sparkSession
-    found, intercepts = train(spark, lines_of(docs.select("doc_id", "text")))
-    lines = checkpointed(possible_notices(docs), "notices")
-    weights = spark.createDataFrame(found, "gram string, family string, weight double")
-    telling = weights.select("gram").distinct()
-    gram = F.explode(ngrams(F.col("text"))).alias("gram")
-    hits = lines.select("doc_id", "paragraph", gram).join(telling, "gram").distinct().join(weights, "gram")
-    score = hits.groupBy("doc_id", "paragraph").agg(*[
-        (F.sum(F.when(F.col("family") == f, F.col("weight")).otherwise(0.0)) + b).alias(f) for f, b in intercepts.items()])
-    odds = F.array(*[F.struct(F.col(f"`{f}`").alias("score"), F.lit(f).alias("family")) for f in intercepts])
-    best = F.array_max(odds)
-    total = F.aggregate(odds, F.lit(0.0), lambda a, o: a + F.exp(o["score"] - best["score"]))
-    likely = score.select("doc_id", "paragraph", best["family"].alias("family"), (1 / total).alias("probability")) \
-        .filter((F.col("family") != UNKNOWN) & (F.col("probability") >= MIN_PROBABILITY))
-    wordings = notices(spark).select("family", _pairs(_tokens(F.col("text"))).alias("wording")) \
-        .groupBy("family").agg(F.collect_list("wording").alias("wordings"))
-    named = lines.join(likely, ["doc_id", "paragraph"]).join(wordings, "family")
-    shared = F.transform(F.array(_pairs(_tokens(F.col("text")))), lambda own: F.array_max(F.transform(
-        "wordings", lambda w: F.size(F.array_intersect(w, own)) / F.size(F.array_distinct(w)))))[0]
-    return named.withColumn("shared", shared).filter(F.col("shared") >= MIN_SHARED) \
-        .select("doc_id", "paragraph", "family", "probability", "shared", "text").dropDuplicates(["doc_id", "paragraph"])
+    families, weights, intercepts, (slope, shift) = train(docs)
+    kept = ["doc_id", "paragraph", "family", "shared", "text"]
+    notices = checkpointed(possible_notices(docs), "notices").withColumn("words_key", F.xxhash64("words"))
+    scored = _class_scores(notices, weights, intercepts, [*kept, "words_key"])
+    unknown = families.index(UNKNOWN)
+    named = [F.struct(F.get("scores", F.lit(k)).alias("score"), F.lit(f).alias("family")) for k, f in enumerate(families) if k != unknown]
+    probability = 1 / (1 + F.exp(-(slope * _margin(F.col("scores"), unknown) + shift)))
+    return scored.withColumn("probability", probability) \
+        .filter((F.col("probability") >= MIN_PROBABILITY) & (F.array_max(F.array(*named))["family"] == F.col("family"))) \
+        .groupBy("doc_id", "paragraph", "family").agg(F.max(F.struct("probability", "shared", "text")).alias("best")) \
+        .select("doc_id", "paragraph", "family", "best.*")
