@@ -89,3 +89,11 @@ def test_redaction_of_many_and_overlapping_identifiers(spark):
     rows = [(1, "é😀 10.0.0.1," * 2_000), (2, "4111 1111 1111 1111 and a@b.org" + " x" * 2000 + " 8.8.8.8")]
     got = {r.doc_id: r.text for r in identifiers.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got == {1: "é😀 [IP]," * 2_000, 2: "[CARD] and [EMAIL]" + " x" * 2000 + " [IP]"}
+
+
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses, and one secret among them.
+    text = "from 10.0.0.1 to b7@example.org, " * 15_000 + "password: x1y2z3 10.0.0.1"
+    (row,) = identifiers.find_identifiers(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert (len(row.ip), len(row.email)) == (15_001, 15_000)
+    assert [text[s.start:s.end] for s in row.other] == ["x1y2z3"]

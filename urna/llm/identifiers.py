@@ -80,6 +80,25 @@ def running(values: Column, combine: Callable[[Column, Column], Column], levels:
     return _let(values, lambda v: F.when(F.size(v) > 1, run(v)).otherwise(v))
 
 
+def reached(candidates: Column, place: Callable[[Column], Column], spans: Column) -> Column:
+    """``candidate, reach``: each candidate with the furthest end of all spans that start at its place or before (0: none).
+
+    Both are sorted together and followed by a running maximum, which takes
+    linear time where comparing all of both would not.
+    """
+    def merged() -> Column:
+        nobody = F.lit(None).cast("struct<start:int,end:int,value:string,context:string>")
+        marks = F.array_sort(F.concat(
+            F.transform(spans, lambda s: F.struct(s["start"].alias("at"), F.lit(0).alias("later"), s["end"].alias("reach"), nobody.alias("candidate"))),
+            F.transform(candidates, lambda c: F.struct(place(c).alias("at"), F.lit(1).alias("later"), F.lit(0).alias("reach"), c.alias("candidate")))))
+        return _let(marks, lambda m: F.filter(
+            F.zip_with(m, running(F.transform(m, lambda x: x["reach"]), lambda a, b: F.greatest(a, b)), lambda x, reach: F.struct(
+                x["candidate"].alias("candidate"), reach.alias("reach"))), lambda x: x["candidate"].isNotNull()))
+
+    return F.when((F.size(spans) > 0) & (F.size(candidates) > 0), merged()).otherwise(
+        F.transform(candidates, lambda c: F.struct(c.alias("candidate"), F.lit(0).alias("reach"))))
+
+
 def _before(gap: Column) -> Column:
     """The end of a gap, with the last word in it whole."""
     end = F.substring(gap, -48, 48)
@@ -148,8 +167,9 @@ def _candidates(text: Column, likely: str, introduced: str) -> Column:
     words = F.when(text.rlike("[0-9]"), F.transform(sized, lambda s: candidate(
         s["start"], s["end"], s["value"], F.regexp_extract(s["gap"], LAST_WORD, 0)))).otherwise(none)
     secrets = F.transform(introduced, secret)
-    both = F.transform(F.array(secrets), lambda found: F.concat(found, F.filter(
-        words, lambda w: ~F.exists(found, lambda s: (s["start"] < w["end"]) & (w["start"] < s["end"])))))[0]
+    # A word that overlaps a secret is part of it.
+    both = _let(secrets, lambda found: _let(words, lambda w: F.concat(found, F.transform(
+        F.filter(reached(w, lambda c: c["end"] - 1, found), lambda r: r["reach"] <= r["candidate"]["start"]), lambda r: r["candidate"]))))
     return F.when(text.rlike(SEED), both).otherwise(words)
 
 
@@ -185,10 +205,9 @@ def find_identifiers(docs: DataFrame) -> DataFrame:
                          spans(text, CANDIDATE).alias("likely"), spans(text, SECRET).alias("introduced"))
     found = checkpointed(placed.select("doc_id", *FORMATS, _candidates(F.col("text"), "likely", "introduced").alias("c")), "identifiers")
     known = F.concat(*FORMATS)
-    mentions = found.filter(F.size("c") > 0).select("doc_id", F.explode(F.transform("c", lambda c: F.struct(
-        c["start"].alias("start"), c["end"].alias("end"), c["value"].alias("value"), c["context"].alias("context"),
-        F.exists(known, lambda k: (k["start"] <= c["start"]) & (c["end"] <= k["end"])).alias("known")))).alias("m")) \
-        .select("doc_id", "m.*").filter("context != ''")
+    mentions = found.filter(F.size("c") > 0) \
+        .select("doc_id", F.explode(_let(known, lambda k: reached(F.col("c"), lambda c: c["start"], k))).alias("m")) \
+        .select("doc_id", "m.candidate.*", (F.col("m.reach") >= F.col("m.candidate.end")).alias("known")).filter("context != ''")
     graph = checkpointed(mentions.groupBy("context", "value").agg(F.max("known").alias("known")), "contexts")
     unseen = mentions.filter(~F.col("known")).join(confident_candidates(graph), ["context", "value"], "left_semi") \
         .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias(OTHER))
