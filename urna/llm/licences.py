@@ -72,6 +72,7 @@ _DENIED = {"licensed", "released", "free", "hereby", "permitted", "subject", "al
 # Corpus texts that lend words to the training rows, at most, and the words taken from each.
 MAX_UNKNOWN = 2_000
 SAMPLE_WORDS = 24
+SAMPLE_CHARS = 400
 # Words on either side of a place that the classifier reads too.
 AROUND = 4
 MIN_PROBABILITY = 0.5
@@ -166,10 +167,11 @@ def train(docs: DataFrame) -> tuple[list[str], DataFrame, list[float], tuple[flo
     """Classes, weights of each n-gram, intercepts, and slope and intercept of the calibrated log odds of a notice."""
     spark = docs.sparkSession
     text = F.lower(F.col("text").cast("string"))
-    plain = bounded_sample(docs.select(text.alias("text")).filter(~F.col("text").rlike(_VOCABULARY)), "text", MAX_UNKNOWN)
-    # The sampled words start anywhere in their text.
-    words = plain.select(_tokens(F.col("text")).alias("w"), F.xxhash64("text").alias("h")).filter(F.size("w") > 0)
-    samples = [r[0] for r in words.select(F.slice("w", (F.pmod("h", F.size("w")) + 1).cast("int"), F.lit(SAMPLE_WORDS))).collect()]
+    # A passage that starts anywhere in its text stands for it, so that no whole text is sorted.
+    passages = docs.select(text.alias("text")).filter((F.length("text") > 0) & ~F.col("text").rlike(_VOCABULARY)).select(
+        F.substring("text", (F.pmod(F.xxhash64("text"), F.length("text")) + 1).cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
+    words = bounded_sample(passages, "text", MAX_UNKNOWN).select(_tokens(F.col("text")).alias("w")).filter(F.size("w") > 0)
+    samples = [r[0] for r in words.select(F.slice("w", 1, SAMPLE_WORDS)).collect()]
     made = training_rows(samples)
     counts: dict[tuple[str, str], int] = {}
     for family, kind, _ in made:
@@ -180,7 +182,8 @@ def train(docs: DataFrame) -> tuple[list[str], DataFrame, list[float], tuple[flo
         [(i, float(families.index(f)), 1.0 / counts[f, k], i % 4 == 3, w) for i, (f, k, w) in enumerate(made)],
         "id int, label double, weight double, held_out boolean, words array<string>").coalesce(1), "training")
     fitted = rows.filter("not held_out").withColumn("grams", _grams(F.col("words")))
-    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, vocabSize=2**31 - 1).fit(fitted)
+    # An n-gram of a single row says nothing about others.
+    vocabulary = CountVectorizer(inputCol="grams", outputCol="features", binary=True, minDF=2, vocabSize=2**31 - 1).fit(fitted)
     fit = LogisticRegression(family="multinomial", elasticNetParam=1.0, regParam=0.0005, weightCol="weight", maxIter=25, tol=1e-4).fit(
         vocabulary.transform(fitted).select("features", "label", "weight"))
     found = fit.coefficientMatrix.toArray().T
