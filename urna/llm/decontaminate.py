@@ -70,8 +70,9 @@ def candidate_places(index: DataFrame, windows: DataFrame) -> DataFrame:
         F.slice(F.sort_array(F.collect_list(F.struct("n", "offset", "term"))), 1, 2).alias("rare"),
         F.count(F.lit(1)).alias("present")) \
         .filter(F.col("present") >= F.ceil(F.col("size") * NEAR_SHARE))
-    anchors = rare.select("phrase", F.size("rare").alias("needed"), F.posexplode("rare").alias("which", "r")) \
-        .select("phrase", "needed", "which", "r.offset", "r.term")
+    # Written first, the anchors have a known size: while they are few, Spark broadcasts them and the index isn't shuffled.
+    anchors = checkpointed(rare.select("phrase", F.size("rare").alias("needed"), F.posexplode("rare").alias("which", "r"))
+                           .select("phrase", "needed", "which", "r.offset", "r.term"), "anchors")
     return index.join(anchors, "term") \
         .select("doc_id", "phrase", "needed", (F.col("pos") - F.col("offset")).alias("start"),
                 "which") \
