@@ -84,6 +84,13 @@ def test_redaction_keeps_the_rest(spark):
     assert got == {1: ("mail [EMAIL] or 😀 [IP].", "en"), 2: (None, "de"), 3: ("nothing", None), 4: ("+[CARD]", "fr")}
 
 
+def test_redaction_of_rows_without_an_id_or_with_a_shared_one(spark):
+    # Made-up addresses.
+    rows = [(None, "to a@b.org"), (None, "to 8.8.8.8 now"), (1, "a long way to c@d.org"), (1, "e@f.org"), (1, "e@f.org"), (1, None)]
+    got = [r.text for r in identifiers.redact(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert sorted(got, key=str) == sorted(["to [EMAIL]", "to [IP] now", "a long way to [EMAIL]", "[EMAIL]", "[EMAIL]", None], key=str)
+
+
 def test_redaction_of_many_and_overlapping_identifiers(spark):
     # Made-up addresses and numbers.
     rows = [(1, "é😀 10.0.0.1," * 2_000), (2, "4111 1111 1111 1111 and a@b.org" + " x" * 2000 + " 8.8.8.8")]

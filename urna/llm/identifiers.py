@@ -226,16 +226,18 @@ def span_list(kinds: list[str]) -> Column:
 def redact(docs: DataFrame) -> DataFrame:
     """``docs`` with every identifier in ``text`` replaced by its kind in brackets; other columns stay.
 
-    Of overlapping identifiers the first to start gives the name.
+    Of overlapping identifiers the first to start gives the name. Rows without a ``doc_id``,
+    and different texts under one, are each searched for themselves.
     """
-    found = find_identifiers(docs.select("doc_id", "text"))
+    rows = docs.withColumn("__row", F.concat_ws("/", F.col("doc_id").cast("string"), F.hex(F.xxhash64("text"))))
+    found = find_identifiers(rows.select(F.col("__row").alias("doc_id"), "text"))
 
     def marks(kind: str) -> Column:
         return F.transform(kind, lambda s: F.struct(
             s["start"].alias("start"), s["end"].alias("end"), F.lit(kind.upper()).alias("kind")))
 
-    marked = found.select("doc_id", F.array_sort(F.concat(*map(marks, [*FORMATS, OTHER]))).alias("__marks")) \
-        .filter(F.size("__marks") > 0).dropDuplicates(["doc_id"])
+    marked = found.select(F.col("doc_id").alias("__row"), F.array_sort(F.concat(*map(marks, [*FORMATS, OTHER]))).alias("__marks")) \
+        .filter(F.size("__marks") > 0).dropDuplicates(["__row"])
     text = F.col("text")
 
     def between(chunks: Column, start: Column, end: Column) -> Column:
@@ -255,5 +257,5 @@ def redact(docs: DataFrame) -> DataFrame:
     ends = running(F.transform("__marks", lambda m: m["end"]), lambda a, b: F.greatest(a, b))
     chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
     whole = _let(chunks, lambda c: _let(ends, lambda e: cut(c, e)))
-    return docs.join(marked, "doc_id", "left") \
+    return rows.join(marked, "__row", "left") \
         .withColumn("text", F.when(F.col("__marks").isNull(), text).otherwise(whole)).select(*docs.columns)
