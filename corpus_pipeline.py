@@ -6,13 +6,16 @@ replace personal identifiers, and pack what is left into sequences. Each stage
 is a function ``(spark, docs, base_dir) -> DataFrame`` over all documents that the
 one before it kept; all but the last return the columns of ``docs``. ``base_dir``
 holds the tables ``documents``, ``labels`` and ``benchmark``.
+
+Every stage takes null and empty texts, repeated rows and empty tables. Rows
+without a ``doc_id``, and different texts under one, count as documents of their own.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.llm import decontaminate, identifiers, packing, quality, simhash
@@ -26,17 +29,30 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> Dat
     return quality.keep_good(docs, quality.train(labelled_documents(spark, base_dir, "quality")))
 
 
+def _row_key() -> Column:
+    """Tells rows apart by id and text."""
+    return F.xxhash64("doc_id", "text")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Of each group of near duplicates the document with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=3, max_distance=2)
-    first = groups.filter("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    """Of each group of near duplicates the document with the smallest id; one without an id only if none has any.
+
+    Texts without words form one group.
+    """
+    rows = docs.withColumn("__row", _row_key())
+    groups = simhash.near_duplicates(rows, shingle_words=3, max_distance=2, id_col="__row")
+    ids = rows.select("__row", "doc_id").distinct()
+    first = groups.select("__row", "component_id").distinct().join(ids, "__row").groupBy("component_id") \
+        .agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"].alias("__row"))
+    return rows.join(first, "__row", "left_semi").dropDuplicates(["doc_id", "__row"]).select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents of whose words fewer than one in twenty lie in benchmark passages."""
-    found = decontaminate.find_passages(docs, read_table(spark, base_dir, "benchmark"))
-    return docs.join(found.filter("contaminated").select("doc_id"), "doc_id", "left_anti")
+    """Documents of whose words fewer than one in twenty lie in benchmark passages; those without words stay."""
+    rows = docs.withColumn("__row", _row_key())
+    found = decontaminate.find_passages(rows.select(F.col("__row").alias("doc_id"), "text"), read_table(spark, base_dir, "benchmark"))
+    contaminated = found.filter("contaminated").select(F.col("doc_id").alias("__row"))
+    return rows.join(contaminated, "__row", "left_anti").select(*docs.columns)
 
 
 def replace_identifiers(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
