@@ -16,6 +16,7 @@ from urna.functions.text import numeric_code
 from urna.operators.regression import (COEFFICIENT_SCHEMA, FIT_STAT_SCHEMA, INTERCEPT,
                                        FitResult, ModelSpec, coefficient_rows, fit,
                                        fit_many, fit_stat_row)
+from urna.operators.within import fit_within
 from urna.plans.geo import locality_regions
 from urna.plans.ingest import load_registry
 from urna.plans.panel import mixed_gender_races, panel_literal, period_lag_from, registry_one_per_key
@@ -244,6 +245,18 @@ def model_suite_literal(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, " + COEFFICIENT_SCHEMA)
 
 
+def locality_effects_from(frame: DataFrame) -> DataFrame:
+    """Coefficients of the mixed-race model that compares each locality with itself; no rows without data."""
+    found = fit_within(frame, "id_tse_loca", "mixed_gender", [LAG], ["year", "ballot_num"])
+    rows = [(term, *row, found.n, found.n_groups) for term, row in zip(found.terms, found.rows)] if found else []
+    return frame.sparkSession.createDataFrame(rows, COEFFICIENT_SCHEMA + ", n_localities bigint")
+
+
+def locality_effects_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Does a woman's win make the same locality's next race mixed? With year and party effects, errors clustered by locality."""
+    return locality_effects_from(model_frame(spark, base_dir))
+
+
 def factor_levels(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sorted levels of year, ballot number and region over the model rows; first is the baseline."""
     frame = model_frame(spark, base_dir).dropna(subset=["female", LAG, "region"])
