@@ -189,19 +189,22 @@ def pairs_between_groups(members: DataFrame, groups: DataFrame, percent: int) ->
 
     In each band the members outside its largest group meet all others. A crowded
     band's members are spread over pieces, and those outside visit every piece.
+    A pair that shares several bands meets in the least of them only.
     """
     named = checkpointed(members.join(groups, members["digest"] == groups["node"], "left").select(
         "band", "digest", "n", "pieces", F.coalesce("component", "digest").alias("component")), "members")
     parts = named.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size")) \
         .groupBy("band").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")) \
         .filter("parts > 1").select("band", "largest")
-    split = named.join(parts, "band")
+    shared = named.join(parts, "band")
+    split = checkpointed(shared.join(shared.groupBy("digest").agg(F.collect_list("band").alias("bands")), "digest"), "split")
     outside = split.filter("component != largest").select(
         "band", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
-        F.col("digest").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
+        F.col("digest").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"), F.col("bands").alias("other_bands"))
     met = split.withColumn("piece", F.pmod(F.xxhash64("digest"), "pieces").cast("int")).join(outside, ["band", "piece"])
     once = (F.col("component") == F.col("largest")) | (F.col("digest") < F.col("other"))
-    return met.filter((F.col("component") != F.col("other_component")) & once & _comparable(percent)) \
+    return met.filter((F.col("component") != F.col("other_component")) & once & _comparable(percent)
+                      & (F.col("band") == F.array_min(F.array_intersect("bands", "other_bands")))) \
         .select(F.least("digest", "other").alias("src"), F.greatest("digest", "other").alias("dst")).distinct()
 
 
