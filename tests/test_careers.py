@@ -4,7 +4,7 @@ import os
 import unicodedata
 from collections import defaultdict
 
-from urna.plans.careers import candidate_careers
+from urna.plans.careers import candidate_careers, similar_names
 
 
 def plain_name(name):
@@ -61,3 +61,18 @@ def test_careers_equal_comparing_all_names(spark, odd, tmp_path):
     expected = plain_careers(spark.read.parquet(str(tmp_path / "candidacies.parquet")).collect())
     assert len(got) == len(expected)
     assert {(r.id_tse_loca, f"{r.year}_{r.SQ_CANDIDATO}"): (r.person, r.n_elections, r.run, r.was_mayor) for r in got} == expected
+
+
+def test_links_of_many_similar_names_grow_with_the_names(spark):
+    # Made-up names that all differ in their last two letters.
+    letters = "ABCDEFGHIJKLMNOPQRST"
+    people = [("1", f"ANA LIMA {a}{b}", "FEMININO") for a in letters for b in letters]
+    names = spark.createDataFrame(people, "id_tse_loca string, name string, gender string") \
+        .selectExpr("*", "concat_ws('\n', id_tse_loca, name, gender) AS node")
+    links = similar_names(names).collect()
+    assert len(links) <= 4 * len(people)
+    group = {"\n".join(p): i for i, p in enumerate(people)}
+    for _ in people:
+        for a, b in links:
+            group[a] = group[b] = min(group[a], group[b])
+    assert set(group.values()) == {0}
