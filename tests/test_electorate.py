@@ -1,5 +1,6 @@
 """Electorate-profile files of both header generations read into one layout."""
 
+from urna.plans import electorate
 from urna.plans.electorate import electorate_by_municipality, read_electorate_profiles
 
 
@@ -59,3 +60,16 @@ def test_both_layouts_fold_into_one(spark, tmp_path):
            for r in electorate_by_municipality(profiles).collect()}
     assert got == expected
     assert got[("2016", "1120")] == [117, 40, 70, 5, 1]
+
+
+def test_tasks_of_the_municipality_profile_follow_the_rows(spark, tmp_path, monkeypatch):
+    # Made-up profiles that compress to almost nothing; every row landed twice.
+    spark.range(4000).selectExpr(
+        "'a.csv' AS src_file", "id % 2000 AS src_row", "'2016' AS ANO_ELEICAO", "cast(id % 100 AS string) AS CD_MUNICIPIO",
+        "'FEMININO' AS DS_GENERO", "'25 a 29 anos' AS DS_FAIXA_ETARIA", "'SUPERIOR' AS DS_GRAU_ESCOLARIDADE",
+        "'3' AS QT_ELEITORES_PERFIL").write.parquet(str(tmp_path / "electorate_profiles.parquet"))
+    monkeypatch.setattr(electorate, "TASK_ROWS", 200, raising=False)
+    found = electorate.electorate_municipality_profile(spark, str(tmp_path))
+    assert found.rdd.getNumPartitions() == 20
+    assert sorted((r.codigo_tse, r.trait, r.voters, r.share) for r in found.collect()) == \
+        [(place, trait, 60, 1.0) for place in range(100) for trait in ("age", "gender", "schooling")]

@@ -13,11 +13,10 @@ municipality however many profile rows the files hold.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urna.functions.text import null_if_token, numeric_code, whole_number
-from urna.operators.keys import join_on_keys
 from urna.plans.ingest import written_by_year
 from urna.sources.csv_scan import read_family_csv
 from urna.sources.lake import ELECTORATE, read_table
@@ -107,6 +106,8 @@ def electorate_profiles_ingest(spark: SparkSession, base_dir: str, out_dir: str
 
 # Trait -> the column whose text is its level.
 TRAITS = {"gender": "DS_GENERO", "age": "DS_FAIXA_ETARIA", "schooling": "DS_GRAU_ESCOLARIDADE"}
+# Profile rows that one task sorts at a time.
+TASK_ROWS = 250_000
 
 
 def electorate_municipality_profile(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -115,14 +116,18 @@ def electorate_municipality_profile(spark: SparkSession, base_dir: str) -> DataF
     Rows landed twice count once. Counts that aren't whole numbers are skipped.
     """
     place = ["year", "codigo_tse"]
-    rows = read_table(spark, base_dir, ELECTORATE).select(
+    landed = read_table(spark, base_dir, ELECTORATE)
+    # The rows move once, to their municipality. The number of tasks follows the number of rows:
+    # by their compressed size, as Spark would choose it, a task could get any number of them.
+    rows = landed.select(
         "src_file", "src_row", F.col("ANO_ELEICAO").alias("year"), numeric_code("CD_MUNICIPIO").alias("codigo_tse"),
-        *TRAITS.values(), whole_number("QT_ELEITORES_PERFIL").alias("voters")).dropDuplicates(["src_file", "src_row"])
+        *TRAITS.values(), whole_number("QT_ELEITORES_PERFIL").alias("voters")) \
+        .repartition(-(-landed.count() // TASK_ROWS) or 1, *place).dropDuplicates([*place, "src_file", "src_row"])
     traits = F.inline(F.array(*[F.struct(F.lit(trait).alias("trait"), F.col(column).alias("level"))
                                 for trait, column in TRAITS.items()]))
     levels = rows.select(*place, "voters", traits).groupBy(*place, "trait", "level") \
         .agg(F.coalesce(F.sum("voters"), F.lit(0)).alias("voters"))
     # Every voter has one gender level, so those levels add up to the municipality's total.
-    totals = levels.filter("trait = 'gender'").groupBy(*place).agg(F.sum("voters").alias("__all"))
-    return join_on_keys(levels, totals, place).select(
+    total = F.sum(F.when(F.col("trait") == "gender", F.col("voters"))).over(Window.partitionBy(*place))
+    return levels.withColumn("__all", total).select(
         *place, "trait", "level", "voters", F.when(F.col("__all") > 0, F.col("voters") / F.col("__all")).alias("share"))
