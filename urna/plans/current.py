@@ -24,6 +24,8 @@ from urna.sources.lake import REGISTRY, VOTES, read_table, require_columns
 VOTE_KEY = ["ANO_ELEICAO", "NR_TURNO", "CD_ELEICAO", "SG_UE", "NR_ZONA", "CD_CARGO",
             "NR_CANDIDATO"]
 VOTE_VERSION = ["published_at", "ingested_at", "src_file", "src_row"]
+# What a landed vote row must tell.
+VOTE_SOURCE = [*VOTE_KEY, "DT_GERACAO", "HH_GERACAO", "ingested_at", "src_file", "src_row", "QT_VOTOS_NOMINAIS", "QT_VOTOS_NOMINAIS_VALIDOS"]
 VOTE_COLUMNS = VOTE_KEY + ["votes", "published_at", "src_file", "src_row"]
 
 REGISTRY_KEY = ["SQ_CANDIDATO", "NR_TURNO"]
@@ -34,9 +36,7 @@ REGISTRY_COLUMNS = REGISTRY_KEY + ["ANO_ELEICAO", "SG_UE", "DS_CARGO", "NR_CANDI
 
 def vote_versions(raw: DataFrame) -> DataFrame:
     """Every landed vote row as a version: key, harmonised votes, publication time, lineage."""
-    require_columns(raw, VOTE_KEY + ["DT_GERACAO", "HH_GERACAO", "ingested_at", "src_file",
-                                     "src_row", "QT_VOTOS_NOMINAIS", "QT_VOTOS_NOMINAIS_VALIDOS"],
-                    "votes")
+    require_columns(raw, VOTE_SOURCE, "votes")
     votes = whole_number(null_if_token(
         by_year(F.col("ANO_ELEICAO"), VOTE_LAYOUTS, DEFAULT_VOTE_LAYOUT, "votes"),
         VOTES_NULL_TOKENS))
@@ -117,6 +117,11 @@ def merge_batch(versions: DataFrame, table_dir: str, batch_id: int | str, latest
         .write.mode("overwrite").parquet(_batch_path(table_dir, "manifest", batch_id))
 
 
+def read_batch(versions: DataFrame, table_dir: str, batch_id: int | str) -> DataFrame:
+    """What ``merge_batch`` wrote of these versions; no rows if there were none."""
+    return versions.sparkSession.read.schema(versions.schema).parquet(_batch_path(table_dir, "log", batch_id))
+
+
 def read_log(spark: SparkSession, table_dir: str, parts: list[str] | None = None) -> DataFrame:
     """Every batch slice of the table's log, with the helper partition columns removed.
 

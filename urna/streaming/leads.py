@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from urna.plans.current import batch_name, merge_batch, read_log, vote_versions
+from urna.plans.current import batch_name, merge_batch, read_batch, read_log, vote_versions
 from urna.plans.history import MAYOR_OFFICE_CODE, RACE, RACE_COLUMNS, arrivals, lead_changes_of
 
 
@@ -26,7 +26,8 @@ def follow_batch(batch: DataFrame, table_dir: str) -> None:
     versions = vote_versions(batch.filter(F.col("CD_CARGO") == MAYOR_OFFICE_CODE))
     name = batch_name(versions)
     merge_batch(versions, table_dir, name, arrivals, "ANO_ELEICAO")
-    touched = versions.select(*RACE).distinct()
+    # The merged slice holds every key of the batch, and its text needs no parsing.
+    touched = read_batch(versions, table_dir, name).select(*RACE).distinct()
     years = [r[0] for r in touched.select("ANO_ELEICAO").distinct().collect()]
     log = read_log(spark, table_dir, years).join(touched, RACE, "left_semi")
     lead_changes_of(arrivals(log)).withColumn("followed_at", F.current_timestamp()) \
