@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from urna.operators.grouping import first_per_key
-from urna.plans.current import (VOTE_COLUMNS, batch_name, latest_votes, merge_votes, read_current,
-                                read_log, vote_versions)
+from urna.plans.current import (VOTE_COLUMNS, batch_name, latest_votes, merge_votes, read_batch,
+                                read_current, read_log, vote_versions)
 
 MAYOR_OFFICE_CODE = "11"
 RACE_KEY = ["ANO_ELEICAO", "NR_TURNO", "CD_ELEICAO", "SG_UE"]
@@ -58,7 +58,8 @@ def process_batch(batch: DataFrame, table_dir: str) -> None:
     versions = vote_versions(batch)
     name = batch_name(versions)
     merge_votes(versions, table_dir, name)
-    touched = batch.filter(F.col("CD_CARGO") == MAYOR_OFFICE_CODE).select(*RACE_KEY).distinct()
+    # The merged slice holds every key of the batch in fewer rows, and its text needs no parsing.
+    touched = read_batch(versions, table_dir, name).filter(F.col("CD_CARGO") == MAYOR_OFFICE_CODE).select(*RACE_KEY).distinct()
     # Only the touched years' folders of the log are read (a handful of values).
     years = [r[0] for r in touched.select("ANO_ELEICAO").distinct().collect()]
     log = read_log(spark, table_dir, years)
