@@ -18,7 +18,7 @@ import re
 import struct
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -38,6 +38,18 @@ REMEMBERED = 400_000
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class _Remembered(dict):
+    """What a function gives for every string seen, computed once."""
+
+    def __init__(self, compute: Callable[[str], bytes]):
+        super().__init__()
+        self.compute = compute
+
+    def __missing__(self, string: str) -> bytes:
+        self[string] = found = self.compute(string)
+        return found
+
+
 class WordEncoder:
     """Token ids under a lower-casing byte-level BPE vocabulary with word ends.
 
@@ -60,6 +72,7 @@ class WordEncoder:
             stored = json.load(file)
         self.library = Tokenizer.from_file(path)
         self.special = [token["content"] for token in stored["added_tokens"]]
+        self.reserved = re.compile("|".join(map(re.escape, self.special)) or "(?!)").search
         suffix = stored["model"]["end_of_word_suffix"]
         printed = _printed_bytes()
         ranks = {}
@@ -70,32 +83,27 @@ class WordEncoder:
         # A byte that ends a word is the first thing to be merged, as its number is low.
         self.merge = tiktoken.Encoding("words", pat_str=".+", mergeable_ranks=ranks, special_tokens={}) \
             ._core_bpe.encode_single_piece
-        self.strings: dict[str, bytes] = {}
-        self.words: dict[str, bytes] = {}
+        self.strings, self.words = _Remembered(self._string), _Remembered(self._word)
 
     def _word(self, word: str) -> bytes:
-        found = self.words.get(word)
-        if found is None:
-            ids = self.merge(word.encode() + self._END)
-            found = self.words[word] = struct.pack(f"<{len(ids)}I", *ids)
-        return found
+        ids = self.merge(word.encode() + self._END)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _string(self, string: str) -> bytes:
-        if self._PLAIN.fullmatch(string) and not any(s in string for s in self.special):
-            return b"".join(map(self._word, self._PIECE.findall(string.lower())))
+        if self._PLAIN.fullmatch(string) and not self.reserved(string):
+            lower = string.lower()
+            if lower.isalpha():  # most strings are a word as they stand
+                return self.words[lower]
+            return b"".join(map(self.words.__getitem__, self._PIECE.findall(lower)))
         ids = self.library.encode(string, add_special_tokens=False).ids
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def encode(self, text: str) -> bytes:
         """The text's ids as little-endian unsigned 32-bit numbers."""
         if len(self.strings) > REMEMBERED:
-            self.strings, self.words = {}, {}
-        strings = text.replace("\n", " ").replace("\t", " ").split(" ")
-        known = self.strings
-        for string in strings:
-            if string not in known:
-                known[string] = self._string(string)
-        return b"".join(map(known.__getitem__, strings))
+            self.strings.clear()
+            self.words.clear()
+        return b"".join(map(self.strings.__getitem__, text.replace("\n", " ").replace("\t", " ").split(" ")))
 
 
 def _printed_bytes() -> dict[str, int]:
