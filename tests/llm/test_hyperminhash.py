@@ -63,6 +63,33 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch):
     assert sorted(got, key=str) == sorted(wanted, key=str)
 
 
+def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    """Texts just too different from a group's centre don't meet the whole group, and none of their links is lost."""
+    draw, rows = random.Random(3), []
+    # Made-up near copies of one text: most with few words changed or left out, some with too many to be similar to it.
+    for i in range(500):
+        words = list(BASE)
+        for at in draw.sample(range(len(words)), draw.randint(7, 11) if i % 5 == 0 else draw.randint(1, 4)):
+            words[at] = draw.choice(["", f"new{i}-{at}"])
+        rows.append((i, " ".join(words)))
+    # Each of these is similar to one text outside the group only.
+    rows += [(1000 + i, f"{rows[i][1]} and {i} more") for i in range(0, 500, 25)]
+    compared, with_both = [], hyperminhash._with_both
+
+    def counted(pairs, *args):
+        compared.append(pairs.count())
+        return with_both(pairs, *args)
+
+    monkeypatch.setattr(hyperminhash, "_with_both", counted)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in hyperminhash.near_duplicates(docs).collect()}
+    assert got == plain_groups(rows)
+    assert len(set(got.values())) > 20
+    # The first are neighbours within a band, at most one for each text and band.
+    assert compared[0] <= hyperminhash.BANDS * len(rows)
+    assert sum(compared[1:]) < 20 * len(rows), compared
+
+
 def test_empty_table(spark):
     assert hyperminhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

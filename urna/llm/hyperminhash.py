@@ -11,8 +11,11 @@ what looks similar is verified on the full shingle sets.
 Only the connected groups of links matter, so a crowded band is not compared pair
 by pair. Each member first meets its neighbours in a random order of each band it
 is in, which ties groups of copies together with a linear number of pairs. What
-is left, pairs of one band in different groups, is then compared in full, so that
-no link between groups is lost.
+is left are pairs of one band in different groups. Small bands list them. The
+members of a crowded band are described by how they differ from one of them, the
+pivot. Two similar sets that share none of these differences are both similar to
+the pivot, so only sets that share enough of them are compared, and no link
+between groups is lost.
 """
 
 from __future__ import annotations
@@ -36,8 +39,10 @@ BAND_REGISTERS = 4
 BANDS = BUCKETS // BAND_REGISTERS
 # Estimates err by 0.035 on average; pairs this far below the wanted similarity are not verified.
 MARGIN = 0.2
-# Members of a crowded band that are compared in one piece, and the bands whose neighbours are verified first.
+# Members of a crowded band that are ordered in one piece, the most members of a band whose pairs are all listed,
+# and the bands whose neighbours are verified first.
 PIECE = 1000
+LISTED = 16
 FIRST_BANDS = 3
 # Distinct words whose hashes a worker remembers before it starts afresh.
 REMEMBERED = 1_000_000
@@ -156,10 +161,10 @@ def _comparable(percent: int) -> Column:
 
 
 def band_members(distinct: DataFrame) -> DataFrame:
-    """``band, digest, n, first, pieces`` for every band that several distinct sets share.
+    """``band, digest, n, first, size`` for every band that several distinct sets share.
 
-    ``first`` tells the bands whose pairs are verified first; ``pieces`` is the
-    number of pieces into which a crowded band is cut.
+    ``first`` tells the bands whose pairs are verified first; ``size`` is the
+    band's number of members.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -170,49 +175,116 @@ def band_members(distinct: DataFrame) -> DataFrame:
         .mapInPandas(run, "digest binary, n long, bands array<long>") \
         .select("digest", "n", F.posexplode("bands").alias("place", "band"))
     sizes = keyed.groupBy("band").agg(F.count(F.lit(1)).alias("size")).filter("size > 1")
-    return keyed.join(sizes, "band").select("band", "digest", "n", (F.col("place") < FIRST_BANDS).alias("first"),
-                                            F.ceil(F.col("size") / PIECE).cast("int").alias("pieces"))
+    return keyed.join(sizes, "band").select("band", "digest", "n", (F.col("place") < FIRST_BANDS).alias("first"), "size")
 
 
 def neighbour_pairs(members: DataFrame, percent: int) -> DataFrame:
     """Pairs of sets that follow each other in a random order of a band: at most one per member and band."""
     mixed = members.withColumn("order", F.xxhash64("digest", "band")) \
-        .withColumn("piece", F.pmod(F.shiftrightunsigned("order", 32), "pieces"))
+        .withColumn("piece", F.pmod(F.shiftrightunsigned("order", 32), F.ceil(F.col("size") / PIECE)))
     order = Window.partitionBy("band", "piece").orderBy("order", "digest")
     return mixed.select("digest", "n", "first", F.lag("digest").over(order).alias("other"), F.lag("n").over(order).alias("other_n")) \
         .filter(F.col("other").isNotNull() & _comparable(percent)) \
         .groupBy(F.least("digest", "other").alias("src"), F.greatest("digest", "other").alias("dst")).agg(F.max("first").alias("first"))
 
 
-def pairs_between_groups(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """All pairs of sets that share a band but are in different ``groups(node, component)``.
+def divided_bands(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """``band, digest, n, size, component`` of the bands whose members are in several ``groups(node, component)``."""
+    named = checkpointed(members.join(groups, members["digest"] == groups["node"], "left").select(
+        "band", "digest", "n", "size", F.coalesce("component", "digest").alias("component")), "members")
+    divided = named.groupBy("band").agg(F.min("component").alias("least"), F.max("component").alias("greatest")) \
+        .filter("least != greatest").select("band")
+    return checkpointed(named.join(divided, "band"), "divided")
+
+
+def listed_pairs(members: DataFrame, percent: int) -> DataFrame:
+    """All pairs of sets that share a band of at most ``LISTED`` members but are in different groups."""
+    small = members.filter(F.col("size") <= LISTED)
+    other = small.select("band", F.col("digest").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"))
+    return small.join(other, "band") \
+        .filter((F.col("digest") < F.col("other")) & (F.col("component") != F.col("other_component")) & _comparable(percent)) \
+        .select(F.col("digest").alias("src"), F.col("other").alias("dst")).distinct()
+
 
-    In each band the members outside its largest group meet all others. A crowded
-    band's members are spread over pieces, and those outside visit every piece.
-    A pair that shares several bands meets in the least of them only.
+def pivot_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """How the members of crowded bands differ from their band's pivot, the one that shares most bands with others.
+
+    One row per pivot and set: ``pivot, digest, n, pivot_n, component``, the
+    shingles that only one of the two has (``differences``), whether they are
+    ``similar``, and whether the set is ``inside`` the pivot's group, by then.
     """
-    named = checkpointed(members.join(groups, members["digest"] == groups["node"], "left").select(
-        "band", "digest", "n", "pieces", F.coalesce("component", "digest").alias("component")), "members")
-    parts = named.groupBy("band", "component").agg(F.count(F.lit(1)).alias("size")) \
-        .groupBy("band").agg(F.max(F.struct("size", "component"))["component"].alias("largest"), F.count(F.lit(1)).alias("parts")) \
-        .filter("parts > 1").select("band", "largest")
-    shared = named.join(parts, "band")
-    split = checkpointed(shared.join(shared.groupBy("digest").agg(F.collect_list("band").alias("bands")), "digest"), "split")
-    outside = split.filter("component != largest").select(
-        "band", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)).alias("piece"),
-        F.col("digest").alias("other"), F.col("n").alias("other_n"), F.col("component").alias("other_component"), F.col("bands").alias("other_bands"))
-    met = split.withColumn("piece", F.pmod(F.xxhash64("digest"), "pieces").cast("int")).join(outside, ["band", "piece"])
-    once = (F.col("component") == F.col("largest")) | (F.col("digest") < F.col("other"))
-    return met.filter((F.col("component") != F.col("other_component")) & once & _comparable(percent)
-                      & (F.col("band") == F.array_min(F.array_intersect("bands", "other_bands")))) \
-        .select(F.least("digest", "other").alias("src"), F.greatest("digest", "other").alias("dst")).distinct()
-
-
-def _with_both(pairs: DataFrame, table: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Pairs with the given columns of both members, those of ``dst`` under names starting with ``other_``."""
-    own = table.select(F.col("digest").alias("src"), *columns)
-    other = table.select(F.col("digest").alias("dst"), *[F.col(c).alias(f"other_{c}") for c in columns])
-    return pairs.join(own, "src").join(other, "dst")
+    crowded = members.filter(F.col("size") > LISTED)
+    weights = crowded.groupBy("digest").agg(F.sum("size").alias("weight"))
+    pivots = crowded.join(weights, "digest").groupBy("band") \
+        .agg(F.max(F.struct("weight", "digest", "component")).alias("top")) \
+        .select("band", F.col("top.digest").alias("pivot"), F.col("top.component").alias("pivot_component"))
+    visits = checkpointed(crowded.join(pivots, "band").select("pivot", "pivot_component", "digest", "component").distinct(), "visits")
+    pivot_sets = visits.select("pivot").distinct().join(sets.select(F.col("digest").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
+    differences = F.concat(F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles"))
+    n, pivot_n = F.size("shingles"), F.size("pivot_shingles")
+    return visits.join(sets, "digest").join(pivot_sets, "pivot") \
+        .select("pivot", "digest", "component", "pivot_component", n.alias("n"), pivot_n.alias("pivot_n"), differences.alias("differences")) \
+        .withColumn("similar", (100 + percent) * F.size("differences") <= (100 - percent) * (F.col("n") + F.col("pivot_n"))) \
+        .withColumn("inside", F.col("similar") | (F.col("component") == F.col("pivot_component"))).drop("pivot_component")
+
+
+def pairs_by_differences(found: DataFrame, percent: int) -> DataFrame:
+    """``src, dst, pivot`` of the pairs in different groups that may be similar, by the differences from a pivot that they share.
+
+    Sets of a and b shingles are similar if at most r(a + b) shingles are in one of
+    them only, where r = (100 - percent) / (100 + percent). With x and y differences
+    from the pivot, of which they share s, that number is x + y - 2s. At least one
+    of the pair is outside the pivot's group, so it has more than r(b + p)
+    differences from the pivot's p shingles. This gives each set a least s. A pair
+    that shares as many must meet before the last s - 1 of either's differences,
+    rarest first, so only those before are compared.
+    """
+    alike, apart = 100 - percent, 100 + percent
+    n, p, x = F.col("n"), F.col("pivot_n"), F.size("differences")
+    least = F.floor((apart * x + alike * (p - n)) / (2 * apart)) + 1
+    least_with_inside = F.ceil((apart * x - alike * (n + p)) / (apart + alike))
+    each = found.select("pivot", "digest", "component", "inside", F.explode("differences").alias("shingle"))
+    outside = F.when(~F.col("inside"), F.col("component"))
+    holders = each.groupBy("pivot", "shingle").agg(
+        F.count(F.lit(1)).alias("holders"), F.max("inside").alias("within"), F.min(outside).alias("one"), F.max(outside).alias("another")) \
+        .filter("one is not null and (within or one != another)") \
+        .select("pivot", "shingle", "holders", "within", (F.col("one") != F.col("another")).alias("several"))
+    # Sets outside the pivot's group meet those inside it, and one another.
+    meetings = F.array_compact(F.array(F.when(F.col("within"), F.lit(True)), F.when(~F.col("inside") & F.col("several"), F.lit(False))))
+    shared = each.select("pivot", "digest", "inside", "shingle").join(holders, ["pivot", "shingle"]) \
+        .select("pivot", "digest", "shingle", "holders", F.explode(meetings).alias("with_inside")) \
+        .groupBy("pivot", "digest", "with_inside").agg(F.array_sort(F.collect_list(F.struct("holders", "shingle")))["shingle"].alias("shared"))
+    needed = F.when(F.col("with_inside") & ~F.col("inside"), F.col("least_with_inside")).otherwise(F.col("least"))
+    ends = found.select("pivot", "digest", "component", "inside", "n", x.alias("x"), least.alias("least"), least_with_inside.alias("least_with_inside")) \
+        .join(shared, ["pivot", "digest"]).withColumn("most", F.size("shared")) \
+        .withColumn("meets", F.explode(F.slice("shared", 1, F.greatest(F.lit(0), F.col("most") - needed + 1).cast("int"))))
+    ends = checkpointed(ends.select("pivot", "with_inside", "meets", "digest", "component", "inside", "n", "x", "most"), "ends")
+    other = ends.filter("not inside").select("pivot", "with_inside", "meets", *[F.col(c).alias(f"other_{c}") for c in ("digest", "component", "n", "x", "most")])
+    enough = 2 * apart * F.least("most", "other_most") >= apart * (F.col("x") + F.col("other_x")) - alike * (F.col("n") + F.col("other_n"))
+    return ends.join(other, ["pivot", "with_inside", "meets"]) \
+        .filter((F.col("inside") | ~F.col("with_inside") & (F.col("digest") < F.col("other_digest")))
+                & (F.col("component") != F.col("other_component")) & _comparable(percent) & enough) \
+        .groupBy(F.least("digest", "other_digest").alias("src"), F.greatest("digest", "other_digest").alias("dst")).agg(F.min("pivot").alias("pivot"))
+
+
+def similar_in_crowded_bands(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links of the members of crowded bands to their pivots, and all between sets that these leave in different groups."""
+    found = checkpointed(pivot_differences(members, sets, percent), "differences")
+    pairs = _with_both(checkpointed(pairs_by_differences(found, percent), "pairs"), found, ["n", "differences"], ["pivot"])
+    x, y = F.size("differences"), F.size("other_differences")
+    apart = x + y - 2 * F.size(F.array_intersect("differences", "other_differences"))
+    return pairs.filter((100 + percent) * apart <= (100 - percent) * (F.col("n") + F.col("other_n"))).select("src", "dst") \
+        .unionByName(found.filter("similar and digest != pivot").select(F.col("digest").alias("src"), F.col("pivot").alias("dst")))
+
+
+def _with_both(pairs: DataFrame, table: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
+    """Pairs with the given columns of both members, those of ``dst`` under names starting with ``other_``.
+
+    Where the table has several rows for a digest, ``keys`` names the columns that tell which belongs to a pair.
+    """
+    own = table.select(F.col("digest").alias("src"), *keys, *columns)
+    other = table.select(F.col("digest").alias("dst"), *keys, *[F.col(c).alias(f"other_{c}") for c in columns])
+    return pairs.join(own, ["src", *keys]).join(other, ["dst", *keys])
 
 
 def promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
@@ -254,19 +326,23 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = checkpointed(rows.filter("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "distinct")
     members = checkpointed(band_members(distinct), "bands")
-    wanted = checkpointed(members.select("digest").distinct().join(distinct, "digest").select(F.col("first_id").alias("doc_id")), "wanted")
+    sharing = checkpointed(distinct.join(members.select("digest").distinct(), "digest"), "sharing")
+    wanted = checkpointed(sharing.select(F.col("first_id").alias("doc_id")), "wanted")
     sets = checkpointed(shingle_sets(docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi"))
                         .dropDuplicates(["digest"]), "shingles")
 
-    near = checkpointed(promising(neighbour_pairs(members, percent), distinct, percent), "neighbours")
+    near = checkpointed(promising(neighbour_pairs(members, percent), sharing, percent), "neighbours")
     links = checkpointed(verified(near.filter("first").drop("first"), sets, percent), "similar")
     groups = connected_components(links)
-    for rest in (lambda: _between(near.drop("first"), groups),
-                 lambda: promising(pairs_between_groups(members, groups, percent), distinct, percent)):
-        more = checkpointed(verified(rest(), sets, percent), "similar")
-        if not more.isEmpty():
-            links = links.unionByName(more)
-            groups = connected_components(links)
+    more = checkpointed(verified(_between(near.drop("first"), groups), sets, percent), "similar")
+    if not more.isEmpty():
+        links = links.unionByName(more)
+        groups = connected_components(links)
+    divided = divided_bands(members, groups)
+    more = checkpointed(verified(promising(listed_pairs(divided, percent), sharing, percent), sets, percent)
+                        .unionByName(similar_in_crowded_bands(divided, sets, percent)), "similar")
+    if not more.isEmpty():
+        groups = connected_components(links.unionByName(more))
 
     member = distinct.join(groups, distinct["digest"] == groups["node"], "left") \
         .select("digest", "first_id", F.coalesce("component", "digest").alias("component"))
