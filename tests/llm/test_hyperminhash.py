@@ -90,6 +90,48 @@ def test_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypa
     assert sum(compared[1:]) < 20 * len(rows), compared
 
 
+def test_full_sets_move_for_similar_pairs_only(spark, monkeypatch):
+    """Near misses are told by their parity bits, and a text in many crowded bands is described by about one pivot."""
+    draw, rows = random.Random(5), []
+    # Made-up copies of two texts, half of them with too many words changed to be similar to any other.
+    for i in range(400):
+        words = [f"{'ab'[i % 2]}{k}" for k in range(120)]
+        for at in draw.sample(range(len(words)), draw.randint(9, 12) if i % 4 < 2 else draw.randint(1, 4)):
+            words[at] = f"new{i}-{at}"
+        rows.append((i, " ".join(words)))
+    moved, similar, described = [], [], []
+    verified, pivot_differences = hyperminhash.verified, hyperminhash.pivot_differences
+
+    def counted(pairs, *args):
+        found = verified(pairs, *args)
+        moved.append(pairs.count())
+        similar.append(found.count())
+        return found
+
+    def described_sets(*args):
+        found = pivot_differences(*args)
+        described.append((found.count(), found.select("digest").distinct().count()))
+        return found
+
+    monkeypatch.setattr(hyperminhash, "verified", counted)
+    monkeypatch.setattr(hyperminhash, "pivot_differences", described_sets)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in hyperminhash.near_duplicates(docs).collect()}
+    assert got == plain_groups(rows)
+    assert 0 < sum(moved) < 1.2 * sum(similar), (moved, similar)
+    assert 0 < described[0][0] < 1.2 * described[0][1], described
+
+
+def test_parity_bits_never_overstate_a_difference():
+    draw = np.random.default_rng(6)
+    for size, other, common in ((1, 1, 0), (1, 1, 1), (20, 16, 16), (129, 128, 120), (300, 300, 270), (5000, 4000, 4000), (3000, 100, 50)):
+        hashes = draw.integers(0, 2 ** 64, size + other - common, dtype=np.uint64)
+        left, right = (hyperminhash.parity_bits(np.sort(h)) for h in (hashes[:size], hashes[size - common:]))
+        least, true = hyperminhash.least_difference(left, right), size + other - 2 * common
+        assert least == hyperminhash.least_difference(right, left) <= true
+        assert least >= 0.85 * true or size > 2 * other, (size, other, common)
+
+
 def test_empty_table(spark):
     assert hyperminhash.near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 

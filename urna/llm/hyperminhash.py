@@ -5,14 +5,16 @@ bucket's smallest hash a register keeps only the number of leading zeros and the
 first bits after them (the mantissa): 16 bits where MinHash keeps 64. An empty
 bucket borrows the hash of another one, so that short texts fill all registers
 too. Documents that agree on all registers of a band are candidates. The share of
-equal registers, less what agrees by accident, estimates their similarity, and
-what looks similar is verified on the full shingle sets.
+equal registers, less what agrees by accident, estimates their similarity.
+Full shingle sets are large to move, so each also has a row of parity bits, about
+a tenth of its size, that tells how many shingles two sets differ in at least.
+Only pairs that both let pass are verified on the full sets.
 
 Only the connected groups of links matter, so a crowded band is not compared pair
 by pair. Each member first meets its neighbours in a random order of each band it
 is in, which ties groups of copies together with a linear number of pairs. What
 is left are pairs of one band in different groups. Small bands list them. The
-members of a crowded band are described by how they differ from one of them, the
+members of a crowded band are described by how they differ from one set, the
 pivot. Two similar sets that share none of these differences are both similar to
 the pivot, so only sets that share enough of them are compared, and no link
 between groups is lost.
@@ -39,6 +41,8 @@ BAND_REGISTERS = 4
 BANDS = BUCKETS // BAND_REGISTERS
 # Estimates err by 0.035 on average; pairs this far below the wanted similarity are not verified.
 MARGIN = 0.2
+# Parity bits for each shingle, at least; they are rounded up to a power of two.
+PARITY_BITS = 4
 # Members of a crowded band that are ordered in one piece, the most members of a band whose pairs are all listed,
 # and the bands whose neighbours are verified first.
 PIECE = 1000
@@ -110,6 +114,25 @@ def band_keys(rows: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def parity_bits(hashes: np.ndarray) -> bytes:
+    """One bit for each residue of the hashes, set where an odd number of them has it."""
+    size = max(64, 1 << (PARITY_BITS * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(size - 1)).astype(np.int64), minlength=size) & 1
+    return np.packbits(odd.astype(bool), bitorder="little").tobytes()
+
+
+def least_difference(left: bytes, right: bytes) -> int:
+    """Number of shingles that are in one of two sets only, at least, by their parity bits.
+
+    What both sets hold cancels out, and every bit that is left takes a shingle of its own.
+    """
+    short, long = sorted((left, right), key=len)
+    bits, folded = 8 * len(short), int.from_bytes(long, "little")
+    for half in (bits << i for i in reversed(range((len(long) // len(short)).bit_length() - 1))):
+        folded = folded >> half ^ folded & ((1 << half) - 1)
+    return (folded ^ int.from_bytes(short, "little")).bit_count()
+
+
 def estimated_similarity(left: np.ndarray, right: np.ndarray, left_size: np.ndarray, right_size: np.ndarray) -> np.ndarray:
     """Jaccard similarity of pairs of register rows, corrected for registers that agree by accident.
 
@@ -143,16 +166,17 @@ def sketches(docs: DataFrame) -> DataFrame:
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
-    """``digest`` and the full ``shingles`` of every row of ``docs(doc_id, text)``."""
+    """``digest``, the full ``shingles`` and their ``parity`` bits of every row of ``docs(doc_id, text)``."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known = WordHashes()
         for batch in batches:
             for at in range(0, len(batch), 256):
                 sets = [shingle_set(t, known) for t in batch["text"].iloc[at:at + 256]]
                 yield pd.DataFrame({"digest": [xxhash.xxh3_128_digest(s.tobytes()) for s in sets],
-                                    "shingles": [s.view(np.int64) for s in sets]})
+                                    "shingles": [s.view(np.int64) for s in sets],
+                                    "parity": [parity_bits(s) for s in sets]})
 
-    return docs.mapInPandas(run, "digest binary, shingles array<long>")
+    return docs.mapInPandas(run, "digest binary, shingles array<long>, parity binary")
 
 
 def _comparable(percent: int) -> Column:
@@ -206,19 +230,30 @@ def listed_pairs(members: DataFrame, percent: int) -> DataFrame:
         .select(F.col("digest").alias("src"), F.col("other").alias("dst")).distinct()
 
 
+def band_pivots(crowded: DataFrame) -> DataFrame:
+    """``band, pivot, pivot_component``: the set that a band's members are described by; it need not be one of them.
+
+    Bands with much the same members get the same pivot, so that a set is
+    described about once and not for every band: each member votes for the most
+    connected set among all that it shares a band with.
+    """
+    weights = crowded.groupBy("digest").agg(F.sum("size").alias("weight"))
+    leaders = crowded.join(weights, "digest").groupBy("band").agg(F.max(F.struct("weight", "digest", "component")).alias("leader"))
+    votes = crowded.join(leaders, "band").groupBy("digest").agg(F.max("leader").alias("leader"))
+    return crowded.select("band", "digest").join(votes, "digest").groupBy("band", "leader").agg(F.count(F.lit(1)).alias("votes")) \
+        .groupBy("band").agg(F.max(F.struct("votes", "leader"))["leader"].alias("leader")) \
+        .select("band", F.col("leader.digest").alias("pivot"), F.col("leader.component").alias("pivot_component"))
+
+
 def pivot_differences(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """How the members of crowded bands differ from their band's pivot, the one that shares most bands with others.
+    """How the members of crowded bands differ from their band's pivot.
 
     One row per pivot and set: ``pivot, digest, n, pivot_n, component``, the
     shingles that only one of the two has (``differences``), whether they are
     ``similar``, and whether the set is ``inside`` the pivot's group, by then.
     """
     crowded = members.filter(F.col("size") > LISTED)
-    weights = crowded.groupBy("digest").agg(F.sum("size").alias("weight"))
-    pivots = crowded.join(weights, "digest").groupBy("band") \
-        .agg(F.max(F.struct("weight", "digest", "component")).alias("top")) \
-        .select("band", F.col("top.digest").alias("pivot"), F.col("top.component").alias("pivot_component"))
-    visits = checkpointed(crowded.join(pivots, "band").select("pivot", "pivot_component", "digest", "component").distinct(), "visits")
+    visits = checkpointed(crowded.join(band_pivots(crowded), "band").select("pivot", "pivot_component", "digest", "component").distinct(), "visits")
     pivot_sets = visits.select("pivot").distinct().join(sets.select(F.col("digest").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot")
     differences = F.concat(F.array_except("shingles", "pivot_shingles"), F.array_except("pivot_shingles", "shingles"))
     n, pivot_n = F.size("shingles"), F.size("pivot_shingles")
@@ -288,23 +323,24 @@ def _with_both(pairs: DataFrame, table: DataFrame, columns: Sequence[str], keys:
 
 
 def promising(pairs: DataFrame, distinct: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose registers put them near the wanted similarity or above."""
+    """The pairs whose registers put them near the wanted similarity or above, and whose parity bits don't rule it out."""
     least, names = percent / 100 - MARGIN, pairs.columns
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             left, right = (np.frombuffer(b"".join(batch[c]), np.uint16).reshape(-1, BUCKETS) for c in ("registers", "other_registers"))
-            near = estimated_similarity(left, right, batch["n_shingles"].to_numpy(), batch["other_n_shingles"].to_numpy()) >= least
+            n, other_n = batch["n_shingles"].to_numpy(), batch["other_n_shingles"].to_numpy()
+            apart = np.fromiter(map(least_difference, batch["parity"], batch["other_parity"]), np.int64, len(batch))
+            near = (estimated_similarity(left, right, n, other_n) >= least) & ((100 + percent) * apart <= (100 - percent) * (n + other_n))
             yield batch.loc[near, names]
 
-    return _with_both(pairs, distinct, ["registers", "n_shingles"]).mapInPandas(run, pairs.schema)
+    return _with_both(pairs, distinct, ["registers", "n_shingles", "parity"]).mapInPandas(run, pairs.schema)
 
 
 def verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs whose full sets share at least ``percent`` of their union. Only sets that are in a pair are moved."""
-    ends = checkpointed(pairs, "pairs").select("src", "dst", F.explode(F.array("src", "dst")).alias("digest"))
-    both = ends.join(sets, "digest").groupBy("src", "dst").agg(F.collect_list("shingles").alias("sets")) \
-        .select("src", "dst", F.get("sets", F.lit(0)).alias("a"), F.get("sets", F.lit(1)).alias("b"))
+    """The pairs whose full sets share at least ``percent`` of their union. One set of each pair moves to the other."""
+    both = checkpointed(pairs, "pairs").join(sets.select(F.col("digest").alias("src"), F.col("shingles").alias("a")), "src") \
+        .join(sets.select(F.col("digest").alias("dst"), F.col("shingles").alias("b")), "dst")
     shared = F.size(F.array_intersect("a", "b"))
     return both.withColumn("shared", shared) \
         .filter(100 * F.col("shared") >= percent * (F.size("a") + F.size("b") - F.col("shared"))).select("src", "dst")
@@ -326,10 +362,11 @@ def near_duplicates(docs: DataFrame, percent: int = 80) -> DataFrame:
     distinct = checkpointed(rows.filter("n_shingles > 0").groupBy("digest").agg(
         F.min("doc_id").alias("first_id"), F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers")), "distinct")
     members = checkpointed(band_members(distinct), "bands")
-    sharing = checkpointed(distinct.join(members.select("digest").distinct(), "digest"), "sharing")
-    wanted = checkpointed(sharing.select(F.col("first_id").alias("doc_id")), "wanted")
+    wanted = checkpointed(distinct.select("digest", F.col("first_id").alias("doc_id")).join(members.select("digest").distinct(), "digest")
+                          .select("doc_id"), "wanted")
     sets = checkpointed(shingle_sets(docs.join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]), "left_semi"))
                         .dropDuplicates(["digest"]), "shingles")
+    sharing = checkpointed(distinct.join(sets.select("digest", "parity"), "digest"), "sharing")
 
     near = checkpointed(promising(neighbour_pairs(members, percent), sharing, percent), "neighbours")
     links = checkpointed(verified(near.filter("first").drop("first"), sets, percent), "similar")
