@@ -3,6 +3,7 @@
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from plans import moves, node_names
 from urna.operators.grouping import (attach_group_stats, first_per_key, occurrence_number,
                                      ordered_lag)
 
@@ -107,3 +108,12 @@ def test_chunk_boundaries_agree_when_bounds_are_sampled(spark, tmp_path):
         numbered = occurrence_number(df, ["year"], order, hot_threshold=100, stable_input=True)
         key = ["year", *order, "payload", "occurrence"]
         assert numbered.select(key).exceptAll(expected.select(key)).count() == 0
+
+
+def test_first_per_key_moves_one_row_per_key_and_only_what_is_read(spark, tmp_path):
+    _rows(spark).write.parquet(str(tmp_path / "rows"))
+    first = first_per_key(spark.read.parquet(str(tmp_path / "rows")), ["k"], ["src_file", "src_row"])
+    narrow = first.select("k", "src_row")
+    assert moves(first, "v") == 1 and moves(narrow, "v") == 0
+    # Once before the exchange and once after it.
+    assert node_names(narrow).count("WindowGroupLimit") == 2

@@ -10,8 +10,8 @@ key whose groups are not known to be small:
   ``hot_threshold`` rows) is spread over several salts.
 * Numbering and lagging in order range-partition the rows, so one group
   spans many tasks, and fix up chunk boundaries from a small table.
-* Keeping one row per key uses a min/max aggregate, which combines on the map
-  side.
+* Keeping one row per key numbers the rows and keeps number 1, which Spark
+  also does on the map side.
 
 Hot groups are found with a partially aggregated count. There are at most
 ``total_rows / hot_threshold`` of them, so the tables describing them are
@@ -55,16 +55,13 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                   latest: bool = False) -> DataFrame:
     """One row per key: the first row in ``order`` (or the last when ``latest``).
 
-    A min/max over a struct led by the order columns is partially aggregated
-    on the map side, so a hot key costs no more than a cold one. Rows that tie
-    on the order columns must be identical (copies), so the choice is exact.
+    Spark limits such a numbering on the map side too, where each task sends on
+    one row per key, so a hot key costs no more than a cold one. Only columns
+    read later are moved. Rows that tie on the order columns must be identical
+    (copies), so the choice is exact.
     """
-    payload = [c for c in df.columns if c not in keys and c not in order]
-    packed = F.struct(*[F.col(o) for o in order], *[F.col(p) for p in payload])
-    pick = F.max(packed) if latest else F.min(packed)
-    picked = df.groupBy(*keys).agg(pick.alias("__pick"))
-    return picked.select(*keys, *[F.col(f"__pick.{c}").alias(c) for c in list(order) + payload]) \
-        .select(*df.columns)
+    w = Window.partitionBy(*keys).orderBy(*[F.col(o).desc() if latest else F.col(o) for o in order])
+    return df.withColumn("__pos", F.row_number().over(w)).filter(F.col("__pos") == 1).drop("__pos")
 
 
 def _tiebreak():

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from urna.functions.indicators import female_known
 from urna.functions.text import numeric_code
+from urna.operators.keys import join_on_keys
 from urna.operators.regression import (COEFFICIENT_SCHEMA, FIT_STAT_SCHEMA, INTERCEPT,
                                        FitResult, ModelSpec, coefficient_rows, fit,
                                        fit_many, fit_stat_row)
@@ -71,14 +72,14 @@ def candidate_genders(registry: DataFrame) -> DataFrame:
 
 def model_frame_from(registry: DataFrame, races: DataFrame, lags: DataFrame,
                      regions: DataFrame) -> DataFrame:
-    frame = candidate_genders(registry)
-    frame = frame.join(races.select("year", "id_tse_loca", "mixed_gender"),
-                       ["year", "id_tse_loca"], "left")
-    frame = frame.join(lags.select("year", "id_tse_loca", LAG), ["year", "id_tse_loca"], "left")
+    """The model variables per candidate; ``lags`` has a row for every year and locality of ``registry``."""
     reg = regions.filter(F.col("codigo_tse").isNotNull()) \
         .select(F.col("codigo_tse").alias("__code"), "region")
-    frame = frame.withColumn("__code", numeric_code("id_tse_loca")) \
-        .join(reg, "__code", "left").drop("__code")
+    # What holds for a whole race is joined once per race, before the candidates.
+    race = lags.select("year", "id_tse_loca", LAG) \
+        .join(races.select("year", "id_tse_loca", "mixed_gender"), ["year", "id_tse_loca"], "left") \
+        .withColumn("__code", numeric_code("id_tse_loca")).join(reg, "__code", "left").drop("__code")
+    frame = join_on_keys(candidate_genders(registry), race, ["year", "id_tse_loca"], "left")
     return frame.select("year", "id_tse_loca", "ballot_num", F.col("female").cast("int"),
                         F.col("mixed_gender").cast("int"), F.col(LAG).cast("int"), "region")
 

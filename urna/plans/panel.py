@@ -13,7 +13,7 @@ Two readings of the analysis are available:
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from urna.functions.indicators import (ELECTED, elected_female, female_known,
@@ -181,11 +181,15 @@ def mixed_gender_races(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per year and locality, whether the mayoral race had candidates of both known genders."""
     raw = read_table(spark, base_dir, REGISTRY).filter(F.col("DS_CARGO") == REGISTRY_MAYOR)
     gender = null_if_token("DS_GENERO", REGISTRY_NULL_TOKENS)
+    # One row per ballot number first, so that plain counts give the distinct ones.
+    ballots = raw.groupBy(F.col("ANO_ELEICAO").alias("year"), F.col("SG_UE").alias("id_tse_loca"), "NR_CANDIDATO") \
+        .agg(F.count(F.when(gender == "FEMININO", 1)).alias("women"),
+             F.count(F.when(gender == "MASCULINO", 1)).alias("men"))
     ballot = F.col("NR_CANDIDATO")
-    races = raw.groupBy(F.col("ANO_ELEICAO").alias("year"), F.col("SG_UE").alias("id_tse_loca")) \
-        .agg(F.count_distinct(ballot).alias("n_candidates"),
-             F.count_distinct(F.when(gender == "FEMININO", ballot)).alias("n_female"),
-             F.count_distinct(F.when(gender == "MASCULINO", ballot)).alias("n_male"))
+    races = ballots.groupBy("year", "id_tse_loca") \
+        .agg(F.count(ballot).alias("n_candidates"),
+             F.count(F.when(F.col("women") > 0, ballot)).alias("n_female"),
+             F.count(F.when(F.col("men") > 0, ballot)).alias("n_male"))
     return races.withColumn(
         "mixed_gender", ((F.col("n_female") > 0) & (F.col("n_male") > 0)).cast("int"))
 
@@ -204,14 +208,12 @@ def period_lag_from(registry: DataFrame, step: int = 4) -> DataFrame:
     """Woman-elected per year and locality, and the same flag ``step`` years earlier."""
     flags = registry.groupBy("year", "id_tse_loca").agg(
         F.max(elected_female("gender", "cand_status4")).alias("elected_female"))
-    prev = flags.select(
-        (F.col("year").try_cast("int") + step).alias("__year_int"),
-        F.col("id_tse_loca").alias("__loca"),
-        F.col("elected_female").alias("lag_elected_female"))
-    joined = flags.join(prev, (F.col("year").try_cast("int") == F.col("__year_int"))
-                        & (F.col("id_tse_loca") == F.col("__loca")), "left")
-    return joined.select("year", "id_tse_loca", F.col("elected_female").cast("int"),
-                         F.col("lag_elected_female").cast("int"))
+    # A locality has one row per year here, so its window is bounded.
+    year = F.col("year").try_cast("int")
+    earlier = Window.partitionBy("id_tse_loca").orderBy(year).rangeBetween(-step, -step)
+    lag = F.when(year.isNotNull() & F.col("id_tse_loca").isNotNull(), F.max("elected_female").over(earlier))
+    return flags.select("year", "id_tse_loca", F.col("elected_female").cast("int"),
+                        lag.cast("int").alias("lag_elected_female"))
 
 
 def period_lag(spark: SparkSession, base_dir: str) -> DataFrame:
