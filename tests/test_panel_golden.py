@@ -2,6 +2,7 @@
 
 import pytest
 
+from plans import large_tables, moves
 from urna.plans.ingest import harmonise_turnout, harmonise_votes, registry_from, registry_mayor_rows
 from urna.plans.panel import panel_corrected_from, panel_literal_from
 
@@ -163,3 +164,12 @@ def test_first_copy_keeps_the_lag_of_the_row_before(spark, monkeypatch):
     panel = panel_literal_from(harmonise_votes(vdf), registry_from(rdf), harmonise_turnout(tdf))
     _check(panel, {**LITERAL, ("2012", "00606", "70"): (1, 1, 1, None, 50, 240),
                    ("2012", "00606", "71"): (0, 1, 0, 1, 80, 240)})
+
+
+def test_wide_rows_move_seldom(spark):
+    vdf, tdf, rdf = _tables(spark)
+    with large_tables(spark):
+        literal = panel_literal_from(harmonise_votes(vdf), registry_from(rdf), harmonise_turnout(tdf))
+        # To keep one row per candidate, for the candidate's and the race's tables, and to sort.
+        assert moves(literal, "cand_educ") == 4
+        _check(literal, LITERAL)

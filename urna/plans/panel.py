@@ -256,19 +256,19 @@ def indicator_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- panels
 
 def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame) -> DataFrame:
-    joined = votes_with_registry(votes, registry)
-    # Every registry row is a last-round row, so last_run is 1 on matched rows
-    # and unknown on unmatched ones, which the final filter drops.
     zones = turnout.select("id_area", *ZONE_COUNTS, F.col("src_file").alias("turnout_src_file"),
                            F.col("src_row").alias("turnout_src_row"))
-    facts = joined.join(zones, "id_area", "left") \
+    # The zone counts add less to a row than the registry's texts, so they join first.
+    # Every registry row is a last-round row, so last_run is 1 on matched rows
+    # and unknown on unmatched ones, which the final filter drops.
+    facts = votes_with_registry(votes.join(zones, "id_area", "left"), registry) \
         .withColumn("female", female_or_zero("gender")) \
         .withColumn("reelection", reelection("reelect")) \
         .withColumn("last_run", F.when(F.col("registry_src_row").isNotNull(), F.lit(1)))
     facts = checkpointed(facts)
 
     # The lag needs every joined row, but only its position and outcome.
-    positions = facts.select(*CANDIDATE, *LITERAL_ORDER, "last_run",
+    positions = facts.select(*CANDIDATE, "id_tse_elet", *LITERAL_ORDER, "last_run",
                              elected_female("gender", "cand_status4").alias("elected_female"))
     lagged = ordered_lag(positions, ["year"], LITERAL_ORDER, "elected_female", "lag_elected_female",
                          stable_input=True).filter(F.col("last_run") == 1)
@@ -277,7 +277,7 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
     # tied row whose lag differs from its own value is the first copy.
     own_lag = F.col("lag_elected_female").eqNullSafe(F.col("elected_female")).cast("int")
     lags = first_per_key(lagged.withColumn("__own_lag", own_lag), CANDIDATE, LITERAL_ORDER + ["__own_lag"]) \
-        .select(*CANDIDATE, "elected_female", "lag_elected_female")
+        .select(*CANDIDATE, "id_tse_elet", "elected_female", "lag_elected_female")
     first = first_per_key(facts.filter(F.col("last_run") == 1), CANDIDATE, LITERAL_ORDER)
 
     # Totals cover all joined rows and join the one row kept per candidate,
@@ -287,10 +287,12 @@ def panel_literal_from(votes: DataFrame, registry: DataFrame, turnout: DataFrame
         *[strict_sum(z).alias(m) for z, m in zip(ZONE_COUNTS, MUNI_COUNTS)])
     race = facts.groupBy("year", "id_tse_loca").agg(
         (F.min("female") != F.max("female")).cast("int").alias("mixed_gender"))
-    panel = join_on_keys(first, lags, CANDIDATE)
-    panel = join_on_keys(panel, cand, [*CANDIDATE, "id_tse_elet"])
-    panel = join_on_keys(panel, muni, ["year", "id_tse_loca", "id_tse_elet"])
-    panel = join_on_keys(panel, race, ["year", "id_tse_loca"]) \
+    # First those with the candidate's own key, so the wide rows stay in place for the second,
+    # then one table with all that holds for a race.
+    candidate = [*CANDIDATE, "id_tse_elet"]
+    of_race = join_on_keys(muni, race, ["year", "id_tse_loca"])
+    panel = join_on_keys(join_on_keys(first, lags, candidate), cand, candidate)
+    panel = join_on_keys(panel, of_race, ["year", "id_tse_loca", "id_tse_elet"]) \
         .withColumn("valid_votes_m", valid_votes()) \
         .withColumn("p_turnoff_m", ratio("t_turnoff_m", "t_electorate_m")) \
         .withColumn("p_nomi_votes_m", ratio("t_nomi_votes_m", "t_turnoff_m")) \
