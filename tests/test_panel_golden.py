@@ -173,3 +173,12 @@ def test_wide_rows_move_seldom(spark):
         # To keep one row per candidate, for the candidate's and the race's tables, and to sort.
         assert moves(literal, "cand_educ") == 4
         _check(literal, LITERAL)
+
+
+def test_wide_rows_of_the_corrected_panel_move_seldom(spark):
+    vdf, tdf, rdf = _tables(spark)
+    with large_tables(spark):
+        corrected = panel_corrected_from(harmonise_votes(vdf), registry_mayor_rows(rdf), harmonise_turnout(tdf))
+        # To keep one row per candidate, for the joined totals, and to sort.
+        assert moves(corrected, "cand_educ") == 3
+        _check(corrected, CORRECTED)

Corrected panel (panel_corrected_checks): join the totals first, then the panel's wide rows

Symptom: the corrected panel shuffles a multiple of its input; its wide candidate rows moved again for the candidate's votes, the race's turnout, the mixed-race flag and the earlier winner.
Evidence: over 0.083 GB, Spark's event log shows 219 MB of shuffle written and 230 MB read.
Fix: votes, turnout, flag and earlier winner join one another as narrow tables, which the wide rows then join once; zone counts join the votes before the registry's texts do.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1310 -> 1086 s, shuffle 2.20 -> 1.72 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.49 GB, longest task 16 -> 12 s, peak JVM execution memory of a task 352 -> 277 MB; at 6 GB of input CPU 3761 -> 2994 s, shuffle 16.14 -> 11.51 GB, spill 0.00 -> 0.00 GB, read 3.53 -> 3.02 GB, longest task 28 -> 17 s, peak JVM execution memory of a task 872 -> 554 MB; with hot keys, at 1 GB of input CPU 1159 -> 991 s, shuffle 2.00 -> 1.56 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.50 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 348 -> 277 MB.

@@ -324,7 +324,7 @@ def panel_corrected_from(votes: DataFrame, registry_rows: DataFrame, turnout: Da
     votes1 = first_votes_per_key(votes)
     zones = first_turnout_per_zone(turnout, ZONE_COUNTS).select("id_area", *ZONE_COUNTS)
     totals = municipality_totals_from(turnout).drop("n_zones")
-    facts = votes1.join(reg, "id_cand", "left").join(zones, "id_area", "left") \
+    facts = votes1.join(zones, "id_area", "left").join(reg, "id_cand", "left") \
         .withColumn("female", female_known("gender")) \
         .withColumn("reelection", reelection("reelect"))
     facts = checkpointed(facts)
@@ -337,11 +337,10 @@ def panel_corrected_from(votes: DataFrame, registry_rows: DataFrame, turnout: Da
     prev = race.select((F.col("year").try_cast("int") + step).cast("string").alias("year"),
                        "id_tse_loca", F.col("__won").alias("lag_elected_female"))
     kept = facts.filter((F.col("last_run") == 1) & F.col("cand_status4").isNotNull())
-    # One row per candidate is kept before the totals join it.
-    panel = join_on_keys(first_per_key(kept, CANDIDATE, JOINED_ORDER), cand, CANDIDATE_ROUND)
-    panel = join_on_keys(panel, totals, RACE, "left")
-    panel = join_on_keys(panel, race.drop("__won"), ["year", "id_tse_loca"]) \
-        .join(prev, ["year", "id_tse_loca"], "left") \
+    # The narrow tables join one another first, so the wide rows, one per candidate, move only once.
+    race = race.drop("__won").join(prev, ["year", "id_tse_loca"], "left")
+    shares = join_on_keys(join_on_keys(cand, totals, RACE, "left"), race, ["year", "id_tse_loca"])
+    panel = join_on_keys(first_per_key(kept, CANDIDATE, JOINED_ORDER), shares, CANDIDATE_ROUND) \
         .withColumn("p_turnoff_m", ratio("t_turnoff_m", "t_electorate_m")) \
         .withColumn("p_nomi_votes_m", ratio("t_nomi_votes_m", "t_turnoff_m")) \
         .withColumn("p_cand_votes_m", ratio("votes_won_m", "valid_votes_m")) \
